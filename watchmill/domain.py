@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
+from watchmill.errors import ConfigurationError
+
 # App codes and their content types. A tie for the favourite type goes to the one listed first.
 APP_TYPES = {
     "CHANNEL": "Truyen Hinh",
@@ -85,7 +87,7 @@ class DateRange:
 
     def __post_init__(self) -> None:
         if self.end < self.start:
-            raise ValueError(f"The date range is reversed: {self.start} is after {self.end}")
+            raise ConfigurationError(f"The date range {self.start} to {self.end} is reversed")
 
     @classmethod
     def month(cls, year: int, month: int) -> DateRange:

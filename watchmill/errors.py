@@ -5,8 +5,8 @@ class WatchmillError(Exception):
     """Base class of the errors below."""
 
 
-class ConfigurationError(WatchmillError):
-    """A setting that a job needs is absent or unusable."""
+class ConfigurationError(WatchmillError, ValueError):
+    """A setting or an argument that a job needs is absent or unusable."""
 
 
 class MissingInputError(WatchmillError):

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.functions.expressions import bit_mask
+from watchmill.functions.expressions import bit_mask, evaluated_once
 
 LONGEST_MONTH = 31
 _MASK_BITS = 64
@@ -27,19 +27,34 @@ def day_of_file_name(name: str) -> date | None:
     return day if day_file_name(day) == name else None
 
 
-def _leading_day(name: Column) -> Column:
-    iso_text = F.concat_ws("-", name.substr(1, 4), name.substr(5, 2), name.substr(7, 2))
-    return iso_text.try_cast("date")
+def leading_number(name: Column) -> Column:
+    """A name's first eight characters as a number; negative or null unless all are digits."""
+    # After a leading 1, the cast cannot take a sign or a space for a digit.
+    return F.concat(F.lit("1"), name.substr(1, 8)).try_cast("int") - 10**8
 
 
-def file_day(file_name: Column) -> Column:
-    """The day of a ``yyyyMMdd.json`` file; null for other names and for impossible dates."""
-    return F.when(file_name.rlike(r"\A[0-9]{8}\.json\z"), _leading_day(file_name))
+def file_number(file_name: Column) -> Column:
+    """:func:`leading_number` of a name that is shaped like a day file's, otherwise null."""
+    is_day_file = (F.octet_length(file_name) == len("yyyyMMdd.json")) & file_name.endswith(".json")
+    return F.when(is_day_file, leading_number(file_name))
 
 
-def folder_day(folder: Column) -> Column:
-    """The day with which a search folder's name starts, or null."""
-    return F.when(folder.rlike(r"\A[0-9]{8}"), _leading_day(folder))
+def day_of_number(number: Column) -> Column:
+    """The date written as the number ``yyyyMMdd``, or null if there is no such day.
+
+    This runs on every record of the logs, where integer arithmetic is many times cheaper than a
+    date parser. ``number`` should be a plain column, since it is used more than once.
+    """
+    year, month, day = (number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100
+    first = F.make_date(year, month, F.lit(1))
+    in_month = (day >= 1) & ((day <= 28) | (day <= F.day(F.last_day(first))))
+    return F.when((year >= 1) & (month >= 1) & (month <= 12), F.when(in_month, first + (day - 1)))
+
+
+def with_day(rows: DataFrame, name: str, number: Column) -> DataFrame:
+    """Add the date column ``name`` from an expression for its number, evaluating that once."""
+    day = evaluated_once(day_of_number(F.col(name)))
+    return rows.withColumn(name, number).withColumn(name, day)
 
 
 def month_label(day: Column) -> Column:

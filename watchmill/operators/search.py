@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.domain import PERIOD_LABELS, Period
+from watchmill.errors import ConfigurationError
 from watchmill.operators.ranking import best_per_group
 
 PER_USER = ("user_id",)
@@ -94,7 +95,7 @@ def compare_periods(
     """
     previous_label, current_label = labels
     if previous_label == current_label:
-        raise ValueError(f"Both periods have the label {previous_label!r}")
+        raise ConfigurationError(f"Both periods have the label {previous_label!r}")
     return label_columns(previous, previous_label, key).join(
         label_columns(current, current_label, key), key, "full"
     )

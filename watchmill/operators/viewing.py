@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.domain import DEFAULT_RULES, DateRange, ViewingRules, type_column
-from watchmill.functions.dates import day_file_name, distinct_days, file_day
-from watchmill.functions.expressions import evaluated_once, first_match
+from watchmill.functions.dates import day_file_name, distinct_days, file_number, with_day
+from watchmill.functions.expressions import bit_mask, first_match
 
 PER_CONTRACT = ("Contract",)
 
@@ -26,7 +27,7 @@ def flatten_envelope(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def stamp_file_date(records: DataFrame) -> DataFrame:
     """Add ``Date``, the day in ``file_name``; it is null for stray files."""
-    return records.withColumn("Date", evaluated_once(file_day(F.col("file_name"))))
+    return with_day(records, "Date", file_number(F.col("file_name")))
 
 
 def has_contract(rules: ViewingRules = DEFAULT_RULES) -> Column:
@@ -92,6 +93,24 @@ def active_days(
     return views.groupBy(*by).agg(distinct_days(F.col("Date"), span).alias("ActiveDays"))
 
 
+def contract_days(views: DataFrame) -> DataFrame:
+    """The distinct pairs of ``Contract`` and ``Date``, partitioned by contract.
+
+    Days cross the network as bits, 64 to a row, and become rows again only in the task that has
+    the whole contract. Windows and aggregations by contract then need no further shuffle.
+    """
+    day_number = F.unix_date("Date")
+    masks = views.groupBy("Contract", F.shiftright(day_number, 6).alias("word")).agg(
+        bit_mask(day_number.bitwiseAND(63)).alias("days")
+    )
+    return (
+        masks.repartition("Contract")
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit("days", "bit") == 1)
+        .select("Contract", F.date_from_unix_date(F.col("word") * 64 + F.col("bit")).alias("Date"))
+    )
+
+
 def totals_with_active_days(
     views: DataFrame,
     by: Sequence[str] = PER_CONTRACT,
@@ -119,7 +138,7 @@ def roll_up_totals(
 def most_watched_type(rules: ViewingRules = DEFAULT_RULES) -> Column:
     """The type with the largest total; null when no type has one."""
     totals = {name: F.col(type_column("Total", name)) for name in rules.types_by_priority}
-    largest = F.array_max(F.array(*totals.values()))
+    largest = reduce(F.greatest, totals.values())
     return first_match((total == largest, name) for name, total in totals.items())
 
 

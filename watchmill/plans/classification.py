@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.domain import GENRES
+from watchmill.errors import ConfigurationError
 from watchmill.functions.labels import fits_answer_line
 from watchmill.language_models import LanguageModel, Sampling
 from watchmill.operators.inference import (
@@ -48,7 +49,7 @@ class CallPolicy:
 
     def __post_init__(self) -> None:
         if min(self.batch_size, self.concurrency, self.calls_per_commit) < 1:
-            raise ValueError(f"Sizes and counts must be positive: {self}")
+            raise ConfigurationError(f"Sizes and counts must be positive: {self}")
 
     @classmethod
     def unthrottled(cls, spark: SparkSession) -> CallPolicy:
@@ -134,9 +135,12 @@ def run_classification(
     keyword_file: str,
     response_log: str,
     model: LanguageModel,
-    policy: CallPolicy = CallPolicy(),
+    batch_size: int = CallPolicy.batch_size,
+    concurrency: int = CallPolicy.concurrency,
+    calls_per_commit: int = CallPolicy.calls_per_commit,
 ) -> ModelRun:
-    """Classify a keyword CSV. ``policy`` sets the batch size and the concurrent calls."""
+    """Classify the keywords of a CSV. Run it again with the same log to resume."""
+    policy = CallPolicy(batch_size, concurrency, calls_per_commit)
     keywords = read_keyword_list(spark, keyword_file)
     return ask_model(keywords, model, ResponseLog(spark, response_log), policy)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 import pyarrow as pa
@@ -93,6 +93,8 @@ def weekly_snapshots(
     The log is reduced to contract-days once, and only those are copied into their four or five
     windows. ``sundays`` restricts the snapshots to a range.
     """
+    if sundays is not None:
+        views = views.where(F.col("Date") > sundays.start - timedelta(days=window_days))
     daily, log = materialize_measured(
         pivot_duration(views, ["Contract", "Date"], rules), last_day=F.max("Date")
     )

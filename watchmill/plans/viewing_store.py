@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from watchmill import files
 from watchmill.domain import DEFAULT_RULES, ViewingRules
-from watchmill.functions.dates import file_day
 from watchmill.operators.deliveries import (
     RECORD_COLUMNS,
     latest_corrections,
@@ -20,7 +19,7 @@ from watchmill.operators.deliveries import (
     rejected_lines,
 )
 from watchmill.operators.lookup import Lookup
-from watchmill.operators.viewing import flatten_envelope, valid_views
+from watchmill.operators.viewing import flatten_envelope, stamp_file_date, valid_views
 from watchmill.sources.tables import Versions, replace_partitions, write_triaged
 from watchmill.workspace import empty_table, materialize, materialize_measured
 
@@ -50,8 +49,8 @@ def ingest_viewing_lines(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def _storage_day() -> Column:
-    """The partition of a raw record. Stray files share one."""
-    return F.coalesce(file_day(F.col("file_name")).cast("string"), F.lit("stray"))
+    """The partition of a dated raw record. Stray files share one."""
+    return F.when(F.col("Date").isNull(), "stray").otherwise(F.substring("file_name", 1, 8))
 
 
 class StoredViewingLog:
@@ -75,7 +74,8 @@ class StoredViewingLog:
     def load(self, log: DataFrame) -> None:
         """Store the days of a raw log as they are, in place of any stored under the same date."""
         records = flatten_envelope(log, ["file_name", "_id"]).withColumnRenamed("_id", "record_id")
-        self._write(records.withColumns({"action": F.lit("kept"), "day": _storage_day()}))
+        by_day = stamp_file_date(records).select(*self._COLUMNS, _storage_day().alias("day"))
+        self._write(by_day.withColumn("action", F.lit("kept")))
 
     def merge(self, lines: DataFrame) -> None:
         """Let the last good line for each record id replace all stored records with that id."""

@@ -1,8 +1,8 @@
 """When contracts watch: habits, retention and odd days.
 
-Views are first reduced to at most one row per contract and day. A window or an array over one
-contract therefore holds no more entries than the calendar has days, and a window over a whole
-table only ever sees one row per day or week.
+Views are first reduced to at most one row per contract and day. A window over one contract
+therefore holds no more rows than the calendar has days, and a window over a whole table only ever
+sees one row per day or week.
 """
 
 from __future__ import annotations
@@ -11,9 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchmill.domain import DEFAULT_RULES, ViewingRules
-from watchmill.functions.dates import distinct_days, file_day
-from watchmill.functions.expressions import evaluated_once, or_zero
-from watchmill.operators.viewing import flatten_envelope, has_contract, has_known_app
+from watchmill.functions.dates import distinct_days
+from watchmill.functions.expressions import or_zero
+from watchmill.operators.viewing import (
+    contract_days,
+    flatten_envelope,
+    has_contract,
+    has_known_app,
+    stamp_file_date,
+)
 from watchmill.workspace import materialize_measured
 
 
@@ -40,13 +46,12 @@ def day_audit(log: DataFrame, rules: ViewingRules = DEFAULT_RULES) -> DataFrame:
         "odd_duration": F.count_if(is_valid & (duration.isNull() | (duration < 0))),
         "repeated_ids": F.count("_id") - F.count_distinct("_id"),
     }
-    daily = (
+    per_file = (
         flatten_envelope(log, keep=["file_name", "_id"])
         .groupBy("file_name")
         .agg(*(count.alias(name) for name, count in counts.items()))
-        .select(evaluated_once(file_day(F.col("file_name"))).alias("Date"), *counts)
-        .where(F.col("Date").isNotNull())
     )
+    daily = stamp_file_date(per_file).where(F.col("Date").isNotNull()).select("Date", *counts)
     zeroed = {name: F.when(F.col("missing"), 0).otherwise(F.col(name)) for name in counts}
     return _fill_calendar(daily).withColumns(zeroed)
 
@@ -74,8 +79,7 @@ def rolling_active(views: DataFrame, rules: ViewingRules = DEFAULT_RULES) -> Dat
         return F.struct(F.lit(name).alias("name"), until.alias("until"))
 
     stays = (
-        views.select("Contract", "Date")
-        .distinct()
+        contract_days(views)
         .select("Date", F.array(*(stay(name, *rule) for name, rule in counts.items())).alias("all"))
         .select("Date", F.inline("all"))
         .where(F.col("until").isNotNull())
@@ -95,9 +99,10 @@ def rolling_active(views: DataFrame, rules: ViewingRules = DEFAULT_RULES) -> Dat
 def weekly_retention(views: DataFrame) -> DataFrame:
     """For each week's new contracts: how many of them watch in every later week of the log."""
     active = (
-        views.groupBy("Contract")
-        .agg(F.collect_set(F.trunc("Date", "week")).alias("weeks"))
-        .select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+        contract_days(views)
+        .select("Contract", F.trunc("Date", "week").alias("week"))
+        .distinct()
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("Contract")))
         .groupBy("cohort_week", "week")
         .count()
     )
@@ -122,32 +127,20 @@ def weekly_retention(views: DataFrame) -> DataFrame:
 
 def streaks(views: DataFrame) -> DataFrame:
     """Each contract's active days, longest streak, longest pause and days since last seen."""
-
-    def advance(state: Column, day: Column) -> Column:
-        pause = F.datediff(day, state["day"]) - 1
-        run = F.when(pause == 0, state["run"] + 1).otherwise(1)
-        return F.struct(
-            day.alias("day"),
-            run.alias("run"),
-            F.greatest(state["longest_streak"], run).alias("longest_streak"),
-            F.greatest(state["longest_pause"], pause).alias("longest_pause"),
-        )
-
-    start = F.struct(
-        F.lit(None).cast("date").alias("day"),
-        *(F.lit(0).alias(name) for name in ("run", "longest_streak", "longest_pause")),
-    )
+    history = Window.partitionBy("Contract").orderBy("Date")
+    pause = F.datediff("Date", F.lag("Date").over(history)) - 1
+    opens_streak = F.when(F.col("pause") == 0, None).otherwise(F.col("Date"))
     habits = (
-        views.groupBy("Contract")
-        .agg(F.sort_array(F.collect_set("Date")).alias("days"))
-        .withColumn("habit", F.aggregate("days", start, advance))
-        .select(
-            "Contract",
-            F.size("days").cast("long").alias("ActiveDays"),
-            F.array_min("days").alias("first_day"),
-            F.array_max("days").alias("last_day"),
-            "habit.longest_streak",
-            "habit.longest_pause",
+        contract_days(views)
+        .withColumn("pause", pause)
+        .withColumn("streak", F.datediff("Date", F.max(opens_streak).over(history)) + 1)
+        .groupBy("Contract")
+        .agg(
+            F.count("*").alias("ActiveDays"),
+            F.min("Date").alias("first_day"),
+            F.max("Date").alias("last_day"),
+            F.max("streak").alias("longest_streak"),
+            or_zero(F.max("pause")).alias("longest_pause"),
         )
     )
     habits, log = materialize_measured(habits, last_day=F.max("last_day"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchmill.domain import PERIOD_LABELS
-from watchmill.functions.dates import folder_day
+from watchmill.functions.dates import leading_number, with_day
 from watchmill.functions.expressions import any_of, or_zero
 from watchmill.operators.audiences import similar_audiences
 from watchmill.operators.lookup import Lookup
@@ -34,16 +34,17 @@ def folder_audit(log: DataFrame) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, F.col("count"))))
 
-    keyword, time, day = F.col("keyword"), F.col("searched_at"), folder_day(F.col("folder"))
+    keyword, time, day = F.col("keyword"), F.col("searched_at"), F.col("day")
     distinct_rows = log.groupBy("folder", "searched_at", "user_id", "keyword").count()
-    return distinct_rows.groupBy("folder").agg(
+    dated = with_day(distinct_rows, "day", leading_number(F.col("folder")))
+    return dated.groupBy("folder").agg(
         F.sum("count").alias("searches"),
         F.count_distinct("user_id").alias("users"),
         rows_where(F.col("user_id").isNull()).alias("anonymous"),
         rows_where(keyword.isNull() | (F.trim(keyword) == "")).alias("empty_keywords"),
         (F.sum("count") - F.count("*")).alias("repeats"),
         rows_where(time.isNull()).alias("untimed"),
-        F.when(day.isNotNull(), rows_where(time.cast("date") < day)).alias("late"),
+        F.when(F.count(day) > 0, rows_where(time.cast("date") < day)).alias("late"),
     )
 
 

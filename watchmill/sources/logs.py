@@ -6,13 +6,13 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill import files
 from watchmill.domain import DateRange
 from watchmill.errors import MissingInputError
-from watchmill.functions.dates import day_file_name, day_of_file_name
+from watchmill.functions.dates import day_file_name, day_of_file_name, file_number
 from watchmill.sources import schemas
 
 logger = logging.getLogger(__name__)
@@ -26,15 +26,19 @@ def available_days(spark: SparkSession, folder: str) -> list[date]:
     return [day for day in days if day is not None]
 
 
+def parent_folder_name() -> Column:
+    """The name of the folder that holds a scanned row's file."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+
+
 def with_file_name(records: DataFrame) -> DataFrame:
     """Put the name of each record's day file first.
 
     A day that is too large for one file may be a folder of that name holding part files.
     """
     name = F.col("_metadata.file_name")
-    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    is_day_file = name.rlike(r"\A[0-9]{8}\.json\z")
-    return records.select(F.when(is_day_file, name).otherwise(parent).alias("file_name"), "*")
+    day_file = F.when(file_number(name) >= 0, name).otherwise(parent_folder_name())
+    return records.select(day_file.alias("file_name"), "*")
 
 
 def read_day_files(

@@ -5,7 +5,8 @@ VIEWING_RECORD = (
 )
 VIEWING_LOG = f"file_name string, {VIEWING_RECORD}"
 VIEWING_LINES = "line_id bigint, file_name string, received_at timestamp_ntz, line string"
-SEARCH_LOG = "folder string, searched_at timestamp_ntz, user_id string, keyword string"
+SEARCH_RECORD = "searched_at timestamp_ntz, user_id string, keyword string"
+SEARCH_LOG = f"folder string, {SEARCH_RECORD}"
 KEYWORD_LIST = "keyword string"
 LABEL_LINES = "line_no bigint, line string"
 RESPONSE_LOG = (

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from watchmill import files
 from watchmill.session import session_settings
 from watchmill.sources import schemas
-from watchmill.sources.logs import DAY_FILE_PATTERN, with_file_name
+from watchmill.sources.logs import DAY_FILE_PATTERN, parent_folder_name, with_file_name
 from watchmill.sources.tables import KeyedTable
 from watchmill.workspace import scratch_scope
 
@@ -45,6 +45,15 @@ def arriving_day_files(
     return with_file_name(reader.json(files.join(files.escape_glob(folder), DAY_FILE_PATTERN)))
 
 
+def arriving_search_folders(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The raw search log in the daily Parquet folders that appear in a folder."""
+    reader = _file_stream(spark, schemas.SEARCH_RECORD, files_per_batch)
+    searches = reader.parquet(files.join(files.escape_glob(folder), "*", "*.parquet"))
+    return searches.select(parent_folder_name().alias("folder"), "*")
+
+
 class StreamJob(ABC):
     """A stream whose checkpoint and result tables live together in one shared ``folder``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.domain import UNLABELLED
-from watchmill.functions.dates import folder_day, hour_start
+from watchmill.functions.dates import hour_start, leading_number, with_day
 from watchmill.operators.lookup import Lookup
 from watchmill.operators.search import (
     PER_MONTH_AND_USER,
@@ -30,13 +30,15 @@ logger = logging.getLogger(__name__)
 ALLOWED_DELAY_DAYS = 2
 
 
-def is_timely(delay_days: int = ALLOWED_DELAY_DAYS) -> Column:
-    """Whether a search was made on its folder's day or shortly before.
+def mark_timely(log: DataFrame, delay_days: int = ALLOWED_DELAY_DAYS) -> DataFrame:
+    """Add ``timely``: whether a search was made on its folder's day or shortly before.
 
     This weeds out wrong device clocks by the row alone, whenever the row happens to be read.
     """
-    delay = F.datediff(folder_day(F.col("folder")), F.col("searched_at").cast("date"))
-    return F.coalesce(delay.isin(*range(delay_days + 1)), F.lit(False))
+    dated = with_day(log, "arrived", leading_number(F.col("folder")))
+    delay = F.datediff("arrived", F.col("searched_at").cast("date"))
+    timely = F.coalesce(delay.between(0, delay_days), F.lit(False))
+    return dated.withColumn("timely", timely).drop("arrived")
 
 
 class TopKeywords(AggregatingJob):
@@ -78,8 +80,8 @@ class HourlyGenres(StreamJob):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         # Rows that are left out go under the null hour, and so are counted exactly once too.
-        hour = F.when(is_timely(), hour_start(F.col("searched_at")))
-        return rows.select(hour.alias("hour_start"), F.trim("keyword").alias("keyword"), "user_id")
+        hour = F.when(F.col("timely"), hour_start(F.col("searched_at"))).alias("hour_start")
+        return mark_timely(rows).select(hour, F.trim("keyword").alias("keyword"), "user_id")
 
     def store(self, batch: DataFrame, number: int) -> None:
         per_keyword = batch.groupBy("hour_start", "keyword").agg(
@@ -159,7 +161,7 @@ class SearchSessions(StreamJob):
         )
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return signed_in(rows).where(is_timely())
+        return mark_timely(signed_in(rows)).where("timely")
 
     def store(self, batch: DataFrame, number: int) -> None:
         self._slices.write_once(session_slices(batch, self.gap_minutes), number)
