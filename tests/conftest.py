@@ -55,3 +55,10 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture(autouse=True)
+def no_outside_services(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Keep the tests away from any database or model that the shell has configured."""
+    for variable in [name for name in os.environ if name.startswith("WATCHMILL_")]:
+        monkeypatch.delenv(variable)

@@ -11,23 +11,29 @@ from watchmill.operators.viewing import stamp_file_date
 
 RECORD_COLUMNS = ("record_id", "Contract", "AppName", "TotalDuration")
 
-# The id and the duration are variants so that their JSON types can be checked: a typed field
-# would turn 7 into "7", or fail without saying which field was at fault.
+# The id is a variant so that 7 can be told from "7". A field of the wrong type is read as null
+# and sets ``mistyped``.
 _LINE_SCHEMA = (
-    "_id variant, _source struct<Contract: string, AppName: string, TotalDuration: variant>"
+    "_id variant, _source struct<Contract: string, AppName: string, TotalDuration: bigint>, "
+    "mistyped string"
 )
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "mistyped",
+}
 
 
-def _parse_whole_line(line: Column) -> Column:
-    """Parse a line into ``record``, and set ``complete`` if it is exactly one JSON value.
+def _is_one_json_object(line: Column) -> Column:
+    """Whether a line is a complete JSON object and nothing more.
 
-    Spark's parser stops after the first value and ignores what follows. Wrapping the line in an
-    object with one more field makes it read to the end.
+    Spark's parser stops after the first value and recovers from errors inside it. So the line is
+    put in an array before its own hash, which is read as the second element only if all is well.
     """
-    wrapped = F.concat(F.lit('{"record":['), line, F.lit('],"complete":true}'))
-    schema = f"record array<struct<{_LINE_SCHEMA}>>, complete boolean"
-    return F.from_json(wrapped, schema, _STRICT_JSON)
+    end_mark = F.xxhash64(line).cast("string")
+    wrapped = F.concat(F.lit("["), line, F.lit(","), end_mark, F.lit("]"))
+    after_first = F.slice(F.from_json(wrapped, "array<string>", _STRICT_JSON), 2, 2)
+    return line.rlike(r"\A[ \t\r\n]*+\{") & after_first.eqNullSafe(F.array(end_mark))
 
 
 def parse_viewing_lines(lines: DataFrame) -> DataFrame:
@@ -36,18 +42,14 @@ def parse_viewing_lines(lines: DataFrame) -> DataFrame:
     ``status`` is the first fault among ``bad_file``, ``blank``, ``malformed``, ``no_source`` and
     ``bad_duration``, or ``ok``. Only ``ok`` lines have a date and fields. No line raises an error.
     """
-    line, parsed = F.col("line"), F.col("_parsed")
-    record = F.get(parsed["record"], 0)
+    line, record = F.col("line"), F.col("_parsed")
     source = record["_source"]
-    is_one_object = (
-        line.rlike(r"\A[ \t\r\n]*+\{") & parsed["complete"] & (F.size(parsed["record"]) == 1)
-    )
     status = (
         F.when(F.col("Date").isNull(), "bad_file")
         .when(~line.rlike(r"(?U)\S"), "blank")
-        .when(~F.coalesce(is_one_object, F.lit(False)), "malformed")
+        .when(~_is_one_json_object(line), "malformed")
         .when(source.isNull(), "no_source")
-        .when(~F.schema_of_variant(source["TotalDuration"]).isin("BIGINT", "VOID"), "bad_duration")
+        .when(record["mistyped"].isNotNull() & source["TotalDuration"].isNull(), "bad_duration")
         .otherwise("ok")
     )
     fields = {
@@ -55,12 +57,12 @@ def parse_viewing_lines(lines: DataFrame) -> DataFrame:
         "record_id": record["_id"].try_cast("string"),
         "Contract": source["Contract"],
         "AppName": source["AppName"],
-        "TotalDuration": source["TotalDuration"].try_cast("bigint"),
+        "TotalDuration": source["TotalDuration"],
     }
     is_ok = F.col("status") == "ok"
     return (
         stamp_file_date(lines)
-        .withColumn("_parsed", evaluated_once(_parse_whole_line(line)))
+        .withColumn("_parsed", evaluated_once(F.from_json(line, _LINE_SCHEMA, _STRICT_JSON)))
         .withColumn("status", evaluated_once(status))
         .withColumns({name: F.when(is_ok, value) for name, value in fields.items()})
         .withColumn("has_text_id", F.schema_of_variant(record["_id"]).eqNullSafe("STRING"))

@@ -96,7 +96,8 @@ def _salted_join(facts: DataFrame, table: DataFrame, how: str) -> DataFrame:
     position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     scattered = salt(facts.withColumn("_position", position), F.pmod("_position", parts))
     repeated = salt(table, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return scattered.join(repeated, ["_key", "_salt"], how)
+    # Left to itself, the planner would judge the table by its compressed files and broadcast it.
+    return scattered.join(repeated.hint("merge"), ["_key", "_salt"], how)
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -53,15 +53,13 @@ def write_csv(rows: DataFrame, folder: str, single_file: bool = False) -> int:
     return row_count
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, line_end: str = "\n"
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a CSV file or export with a header.
 
     With ``schema``, the header must name its columns in order. Without, types are inferred,
     which costs a pass over the files and turns the id ``0012`` into the number 12.
     """
-    reader = spark.read.options(multiLine="true", lineSep=line_end, **_DIALECT)
+    reader = spark.read.options(multiLine="true", **_DIALECT)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
@@ -74,6 +72,6 @@ def read_keyword_list(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, schemas.KEYWORD_LIST)
 
 
-def read_label_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """Read UTF-8 label text into the column ``line``. By default CR, LF and CRLF end a line."""
-    return spark.read.text(path, lineSep=line_end).select(F.col("value").alias("line"))
+def read_label_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read UTF-8 label text into the column ``line``. CR, LF and CRLF all end a line."""
+    return spark.read.text(path).select(F.col("value").alias("line"))
