@@ -42,7 +42,8 @@ def train_genre_model(
         .unionByName(blanks)
         .withColumn("label", F.array_position(all_genres, F.col("genre")) - 1.0)
     )
-    model = NaiveBayes(smoothing=0.1).fit(_with_features(examples, feature_count))
+    naive_bayes = NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol="")
+    model = naive_bayes.fit(_with_features(examples, feature_count))
     model.write().overwrite().save(model_folder)
     return model
 

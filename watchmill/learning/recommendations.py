@@ -34,15 +34,13 @@ def recommend_keywords(
     ranked = running_totals(audiences, [F.desc("audience"), "keyword"], {"rank": F.lit(1)})
     popularity = (F.col("audience") / max(measures["users"], 1)).alias("popularity")
     by_keyword = Lookup(ranked.select("keyword", "rank", popularity), "keyword")
-    own = Lookup(history, "user_id").attach(searched)
+    own = Lookup(history, "user_id").attach(searched, stored=True)
+    own_ranks = by_keyword.attach(searched, names={"rank": "rank"}, stored=True).drop("keyword")
 
     evidence = (
         _neighbour_votes(own, similar_audiences(searched, neighbours, min_shared), by_keyword)
         .unionByName(_most_popular_ranks(history, places), allowMissingColumns=True)
-        .unionByName(
-            by_keyword.attach(searched).select("user_id", "rank", F.lit(True).alias("searched")),
-            allowMissingColumns=True,
-        )
+        .unionByName(own_ranks.withColumn("searched", F.lit(True)), allowMissingColumns=True)
     )
     candidates = (
         evidence.groupBy("user_id", "rank")

@@ -33,13 +33,14 @@ def spread_genres(searches: DataFrame, genres: Lookup) -> DataFrame:
     has_genre = F.col("genre").isNotNull()
     found = []
     for number in count():
-        links, measures = materialize_measured(newest.attach(open_links), open=F.count_if(~has_genre))
+        links = newest.attach(open_links, stored=number > 0)
+        links, measures = materialize_measured(links, open=F.count_if(~has_genre))
         settled, open_links = links.where(has_genre), links.where(~has_genre).drop("genre")
         found.append(settled.select("keyword", "genre", F.lit(number).alias("found_in_round")))
         if not measures["open"]:
             break
         tastes = _commonest_genre(settled, "user_id")
-        newest = _commonest_genre(tastes.attach(open_links, how="inner"), "keyword")
+        newest = _commonest_genre(tastes.attach(open_links, how="inner", stored=True), "keyword")
         if not newest.row_count:
             break
     reached = reduce(DataFrame.unionByName, found)

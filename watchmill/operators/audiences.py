@@ -36,7 +36,7 @@ def similar_audiences(
     """
     searched = materialize(searched)
     busy = _busy_accounts(searched, busy_above)
-    searched = busy.attach(searched)
+    searched = busy.attach(searched, stored=True)
     keywords = Lookup(
         searched.groupBy("keyword")
         .agg(F.count("*").alias("audience"), or_zero(bit_mask(F.col("bit"))).alias("mask"))

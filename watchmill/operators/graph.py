@@ -22,7 +22,9 @@ def follow_to_end(links: DataFrame) -> Lookup:
     reach = Lookup(links.select("node", "target", F.lit(1).cast("long").alias("hops")), "node")
     covered = 1
     while reach.row_count:
-        onward = reach.attach(reach.rows, "target", names={"target": "next", "hops": "next_hops"})
+        onward = reach.attach(
+            reach.rows, "target", names={"target": "next", "hops": "next_hops"}, stored=True
+        )
         doubled = onward.select(
             "node",
             F.coalesce("next", "target").alias("target"),
@@ -56,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         roots = follow_to_end(downward.groupBy("node").agg(F.min("target").alias("target")))
         merges.append(roots.rows.select("node", "target"))
-        upper_moved = roots.attach(downward, "node", names={"target": "a"})
+        upper_moved = roots.attach(downward, "node", names={"target": "a"}, stored=True)
         both_moved = roots.attach(upper_moved, "target", names={"target": "b"})
         edges = both_moved.select("a", F.coalesce("b", "target").alias("b"))
     ends = follow_to_end(reduce(DataFrame.unionByName, merges))

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import copy
-import operator
 import re
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from watchmill.functions.expressions import or_zero
 from watchmill.session import shuffle_partitions
-from watchmill.workspace import materialize_measured
+from watchmill.workspace import materialize, materialize_measured
 
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
+_PARTS_PER_TASK = 4
 
 
 class Lookup:
@@ -32,14 +32,12 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, key: str, **measures: Column) -> None:
+        sizes = {f"bytes of {field.name}": F.sum(_field_bytes(field)) for field in rows.schema}
         self.key = key
         self.rows, self.measures = materialize_measured(
-            rows, rows_stored=F.count("*"), bytes_stored=F.sum(_row_bytes(rows)), **measures
+            rows, row_count=F.count("*"), **sizes, **measures
         )
-
-    @property
-    def row_count(self) -> int:
-        return self.measures["rows_stored"]
+        self.row_count: int = self.measures["row_count"]
 
     def keyed_by(self, key: str) -> Lookup:
         """The same stored table, looked up by another of its unique columns."""
@@ -53,14 +51,20 @@ class Lookup:
         on: Column | str | None = None,
         how: str = "left",
         names: Mapping[str, str] | None = None,
+        stored: bool = False,
     ) -> DataFrame:
         """Join ``facts`` to the table. A null key matches nothing.
 
         ``on`` is the facts' key, by default their column named like the table's key. ``how`` is
         ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``names`` chooses the table's columns
         to add and what to call them; by default all but the key are added as they are.
+
+        A salted join reads the facts twice and therefore stores them first, unless ``stored``
+        says that they come straight from Parquet files.
         """
-        if names is None:
+        if how in ("left_semi", "left_anti"):
+            names = {}
+        elif names is None:
             names = {name: name for name in self.rows.columns if name != self.key}
         table = self.rows.select(
             F.col(self.key).alias("_key"), *(F.col(old).alias(new) for old, new in names.items())
@@ -68,15 +72,18 @@ class Lookup:
         on = self.key if on is None else on
         keyed = facts.withColumn("_key", F.col(on) if isinstance(on, str) else on)
 
-        if (self.measures["bytes_stored"] or 0) <= _broadcast_limit(facts.sparkSession):
+        if self._bytes_of([self.key, *names]) <= _broadcast_limit(facts.sparkSession):
             return keyed.join(F.broadcast(table), "_key", how).drop("_key")
-        return _salted_join(keyed, table, how).drop("_key", "_salt")
+        return _salted_join(keyed if stored else materialize(keyed), table, how).drop("_key")
+
+    def _bytes_of(self, columns: Sequence[str]) -> int:
+        fields = sum(self.measures[f"bytes of {name}"] or 0 for name in columns)
+        return fields + self.row_count * _ROW_OVERHEAD_BYTES
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, how: str) -> DataFrame:
-    facts, measures = materialize_measured(facts, rows_stored=F.count("*"))
-    most_hot_keys = 4 * shuffle_partitions(facts.sparkSession)
-    part_rows = measures["rows_stored"] // most_hot_keys + 1
+    most_hot_keys = _PARTS_PER_TASK * shuffle_partitions(facts.sparkSession)
+    part_rows = facts.count() // most_hot_keys + 1
 
     # Fewer than most_hot_keys keys can hold more than part_rows rows each, and a row here is two
     # integers, which bounds the broadcast.
@@ -93,26 +100,22 @@ def _salted_join(facts: DataFrame, table: DataFrame, how: str) -> DataFrame:
         return marked.withColumn("_salt", value).drop("_hash", "_parts", "_position")
 
     # A row's place in the stored files separates identical rows and is the same on a retry.
-    position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     scattered = salt(facts.withColumn("_position", position), F.pmod("_position", parts))
     repeated = salt(table, F.explode(F.sequence(F.lit(0), parts - 1)))
     # Left to itself, the planner would judge the table by its compressed files and broadcast it.
-    return scattered.join(repeated.hint("merge"), ["_key", "_salt"], how)
-
-
-def _row_bytes(rows: DataFrame) -> Column:
-    """The uncompressed size of a row. File sizes would understate it many times over."""
-    fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.columns)).cast("long")
-    variable = (size for field in rows.schema if (size := _payload_bytes(field)) is not None)
-    return reduce(operator.add, variable, fixed)
+    return scattered.join(repeated.hint("merge"), ["_key", "_salt"], how).drop("_salt")
 
 
-def _payload_bytes(field: StructField) -> Column | None:
+def _field_bytes(field: StructField) -> Column:
+    """About the size of a value in memory. File sizes would understate it many times over."""
     if isinstance(field.dataType, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        return F.coalesce(F.octet_length(F.to_json(field.name)) * _FIELD_BYTES, F.lit(0))
-    return None
+        payload = F.octet_length(field.name)
+    elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        payload = F.octet_length(F.to_json(field.name))
+    else:
+        payload = F.lit(0)
+    return or_zero(payload) + _FIELD_BYTES
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

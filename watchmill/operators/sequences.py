@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from watchmill.functions.dates import time_slot
 from watchmill.operators.lookup import Lookup
 from watchmill.operators.search import signed_in, usable_keywords
+from watchmill.workspace import materialize
 
 RETRY_GAP = timedelta(seconds=300)
 SESSION_GAP_MINUTES = 30
@@ -63,6 +64,7 @@ def sessions_of_slices(slices: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES
     Only a user's occupied slots are put in order, and the calendar bounds their number. Keywords
     are counted by aggregation, so even a shared account's endless session is spread over tasks.
     """
+    slices = materialize(slices)
     in_order = Window.partitionBy("user_id").orderBy("slot")
     gap = F.lit(timedelta(minutes=gap_minutes))
     continues = F.col("first_at") <= F.lag("last_at").over(in_order) + gap
@@ -75,7 +77,7 @@ def sessions_of_slices(slices: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES
     )
     return (
         Lookup(starts, "key")
-        .attach(slices, user_slot)
+        .attach(slices, user_slot, stored=True)
         .groupBy("user_id", "session_start")
         .agg(
             F.max("last_at").alias("session_end"),

@@ -75,7 +75,7 @@ def export_sorted_counts(log: DataFrame, folder: str) -> DataFrame:
     Read in the order of their names, a month's files are sorted throughout. The keyword is part
     of the sort so that one account's rows can fill more than one task.
     """
-    counts = materialize(positioned_counts(log))
+    counts = positioned_counts(log)
     ordered = counts.orderBy("month", F.desc_nulls_last("user_id"), "keyword")
     writer = ordered.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, mode="overwrite", partitionBy="month")

@@ -85,7 +85,7 @@ class StoredViewingLog:
         corrections = Lookup(winners, "record_id", days=F.collect_set("day"))
 
         stored = self._current()
-        matches = corrections.attach(stored.select("record_id", "day"), how="left_semi")
+        matches = corrections.attach(stored.select("record_id", "day"), how="left_semi", stored=True)
         replaced, measures = materialize_measured(matches.distinct(), days=F.collect_set("day"))
         touched = sorted({*corrections.measures["days"], *measures["days"]})
         logger.info("Merging %d records into %d days", corrections.row_count, len(touched))
@@ -93,8 +93,8 @@ class StoredViewingLog:
         known = replaced.select("record_id").distinct().withColumn("action", F.lit("updated"))
         changed = corrections.rows.join(known, "record_id", "left").fillna({"action": "inserted"})
         same_days = stored.where(F.col("day").isin(touched)).select(*self._COLUMNS, "day")
-        kept = corrections.attach(same_days, how="left_anti").withColumn("action", F.lit("kept"))
-        self._write(kept.unionByName(changed), touched)
+        kept = corrections.attach(same_days, how="left_anti", stored=True)
+        self._write(kept.withColumn("action", F.lit("kept")).unionByName(changed), touched)
 
     def read(self) -> DataFrame:
         """All records, with the ``action`` that the latest merge took on each."""
@@ -113,7 +113,7 @@ class StoredViewingLog:
             for day in files.find(self.spark, folder, "day=*"):
                 newest[day] = files.escape_glob(files.join(folder, day))
         if not newest:
-            return empty_table(self.spark, self._SCHEMA)
+            return materialize(empty_table(self.spark, self._SCHEMA))
         reader = self.spark.read.schema(self._SCHEMA).option("basePath", self._versions.folder)
         return reader.parquet(*newest.values()).where(F.col("action").isNotNull())
 

@@ -124,7 +124,7 @@ def watch_time_tiers(views: DataFrame) -> DataFrame:
         (F.floor(heavier * 10 / everybody) + 1).cast("int").alias("decile"),
         ((everybody - F.col("ranked")) / everybody).alias("share_below"),
     )
-    return Lookup(tiers, "duration").attach(totals)
+    return Lookup(tiers, "duration").attach(totals, stored=True)
 
 
 def type_affinity(views: DataFrame, rules: ViewingRules = DEFAULT_RULES) -> DataFrame:

@@ -58,7 +58,7 @@ def positioned_counts(log: DataFrame) -> DataFrame:
     # Inside a struct, the null user equals itself.
     user = F.struct(*PER_MONTH_AND_USER)
     positions = Lookup(numbered.select(user.alias("user"), "user_position"), "user")
-    return positions.attach(counts, user)
+    return positions.attach(counts, user, stored=True)
 
 
 def monthly_top_keywords(log: DataFrame, places: int = 3) -> DataFrame:
@@ -115,7 +115,7 @@ def reformulations(log: DataFrame, min_users: int = 2) -> DataFrame:
     )
     leaving = Lookup(pairs.groupBy("keyword").agg(F.sum("steps").alias("leaving")), "keyword")
     return (
-        leaving.attach(pairs.where(F.col("users") >= min_users))
+        leaving.attach(pairs.where(F.col("users") >= min_users), stored=True)
         .withColumn("share", F.col("steps") / F.col("leaving"))
         .drop("leaving")
     )

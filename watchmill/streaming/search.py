@@ -187,7 +187,8 @@ class SearchSessions(StreamJob):
         slices = self._slices.read_all(before=number + 1).where(
             F.col("first_at") >= _time(rebuild.measures["earliest"])
         )
-        slices = rebuild.attach(slices, how="inner").where(F.col("first_at") >= F.col("since"))
+        slices = rebuild.attach(slices, how="inner", stored=True)
+        slices = slices.where(F.col("first_at") >= F.col("since")).drop("since")
         sessions = materialize(sessions_of_slices(slices, self.gap_minutes))
         absorbed = reopened.join(sessions, self._sessions.key, "left_anti")
         self._sessions.upsert(sessions, number, withdrawn=absorbed)

@@ -111,9 +111,10 @@ class CorrectedDailyTotals(StreamJob):
         return parse_corrections(rows)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._quarantine.write_once(rejected_lines(batch), number)
+        parsed = materialize(batch)
+        self._quarantine.write_once(rejected_lines(parsed), number)
 
-        offered = latest_corrections(batch)
+        offered = latest_corrections(parsed)
         stored = self._records.read(before=number, matching=offered.select("record_id"))
         is_newer = F.struct("received_at", "line_id") > F.struct("old.received_at", "old.line_id")
         paired = offered.join(
