@@ -121,9 +121,8 @@ def _response_log(pick: random.Random) -> list[tuple]:
     for call_id in range(14):
         asked = [keyword.strip(" ") for keyword in pick.choices(_answerable()[::2], k=call_id % 6)]
         lines = [_answer_line(pick, keyword) for keyword in [*asked, *asked[:2], "unasked"]]
-        response, error = pick.choice(
-            [("\n".join(lines), None)] * 8 + [(None, "timeout"), (None, None), (lines[0], "cut off")]
-        )
+        failures = [(None, "timeout"), (None, None), (lines[0], "cut off")]
+        response, error = pick.choice([("\n".join(lines), None)] * 8 + failures)
         finished = datetime(2022, 8, pick.choice([3, 4, 6]))
         keywords = asked + [None] * (call_id % 5 == 1)
         rows.append((call_id, f"b{call_id // 2}", finished, keywords, response, error))

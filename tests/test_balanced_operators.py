@@ -34,8 +34,9 @@ def test_identical_rows_of_a_hot_key_are_spread_over_all_tasks(spark, as_if_larg
 
 def test_broadcasting_goes_by_the_size_of_the_rows_not_of_their_file(spark):
     facts = frame(spark, "key string", FACTS)
-    small = frame(spark, "key string, value string", [("hot", "x")])
-    compressible = frame(spark, "key string, value string", [(str(n), "x" * 9000) for n in range(50)])
+    schema = "key string, value string"
+    small = frame(spark, schema, [("hot", "x")])
+    compressible = frame(spark, schema, [(str(n), "x" * 9000) for n in range(50)])
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         assert "SortMergeJoin" not in physical_plan(Lookup(small, "key").attach(facts))
         assert "SortMergeJoin" in physical_plan(Lookup(compressible, "key").attach(facts))
@@ -43,7 +44,7 @@ def test_broadcasting_goes_by_the_size_of_the_rows_not_of_their_file(spark):
 
 def test_running_totals_carry_over_between_blocks(spark, as_if_large):
     groups = {"large": list(range(300)), "small": [5, 7], "last": list(range(40))}
-    rows = frame(spark, "g string, n int", [(g, n) for g, numbers in groups.items() for n in numbers])
+    rows = frame(spark, "g string, n int", [(g, n) for g in groups for n in groups[g]])
     totals = running_totals(rows, [F.desc("n")], {"total": F.col("n")}, within=["g"])
     expected = [
         (group, n, total, sum(numbers))

@@ -198,7 +198,7 @@ def http(monkeypatch):
         requests.append(request)
         if (status := statuses.pop(0)) != 200:
             raise urllib.error.HTTPError(request.full_url, status, "refused", None, io.BytesIO())
-        return io.BytesIO(json.dumps({"choices": [{"message": {"content": "a ### News"}}]}).encode())
+        return io.BytesIO(b'{"choices": [{"message": {"content": "a ### News"}}]}')
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     return statuses, requests

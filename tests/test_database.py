@@ -18,7 +18,9 @@ NEW = [("", None), (None, -(2**63)), ("bóng đá 🎬 " * 400, 7), *((f"c{n} ",
 
 @pytest.fixture(params=["jdbc", "folder"])
 def database(request, spark, tmp_path):
-    return trial_database(spark) if request.param == "jdbc" else FolderDatabase(spark, str(tmp_path))
+    if request.param == "jdbc":
+        return trial_database(spark)
+    return FolderDatabase(spark, str(tmp_path))
 
 
 def table_names(database):

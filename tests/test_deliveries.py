@@ -35,7 +35,8 @@ def test_statuses_agree_with_a_strict_json_parser(spark):
     lines = {GOOD[:end] for end in range(len(GOOD) + 1)}
     for _ in range(3000):
         at = pick.randrange(len(GOOD))
-        lines.add(GOOD[:at] + pick.choice([*'{}[]",: .e-0x\\', ""]) + GOOD[at + pick.randint(0, 2) :])
+        damage = pick.choice([*'{}[]",: .e-0x\\', ""])
+        lines.add(GOOD[:at] + damage + GOOD[at + pick.randint(0, 2) :])
     durations = ['"45"', '""', "4.0", "4e1", "true", "null", "[]", "{}", '{"a": 1, "a": 2}']
     durations += [str(2**63), str(2**63 - 1), str(-(2**63)), "9" * 50]
     lines |= {GOOD.replace("45", duration) for duration in durations}

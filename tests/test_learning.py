@@ -86,16 +86,17 @@ def test_lapse_risk_ranks_about_as_well_as_days_of_silence(spark, data_dir):
     assert_rows(result.drop("risk"), [(key, split_of(key), lapsed) for key, lapsed, _ in facts])
     risks = dict(result.select("Contract", "risk").collect())
     assert all(0 <= risk <= 1 for risk in risks.values())
-    held_out = [(risks[key], idle, lapsed) for key, lapsed, idle in facts if split_of(key) == "test"]
+    held_out = [(risks[key], *rest) for key, *rest in facts if split_of(key) == "test"]
     if len(held_out) >= ENOUGH_ROWS:
-        risk, idle, lapsed = zip(*held_out)
+        risk, lapsed, idle = zip(*held_out)
         assert area_under_curve(risk, lapsed) >= area_under_curve(idle, lapsed) - 0.03
 
 
 def test_lapse_risk_ignores_held_out_outcomes(spark, small_data):
     data = DataFolder(spark, small_data)
-    train_only = data.views(MAY).where(holdout_split(F.col("Contract")) == "train")
-    blind, full = (lapse_risk(data.views(APRIL), APRIL, may) for may in (train_only, data.views(MAY)))
+    april, may = data.views(APRIL), data.views(MAY)
+    train_only = may.where(holdout_split(F.col("Contract")) == "train")
+    blind, full = (lapse_risk(april, APRIL, following) for following in (train_only, may))
     assert_rows(blind.select("Contract", "risk"), full.select("Contract", "risk"))
 
 

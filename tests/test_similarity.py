@@ -86,7 +86,7 @@ def best_partners(searched, places, min_shared):
 def test_busy_accounts_change_the_cost_but_not_the_partners(spark, busy_above):
     pick = random.Random(6)
     keywords = [f"k{n:03d}" for n in range(150)]
-    searched = {(f"crawler{n}", keyword) for n in range(6) for keyword in pick.sample(keywords, 100)}
+    searched = {(f"crawler{n}", word) for n in range(6) for word in pick.sample(keywords, 100)}
     searched |= {(f"u{pick.randrange(90)}", pick.choice(keywords[:60])) for _ in range(450)}
     rows = frame(spark, "user_id string, keyword string", searched)
     assert_rows(similar_audiences(rows, 3, 3, busy_above), best_partners(searched, 3, 3))

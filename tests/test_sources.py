@@ -12,8 +12,8 @@ from watchmill.errors import MissingInputError
 from watchmill.sources.logs import available_days, scan_daily_json, scan_period_parquet
 from watchmill.sources.text_files import read_csv, read_keyword_list, read_label_lines, write_csv
 
-AWKWARD_TEXTS = [None, "", " ", "keyword", "null", r"\N", r"\\N", 'a"b', "\\", "a,b", "a\r\nb", "\r"]
-AWKWARD_TEXTS += ["\n", " padded ", "\t", "#1", "\ufeffa", "0012", "bóng đá 🎬", "x" * 50_000]
+AWKWARD_TEXTS = [None, "", " ", "keyword", "null", r"\N", r"\\N", 'a"b', "\\", "a,b", "a\r\nb"]
+AWKWARD_TEXTS += ["\r", "\n", " padded ", "\t", "#1", "\ufeffa", "0012", "bóng đá 🎬", "x" * 50_000]
 
 
 def test_day_files_of_a_range_are_read_with_their_names(spark, tmp_path):

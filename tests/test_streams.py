@@ -87,14 +87,15 @@ def test_hourly_counts_and_rows_left_out_add_up(spark, replay, odd_data, as_if_l
 
 
 def test_each_unlabelled_keyword_is_queued_once(spark, replay, odd_data):
-    job = replay(partial(NewKeywordQueue, genres=DataFolder(spark, odd_data).genres()), "search_log")
+    genres = DataFolder(spark, odd_data).genres()
+    job = replay(partial(NewKeywordQueue, genres=genres), "search_log")
     sightings = set(sql_rows(results_sql.UNLABELLED_SIGHTINGS_SQL, odd_data))
     queue = job.result().collect()
     assert set(map(tuple, queue)) <= sightings
     assert sorted(keyword for keyword, _ in queue) == sorted({keyword for keyword, _ in sightings})
 
 
-def test_a_contract_is_stored_with_its_fifth_day_and_a_late_day_moves_that(spark, tmp_path, deliver):
+def test_the_fifth_day_is_stored_at_once_and_a_late_day_moves_it(spark, tmp_path, deliver):
     def days(*numbers):
         return [(f"202205{day:02d}.json", None, ("c", "VOD", None)) for day in numbers]
 
@@ -104,6 +105,20 @@ def test_a_contract_is_stored_with_its_fifth_day_and_a_late_day_moves_that(spark
     assert_rows(deliver(job, days(1)), [("202205", "c", date(2022, 5, 9))])
 
 
+def test_a_month_closes_only_when_asked_and_only_after_the_months_allowed(spark, tmp_path, deliver):
+    def searches(*folders):
+        return [(folder, None, "u", "k") for folder in folders]
+
+    patient = TopKeywords(spark, str(tmp_path / "patient"))
+    strict = TopKeywords(spark, str(tmp_path / "strict"), late_months=1)
+    for rows in (["20220101", "20220201", "20220301"], ["20220302"], ["20220131", "20220228"]):
+        deliver(patient, searches(*rows))
+        deliver(strict, [])
+    for job, january in ((patient, 2), (strict, 1)):
+        counts = job.result().select("month", "TotalSearch")
+        assert_rows(counts, [("202201", january), ("202202", 2), ("202203", 2)])
+
+
 def test_a_delayed_search_joins_two_sessions(spark, tmp_path, deliver):
     start = datetime(2022, 6, 1, 23, 20)
     middle, end = start + timedelta(minutes=30), start + timedelta(minutes=60)

@@ -89,7 +89,7 @@ def test_a_backfill_replaces_only_its_own_snapshots(spark, odd_data, tmp_path):
     after = backfill_snapshots(
         views.where("Contract = 'hot'"), str(tmp_path), DateRange(sunday, sunday)
     )
-    assert_rows(after, [row for row in before if row["as_of"] != sunday or row["Contract"] == "hot"])
+    assert_rows(after, [row for row in before if row.as_of != sunday or row.Contract == "hot"])
 
 
 def test_reloading_a_day_replaces_that_day_only(spark, tmp_path):
@@ -101,6 +101,7 @@ def test_reloading_a_day_replaces_that_day_only(spark, tmp_path):
     assert load((1, "a"), (2, "b"), (2, "b")) == [(1, "a"), (2, "b"), (2, "b")]
     assert load((2, "b"), (2, "b")) == [(1, "a"), (2, "b"), (2, "b")]
     assert load((2, "c"), (3, "d")) == [(1, "a"), (2, "c"), (3, "d")]
+    assert load((2, "0")) == [(1, "a"), (3, "d")]
 
 
 def test_good_lines_are_stored_by_day_and_bad_ones_with_their_text(spark, tmp_path):
@@ -109,7 +110,7 @@ def test_good_lines_are_stored_by_day_and_bad_ones_with_their_text(spark, tmp_pa
     loaded = spark.read.parquet(str(tmp_path / "outcome=loaded" / "Date=2022-04-01"))
     assert_rows(loaded.select("record_id", "TotalDuration"), [("r1", 5)])
     quarantined = spark.read.parquet(str(tmp_path / "outcome=quarantined"))
-    assert_rows(quarantined.select("line", "status"), [(lines.collect()[1]["line"], "bad_duration")])
+    assert_rows(quarantined.select("line", "status"), [(lines.collect()[1].line, "bad_duration")])
 
 
 @pytest.fixture

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.domain import DEFAULT_RULES, GENRES, PERIOD_LABELS, DateRange, Period, ViewingRules
 from watchmill.errors import ConfigurationError, IncompleteRunError, WatchmillError
@@ -30,7 +30,12 @@ from watchmill.sources.database import Database, FolderDatabase, configured_data
 from watchmill.sources.logs import scan_daily_json
 from watchmill.sources.response_log import ResponseLog
 from watchmill.sources.text_files import read_label_lines
-from watchmill.streaming.base import arriving_day_files, arriving_rows, arriving_search_folders
+from watchmill.streaming.base import (
+    StreamJob,
+    arriving_day_files,
+    arriving_rows,
+    arriving_search_folders,
+)
 from watchmill.streaming.responses import ResponseDictionary
 from watchmill.streaming.search import HourlyGenres, NewKeywordQueue, SearchSessions, TopKeywords
 from watchmill.streaming.viewing import CorrectedDailyTotals, HighActivity, MonthlyProfiles
@@ -42,15 +47,17 @@ Option = tuple[str, dict[str, Any]]
 
 _COMMANDS: list[tuple[Handler, Sequence[Option]]] = []
 
-_STREAMS = {
+_MONTHLY_STREAMS = {
     "monthly-profiles": MonthlyProfiles,
     "high-activity": HighActivity,
-    "daily-totals": CorrectedDailyTotals,
     "top-keywords": TopKeywords,
+}
+_GENRE_STREAMS = {"hourly-genres": HourlyGenres, "new-keywords": NewKeywordQueue}
+_OTHER_STREAMS = {
+    "daily-totals": CorrectedDailyTotals,
     "sessions": SearchSessions,
     "response-dictionary": ResponseDictionary,
 }
-_GENRE_STREAMS = {"hourly-genres": HourlyGenres, "new-keywords": NewKeywordQueue}
 
 
 def _command(*options: Option) -> Callable[[Handler], Handler]:
@@ -128,6 +135,27 @@ def _model(spark: SparkSession, args: Namespace) -> LanguageModel:
     raise ConfigurationError("Set WATCHMILL_MODEL_URL and WATCHMILL_MODEL_NAME, or use --stand-in")
 
 
+def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
+    if args.job in _MONTHLY_STREAMS:
+        return _MONTHLY_STREAMS[args.job](spark, args.state, late_months=args.late_months)
+    if args.job in _OTHER_STREAMS:
+        return _OTHER_STREAMS[args.job](spark, args.state)
+    if not args.labels:
+        raise ConfigurationError(f"{args.job} needs --labels")
+    genres = genre_lookup(label_entries(read_label_lines(spark, args.labels)))
+    return _GENRE_STREAMS[args.job](spark, args.state, genres)
+
+
+def _arrivals(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
+    if not args.raw:
+        return arriving_rows(spark, args.input, schema, args.files_per_batch)
+    if schema == schemas.VIEWING_LOG:
+        return arriving_day_files(spark, args.input, args.files_per_batch)
+    if schema == schemas.SEARCH_LOG:
+        return arriving_search_folders(spark, args.input, args.files_per_batch)
+    raise ConfigurationError(f"{args.job} has no raw input")
+
+
 @_command(
     *_DAY_FILES,
     _OUTPUT,
@@ -298,34 +326,20 @@ def update_dictionary(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    _option("job", "the stream to run", choices=[*_STREAMS, *_GENRE_STREAMS]),
+    _option("job", "the stream", choices=[*_MONTHLY_STREAMS, *_GENRE_STREAMS, *_OTHER_STREAMS]),
     _required("--input", "folder in which Parquet files of the job's input table appear"),
     _STATE,
     _flag("--raw", "the input is the service's own day files or search folders"),
     _option("--labels", "label file, for the streams that need genres"),
+    _option("--late-months", "monthly streams drop rows later than this many months", type=int),
     _option("--every", "keep running and look for input this often, such as '5 minutes'"),
     _option("--files-per-batch", "most files to take at a time", type=int),
     _option("--output", "after catching up, write the result to this folder as Parquet"),
 )
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Catch up with the files that have arrived, or keep following them."""
-    if args.job in _STREAMS:
-        job = _STREAMS[args.job](spark, args.state)
-    elif args.labels:
-        genres = genre_lookup(label_entries(read_label_lines(spark, args.labels)))
-        job = _GENRE_STREAMS[args.job](spark, args.state, genres)
-    else:
-        raise ConfigurationError(f"{args.job} needs --labels")
-
-    if not args.raw:
-        rows = arriving_rows(spark, args.input, job.input_schema, args.files_per_batch)
-    elif job.input_schema == schemas.VIEWING_LOG:
-        rows = arriving_day_files(spark, args.input, args.files_per_batch)
-    elif job.input_schema == schemas.SEARCH_LOG:
-        rows = arriving_search_folders(spark, args.input, args.files_per_batch)
-    else:
-        raise ConfigurationError(f"{args.job} has no raw input")
-    job.start(rows, args.every).awaitTermination()
+    job = _stream_job(spark, args)
+    job.start(_arrivals(spark, args, job.input_schema), args.every).awaitTermination()
     if args.output:
         job.result().write.parquet(args.output, mode="overwrite")
 
@@ -333,13 +347,13 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 @_command(
     _option("name", f"one of: {', '.join(QUERIES)}", choices=QUERIES, metavar="NAME"),
     _required("--data", "folder with the logs as Parquet tables"),
-    _option("--output", "write the result to this folder as Parquet instead of showing its start"),
+    _option("--output", "new folder for the result as Parquet; by default its start is shown"),
 )
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries."""
     result = QUERIES[args.name](spark, args.data)
     if args.output:
-        result.write.parquet(args.output, mode="overwrite")
+        result.write.parquet(args.output)
     else:
         result.show(truncate=40)
 

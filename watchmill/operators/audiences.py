@@ -140,5 +140,6 @@ def _overlapping_masks(masks: DataFrame, min_shared: int) -> DataFrame:
         .where(_busy_in_common() >= min_shared)
         .distinct()
     )
-    pairs = different.union(different.select("related_mask", "mask")).union(masks.select(mask, mask))
+    mirrored, equal = different.select("related_mask", "mask"), masks.select(mask, mask)
+    pairs = different.union(mirrored).union(equal)
     return pairs.withColumn("shared_users", _busy_in_common().cast("long"))

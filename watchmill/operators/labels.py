@@ -35,9 +35,9 @@ def successful_calls(calls: DataFrame) -> DataFrame:
     return calls.where(F.col("error").isNull() & F.col("response").isNotNull())
 
 
-def call_entries(calls: DataFrame) -> DataFrame:
+def call_entries(calls: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The entries in the responses of successful model calls."""
-    return successful_calls(calls).select(F.inline(response_entries(F.col("response"))))
+    return successful_calls(calls).select(*keep, F.inline(response_entries(F.col("response"))))
 
 
 def dedupe_labels(entries: DataFrame, allowed: Collection[str] | None = None) -> DataFrame:

@@ -63,11 +63,13 @@ def countable_records(records: DataFrame, rules: ViewingRules = DEFAULT_RULES) -
     return map_content_type(kept, rules)
 
 
-def valid_views(log: DataFrame, rules: ViewingRules = DEFAULT_RULES) -> DataFrame:
+def valid_views(
+    log: DataFrame, rules: ViewingRules = DEFAULT_RULES, keep: Sequence[str] = ()
+) -> DataFrame:
     """Turn a raw log into *views*: ``Contract``, ``Type``, ``TotalDuration`` and ``Date``."""
-    records = countable_records(flatten_envelope(log, keep=["file_name"]), rules)
+    records = countable_records(flatten_envelope(log, keep=["file_name", *keep]), rules)
     dated = stamp_file_date(records).where(F.col("Date").isNotNull())
-    return dated.select("Contract", "Type", "TotalDuration", "Date")
+    return dated.select("Contract", "Type", "TotalDuration", "Date", *keep)
 
 
 def type_totals(rules: ViewingRules = DEFAULT_RULES) -> list[Column]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from watchmill.domain import GENRES
 from watchmill.errors import ConfigurationError
 from watchmill.functions.labels import fits_answer_line
+from watchmill.functions.text import keyword_form
 from watchmill.language_models import LanguageModel, Sampling
 from watchmill.operators.inference import (
     DEFAULT_BATCH_SIZE,
@@ -25,7 +26,8 @@ from watchmill.operators.inference import (
     render_prompts,
 )
 from watchmill.operators.labels import call_entries, dedupe_labels
-from watchmill.operators.search import distinct_keywords
+from watchmill.operators.lookup import Lookup
+from watchmill.operators.search import distinct_keywords, usable_keywords
 from watchmill.prompts import GENRE_INSTRUCTIONS, TITLE_INSTRUCTIONS
 from watchmill.sources.response_log import ResponseLog
 from watchmill.sources.text_files import read_keyword_list
@@ -112,15 +114,16 @@ def ask_model(
         logger.info("Stored %d calls to %s, of which %d failed", calls, model.name, failed_calls)
 
     outcome = F.when(F.col("category").isNotNull(), "new").otherwise("unanswered")
-    new = pending.join(stored_answers(log, allowed), "keyword", "left").withColumn("source", outcome)
-    return ModelRun(known.where(~is_pending).unionByName(new), calls, failed_calls)
+    new = pending.join(stored_answers(log, allowed), "keyword", "left")
+    answers = known.where(~is_pending).unionByName(new.withColumn("source", outcome))
+    return ModelRun(answers, calls, failed_calls)
 
 
-def _instalments(keywords: DataFrame, keyword_count: int, policy: CallPolicy) -> Iterator[DataFrame]:
+def _instalments(keywords: DataFrame, count: int, policy: CallPolicy) -> Iterator[DataFrame]:
     """Batch the keywords and yield the batches in as many parts as there are to be commits."""
     batches = batch_keywords(keywords, policy.batch_size)
     keywords_per_commit = policy.batch_size * policy.concurrency * policy.calls_per_commit
-    commits = math.ceil(keyword_count / keywords_per_commit)
+    commits = math.ceil(count / keywords_per_commit)
     if commits == 1:
         yield batches
     elif commits > 1:
@@ -145,6 +148,25 @@ def run_classification(
     return ask_model(keywords, model, ResponseLog(spark, response_log), policy)
 
 
+def ask_once_per_form(
+    searches: DataFrame, model: LanguageModel, log: ResponseLog, policy: CallPolicy = CallPolicy()
+) -> DataFrame:
+    """Give each searched keyword the ``category`` of its most used spelling, ``asked_keyword``.
+
+    That saves calls, and also covers spellings that could not be sent themselves. A keyword in
+    another script has no form and stands for itself.
+    """
+    keyword = F.col("keyword")
+    form = F.coalesce(F.nullif(keyword_form(keyword), F.lit("")), keyword)
+    counts = usable_keywords(searches).groupBy("keyword").count()
+    spellings = materialize(counts.withColumn("form", form))
+    best = F.min_by(keyword, F.struct(~fits_answer_line(keyword), -F.col("count"), keyword))
+    asked = materialize(spellings.groupBy("form").agg(best.alias("keyword")))
+    answers = asked.join(ask_model(asked, model, log, policy).answers, "keyword")
+    names = {"keyword": "asked_keyword", "category": "category"}
+    return Lookup(answers, "form").attach(spellings, names=names, stored=True).drop("count", "form")
+
+
 def choose_genres(
     keywords: DataFrame, model: LanguageModel, log: ResponseLog, policy: CallPolicy = CallPolicy()
 ) -> DataFrame:

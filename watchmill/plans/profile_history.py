@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchmill import files
@@ -120,3 +120,21 @@ def backfill_snapshots(
 ) -> DataFrame:
     """Write one partition per snapshot, leave all others alone, and return the whole history."""
     return replace_partitions(weekly_snapshots(views, sundays, rules=rules), folder, "as_of")
+
+
+def profile_spells(snapshots: DataFrame) -> DataFrame:
+    """Condense weekly snapshots to one row per spell of equal favourite type and activity level.
+
+    A spell runs from its ``first_as_of`` to its ``last_as_of``; a week without a profile ends it.
+    """
+    state = ["MostWatch", "Active"]
+    history = Window.partitionBy("Contract").orderBy("as_of")
+    this_week = F.struct("as_of", *state)
+    unchanged_next_week = F.struct((F.col("as_of") + 7).alias("as_of"), *state)
+    continues = F.lag(unchanged_next_week).over(history) == this_week
+    return (
+        snapshots.withColumn("opens", F.when(continues, None).otherwise(F.col("as_of")))
+        .withColumn("first_as_of", F.max("opens").over(history))
+        .groupBy("Contract", *state, "first_as_of")
+        .agg(F.max("as_of").alias("last_as_of"))
+    )

@@ -65,7 +65,7 @@ def run_search_to_categories(
     run = ask_model(keywords, model, log, policy)
     if run.failed_calls:
         raise IncompleteRunError(
-            f"{run.failed_calls} of {run.calls} model calls failed; their errors are in {log.folder}"
+            f"{run.failed_calls} of {run.calls} model calls failed; see the errors in {log.folder}"
         )
     export_folder = files.join(run_folder, "categories")
     return publish_categories(comparison, run.answers, labels, export_folder, database, table)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from watchmill import files
 from watchmill.domain import DEFAULT_RULES, ViewingRules
+from watchmill.functions.dates import day_file_name, day_of_file_name
 from watchmill.operators.deliveries import (
     RECORD_COLUMNS,
     latest_corrections,
@@ -19,7 +21,13 @@ from watchmill.operators.deliveries import (
     rejected_lines,
 )
 from watchmill.operators.lookup import Lookup
-from watchmill.operators.viewing import flatten_envelope, stamp_file_date, valid_views
+from watchmill.operators.viewing import (
+    flatten_envelope,
+    has_contract,
+    has_known_app,
+    stamp_file_date,
+    valid_views,
+)
 from watchmill.sources.tables import Versions, replace_partitions, write_triaged
 from watchmill.workspace import empty_table, materialize, materialize_measured
 
@@ -28,7 +36,26 @@ logger = logging.getLogger(__name__)
 
 def load_clean_views(log: DataFrame, folder: str, rules: ViewingRules = DEFAULT_RULES) -> DataFrame:
     """Store a raw log's valid views by day, replacing those days only, and return the table."""
-    return replace_partitions(valid_views(log, rules), folder, "Date")
+    views = valid_views(log, rules)
+    for day in _emptied_days(log, folder, rules):
+        partition = files.join(folder, f"Date={day}")
+        views.drop("Date").limit(0).write.parquet(partition, mode="overwrite")
+    return replace_partitions(views, folder, "Date")
+
+
+def _emptied_days(log: DataFrame, folder: str, rules: ViewingRules) -> list[date]:
+    """The stored days that come again without one valid view, and so without a row to write."""
+    partitions = files.find(log.sparkSession, folder, "Date=*")
+    stored = [day_file_name(date.fromisoformat(name.partition("=")[2])) for name in partitions]
+    if not stored:
+        return []
+    emptied = (
+        flatten_envelope(log.where(F.col("file_name").isin(stored)), keep=["file_name"])
+        .groupBy("file_name")
+        .agg(F.bool_or(has_contract(rules) & has_known_app(rules)).alias("has_views"))
+        .where(~F.col("has_views"))
+    )
+    return [day_of_file_name(row["file_name"]) for row in emptied.collect()]
 
 
 def ingest_viewing_lines(lines: DataFrame, folder: str) -> DataFrame:
@@ -84,15 +111,15 @@ class StoredViewingLog:
         winners = latest_corrections(parsed).select(*self._COLUMNS, _storage_day().alias("day"))
         corrections = Lookup(winners, "record_id", days=F.collect_set("day"))
 
-        stored = self._current()
-        matches = corrections.attach(stored.select("record_id", "day"), how="left_semi", stored=True)
+        log = self._current()
+        matches = corrections.attach(log.select("record_id", "day"), how="left_semi", stored=True)
         replaced, measures = materialize_measured(matches.distinct(), days=F.collect_set("day"))
         touched = sorted({*corrections.measures["days"], *measures["days"]})
         logger.info("Merging %d records into %d days", corrections.row_count, len(touched))
 
         known = replaced.select("record_id").distinct().withColumn("action", F.lit("updated"))
         changed = corrections.rows.join(known, "record_id", "left").fillna({"action": "inserted"})
-        same_days = stored.where(F.col("day").isin(touched)).select(*self._COLUMNS, "day")
+        same_days = log.where(F.col("day").isin(touched)).select(*self._COLUMNS, "day")
         kept = corrections.attach(same_days, how="left_anti", stored=True)
         self._write(kept.withColumn("action", F.lit("kept")).unionByName(changed), touched)
 

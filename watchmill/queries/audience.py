@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.domain import APRIL, MAY
+from watchmill.operators.viewing import files_of, valid_views
 from watchmill.queries import sql_fragments as sql
 from watchmill.reports import activity, audience
 from watchmill.sources.data_folder import DataFolder
@@ -205,3 +206,29 @@ WITH {sql.VIEWS}, daily AS (
 SELECT *, median(abs(duration - median_duration)) OVER (PARTITION BY Contract) AS deviation
 FROM centred QUALIFY deviation > 0 AND duration - median_duration > 10 * deviation
 """
+
+
+def viewing_resend_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The April profiles that resent records inflate, and what they would be without them."""
+    april = files_of(DataFolder(spark, data_dir).table("viewing_log"), APRIL)
+    return audience.resend_impact(valid_views(april, keep=["_id"]), APRIL.length)
+
+
+VIEWING_RESEND_IMPACT_SQL = f"""
+WITH {sql.RECORDS}, april AS (
+    SELECT *, {sql.CONTENT_TYPE} AS Type, {sql.FILE_DAY} AS Date FROM records
+    WHERE Contract <> '0' AND Type IS NOT NULL AND strftime(Date, '%Y%m') = '202204'
+), marked AS (
+    SELECT *, _id IS NOT NULL AND row_number() OVER (
+        PARTITION BY _id, Contract, Type, TotalDuration ORDER BY Date) > 1 AS resent
+    FROM april
+), resends AS (
+    SELECT Contract, count(*) AS resent_records,
+        coalesce(sum(TotalDuration), 0)::BIGINT AS resent_duration
+    FROM marked WHERE resent GROUP BY Contract
+)
+SELECT resends.*, sent.MostWatch AS Sent_MostWatch, once.MostWatch AS Once_MostWatch,
+    sent.Active AS Sent_Active, once.Active AS Once_Active
+FROM resends JOIN {sql.profiles("marked")} sent USING (Contract)
+JOIN {sql.profiles("(SELECT * FROM marked WHERE NOT resent)")} once USING (Contract)
+"""

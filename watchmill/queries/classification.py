@@ -11,9 +11,15 @@ from watchmill.functions.labels import fits_answer_line
 from watchmill.language_models import HintModel, LanguageModel, TidyModel, configured_model
 from watchmill.operators import inference
 from watchmill.operators.search import distinct_keywords
-from watchmill.plans.classification import CallPolicy, ask_model, choose_genres, repair_titles
+from watchmill.plans.classification import (
+    CallPolicy,
+    ask_model,
+    ask_once_per_form,
+    choose_genres,
+    repair_titles,
+)
 from watchmill.queries import sql_fragments as sql
-from watchmill.reports.labelling import rule_categories
+from watchmill.reports.labelling import rule_categories, run_progress
 from watchmill.sources.data_folder import DataFolder
 from watchmill.sources.response_log import ResponseLog
 from watchmill.workspace import scratch_folder
@@ -91,6 +97,44 @@ FROM listed LEFT JOIN answers USING (keyword)
 """
 
 
+def classification_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stopped run day by day: calls, failures, and listed keywords answered and remaining."""
+    data = DataFolder(spark, data_dir)
+    return run_progress(data.table("keyword_list"), data.table("response_log"))
+
+
+CLASSIFICATION_PROGRESS_SQL = f"""
+WITH {sql.LISTED_KEYWORDS}, {sql.CALL_ENTRIES}, answered AS (
+    SELECT min(finished_at)::DATE AS day FROM call_entries JOIN listed USING (keyword)
+    WHERE category <> '' GROUP BY keyword
+), days AS (
+    SELECT finished_at::DATE AS Date, count(*) AS calls, count(error) AS failed_calls
+    FROM response_log GROUP BY ALL
+)
+SELECT *, (SELECT count(*) FROM answered WHERE day = Date) AS newly_answered,
+    (SELECT count(*) FROM listed) - (SELECT count(*) FROM answered WHERE day <= Date) AS remaining
+FROM days
+"""
+
+
+def classification_by_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A category for every searched keyword, asking the stand-in model about one spelling each."""
+    searches = DataFolder(spark, data_dir).searches()
+    log = ResponseLog(spark, scratch_folder(spark, "responses"))
+    return ask_once_per_form(searches, HintModel(), log, CallPolicy.unthrottled(spark))
+
+
+CLASSIFICATION_BY_FORM_SQL = f"""
+WITH {sql.SEARCHES}, spellings AS (
+    SELECT keyword, coalesce(nullif({sql.form("keyword")}, ''), keyword) AS title, count(*) AS n,
+        {sql.stand_in_answer("keyword")} AS answer
+    FROM searches GROUP BY keyword
+)
+SELECT keyword, first(keyword) OVER best AS asked_keyword, first(answer) OVER best AS category
+FROM spellings WINDOW best AS (PARTITION BY title ORDER BY answer IS NULL, n DESC, keyword)
+"""
+
+
 def _model_or(spark: SparkSession, stand_in: LanguageModel) -> tuple[LanguageModel, CallPolicy]:
     model = configured_model(spark)
     if model is not None:

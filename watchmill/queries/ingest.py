@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchmill.plans.viewing_store import StoredViewingLog, ingest_viewing_lines, load_clean_views
 from watchmill.queries import sql_fragments as sql
 from watchmill.reports.activity import day_audit
-from watchmill.reports.search import folder_audit
+from watchmill.reports.search import arrival_delays, folder_audit
 from watchmill.sources.data_folder import DataFolder
 from watchmill.workspace import scratch_folder
 
@@ -92,3 +92,18 @@ SELECT folder, count(*) AS searches, count(DISTINCT user_id) AS users,
     CASE WHEN day IS NOT NULL THEN count(*) FILTER (searched_at < day) END AS late
 FROM (SELECT *, {sql.FOLDER_DAY} AS day FROM search_log) GROUP BY folder, day
 """
+
+
+def search_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late searches arrive, and how many of them each allowed delay would capture."""
+    return arrival_delays(DataFolder(spark, data_dir).searches())
+
+
+SEARCH_ARRIVAL_DELAYS_SQL = f"""
+SELECT *, sum(CASE WHEN delay_days >= 0 THEN searches ELSE 0 END) OVER (ORDER BY delay_days)
+    / sum(searches) OVER () AS captured
+FROM (
+    SELECT ({sql.FOLDER_DAY} - searched_at::DATE)::INT AS delay_days, count(*) AS searches
+    FROM search_log WHERE delay_days IS NOT NULL GROUP BY ALL
+)
+"""

@@ -116,6 +116,38 @@ FROM counts QUALIFY place <= 3
 """
 
 
+def winner_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how many users' top keywords are tied, a single search, or clear."""
+    return reports.winner_confidence(DataFolder(spark, data_dir).searches())
+
+
+WINNER_CONFIDENCE_SQL = f"""
+SELECT month, count(*) AS users, count(*) FILTER (tied) AS tied,
+    count(*) FILTER (TotalSearch = 1 AND NOT tied) AS single_search,
+    count(*) FILTER (TotalSearch > 1 AND NOT tied) AS clear
+FROM ({MONTHLY_TOP_KEYWORDS_SQL}) WHERE place = 1 AND user_id IS NOT NULL GROUP BY month
+"""
+
+
+def keyword_daily_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a keyword had three times its mean searchers of the week before."""
+    return reports.keyword_spikes(DataFolder(spark, data_dir).searches())
+
+
+KEYWORD_DAILY_SPIKES_SQL = f"""
+WITH {sql.SEARCHES}, daily AS (
+    SELECT keyword, {sql.FOLDER_DAY} AS Date, count(DISTINCT user_id) AS users
+    FROM searches WHERE user_id IS NOT NULL AND Date IS NOT NULL GROUP BY ALL
+)
+SELECT day.*, coalesce(sum(earlier.users), 0) / 7 AS usual_users
+FROM daily day LEFT JOIN daily earlier
+    ON earlier.keyword = day.keyword AND day.Date - earlier.Date BETWEEN 1 AND 7
+WHERE day.users >= 5 AND day.Date >= (SELECT min(Date) + 7 FROM daily)
+GROUP BY day.keyword, day.Date, day.users
+HAVING 7 * day.users >= 3 * coalesce(sum(earlier.users), 0)
+"""
+
+
 def trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 keywords that gained, and the 100 that lost, the most searchers from June to July."""
     data = DataFolder(spark, data_dir)

@@ -9,7 +9,7 @@ from watchmill.domain import APRIL, MAY
 from watchmill.functions.dates import LONGEST_MONTH
 from watchmill.operators import viewing
 from watchmill.plans.content_summary import refresh_summary_table, summarise
-from watchmill.plans.profile_history import backfill_snapshots
+from watchmill.plans.profile_history import backfill_snapshots, profile_spells, weekly_snapshots
 from watchmill.queries import sql_fragments as sql
 from watchmill.sources.data_folder import DataFolder
 from watchmill.sources.database import dashboard_database
@@ -167,3 +167,18 @@ WITH {sql.VIEWS}, calendar AS (
 )
 SELECT * EXCLUDE (ActiveDays) FROM {sql.profiles("windowed", "as_of, Contract")}
 """
+
+
+def profile_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how many weeks on end each contract kept its favourite type and activity level."""
+    return profile_spells(weekly_snapshots(DataFolder(spark, data_dir).views()))
+
+
+PROFILE_CHANGE_HISTORY_SQL = f"""
+SELECT Contract, MostWatch, Active, min(as_of) AS first_as_of, max(as_of) AS last_as_of
+FROM (
+    SELECT *, as_of - 7 * row_number() OVER (
+        PARTITION BY Contract, MostWatch, Active ORDER BY as_of)::INT AS spell
+    FROM ({CONTENT_SUMMARY_BACKFILL_SQL})
+) GROUP BY Contract, MostWatch, Active, spell
+"""

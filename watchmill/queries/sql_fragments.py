@@ -162,7 +162,8 @@ CATEGORIES = f"""{COMPARISON}, {DICTIONARY}, categories AS (
 
 
 def form(keyword: str) -> str:
-    return f"regexp_replace(strip_accents(replace(lower({keyword}), 'đ', 'd')), '[^a-z0-9]', '', 'g')"
+    unaccented = f"strip_accents(replace(lower({keyword}), 'đ', 'd'))"
+    return f"regexp_replace({unaccented}, '[^a-z0-9]', '', 'g')"
 
 
 def hinted_genre(keyword: str) -> str:

@@ -73,21 +73,20 @@ def rolling_active(views: DataFrame, rules: ViewingRules = DEFAULT_RULES) -> Dat
     today = F.col("Date")
 
     def stay(name: str, length: int, needed: int) -> Column:
-        """The days from an active day to the next during which the contract counts."""
+        """The day before which an active day keeps its contract in a count, if it does at all."""
         expiry = F.lag("Date", needed - 1).over(history) + length
-        until = F.when(expiry > today, F.least(expiry, F.lead("Date").over(history)))
-        return F.struct(F.lit(name).alias("name"), until.alias("until"))
+        return F.when(expiry > today, F.least(expiry, F.col("next_day"))).alias(name)
 
     stays = (
         contract_days(views)
-        .select("Date", F.array(*(stay(name, *rule) for name, rule in counts.items())).alias("all"))
-        .select("Date", F.inline("all"))
+        .withColumn("next_day", F.lead("Date").over(history))
+        .select("Date", *(stay(name, *rule) for name, rule in counts.items()))
+        .unpivot("Date", list(counts), "name", "until")
         .where(F.col("until").isNotNull())
-        .groupBy("name", "Date", "until")
-        .count()
     )
-    moves = F.stack(F.lit(2), "Date", "count", "until", -F.col("count")).alias("Date", "change")
-    changes = stays.select("name", moves).groupBy("Date").pivot("name", list(counts)).sum("change")
+    moves = F.stack(F.lit(2), "Date", F.lit(1), "until", F.lit(-1)).alias("Date", "change")
+    net = (F.sum(F.when(F.col("name") == name, F.col("change"))).alias(name) for name in counts)
+    changes = stays.select("name", moves).groupBy("Date").agg(*net)
     levels = changes.select(
         "Date", *(or_zero(F.sum(name).over(Window.orderBy("Date"))).alias(name) for name in counts)
     )

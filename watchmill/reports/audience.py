@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 
 from watchmill.domain import DEFAULT_RULES, ViewingRules, type_column
 from watchmill.functions.dates import LONGEST_MONTH, distinct_days, month_label
-from watchmill.functions.expressions import add_known
+from watchmill.functions.expressions import add_known, or_zero
 from watchmill.operators.lookup import Lookup
 from watchmill.operators.ranking import running_totals, top_per_group
 from watchmill.operators.search import compare_periods
-from watchmill.operators.viewing import contract_profiles, pivot_duration, type_totals
+from watchmill.operators.viewing import (
+    contract_profiles,
+    describe_totals,
+    pivot_duration,
+    type_totals,
+)
 from watchmill.workspace import materialize
 
 
@@ -158,3 +163,40 @@ def type_affinity(views: DataFrame, rules: ViewingRules = DEFAULT_RULES) -> Data
         .withColumn("lift", F.col("confidence") / (F.col("watch_b") / F.col("watch_any")))
         .drop("watch_a", "watch_b", "watch_any")
     )
+
+
+def resend_impact(
+    views: DataFrame, span: int | None = None, rules: ViewingRules = DEFAULT_RULES
+) -> DataFrame:
+    """What records that were exported more than once add to their contracts' profiles.
+
+    ``views`` must have ``_id``. A resend repeats the id and the values of a record, on the same
+    day or a later one. The ``Once`` columns show the profile with only the first of each.
+    """
+
+    def profiles(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy("Contract").agg(
+            *type_totals(rules),
+            distinct_days(F.col("Date"), span).alias("ActiveDays"),
+            F.count("*").alias("records"),
+            or_zero(F.sum("TotalDuration")).alias("duration"),
+        )
+        return describe_totals(totals, rules)
+
+    has_id = F.col("_id").isNotNull()
+    firsts = (
+        views.where(has_id)
+        .groupBy("_id", "Contract", "Type", "TotalDuration")
+        .agg(F.min("Date").alias("Date"))
+        .unionByName(views.where(~has_id))
+    )
+    both = compare_periods(profiles(views), profiles(firsts), ("Sent", "Once"), key="Contract")
+    return both.select(
+        "Contract",
+        (F.col("Sent_records") - F.col("Once_records")).alias("resent_records"),
+        (F.col("Sent_duration") - F.col("Once_duration")).alias("resent_duration"),
+        "Sent_MostWatch",
+        "Once_MostWatch",
+        "Sent_Active",
+        "Once_Active",
+    ).where(F.col("resent_records") > 0)

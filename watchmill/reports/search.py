@@ -25,7 +25,7 @@ from watchmill.operators.search import (
     with_month,
 )
 from watchmill.operators.sequences import search_steps, timed_searches
-from watchmill.workspace import materialize
+from watchmill.workspace import materialize, materialize_measured
 
 
 def folder_audit(log: DataFrame) -> DataFrame:
@@ -48,6 +48,23 @@ def folder_audit(log: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(log: DataFrame) -> DataFrame:
+    """The timed searches by the days they took to arrive; a negative delay is a wrong clock.
+
+    ``captured`` is the share of them that a stream counts if it allows that much delay. There is
+    a row per delay, so the calendar bounds the windows.
+    """
+    delay, searches = F.col("delay_days"), F.col("searches")
+    histogram = (
+        with_day(log, "day", leading_number(F.col("folder")))
+        .groupBy(F.datediff("day", F.col("searched_at").cast("date")).alias("delay_days"))
+        .agg(F.count("*").alias("searches"))
+        .where(delay.isNotNull())
+    )
+    in_time = or_zero(F.sum(F.when(delay >= 0, searches)).over(Window.orderBy(delay)))
+    return histogram.withColumn("captured", in_time / F.sum(searches).over(Window.partitionBy()))
+
+
 def positioned_counts(log: DataFrame) -> DataFrame:
     """Monthly keyword counts with ``user_position``, which numbers users in descending order."""
     counts = materialize(keyword_counts(with_month(log), PER_MONTH_AND_USER))
@@ -86,6 +103,49 @@ def monthly_top_keywords(log: DataFrame, places: int = 3) -> DataFrame:
     ).where(F.col("place").between(1, places))
 
 
+def winner_confidence(log: DataFrame) -> DataFrame:
+    """Per month, the signed-in users whose top keyword rests on a tie or on a single search."""
+    counts = keyword_counts(signed_in(with_month(log)), PER_MONTH_AND_USER)
+    count = F.col("TotalSearch")
+    users = (
+        top_per_group(counts, PER_MONTH_AND_USER, most_searched_first(), 2)
+        .groupBy(*PER_MONTH_AND_USER)
+        .agg(F.max(count).alias("first"), F.max(F.when(F.col("place") == 2, count)).alias("second"))
+    )
+    first, second = F.col("first"), or_zero("second")
+    return users.groupBy("month").agg(
+        F.count("*").alias("users"),
+        F.count_if(first == second).alias("tied"),
+        F.count_if((first == 1) & (second == 0)).alias("single_search"),
+        F.count_if((first > 1) & (first > second)).alias("clear"),
+    )
+
+
+def keyword_spikes(
+    log: DataFrame, factor: float = 3, min_users: int = 5, usual_days: int = 7
+) -> DataFrame:
+    """The days on which a keyword had many times its mean searchers of the days before.
+
+    The first days of the log have nothing to be compared with and are not judged.
+    """
+    dated = with_day(usable_keywords(signed_in(log)), "Date", leading_number(F.col("folder")))
+    daily, measures = materialize_measured(
+        dated.where(F.col("Date").isNotNull())
+        .groupBy("keyword", "Date")
+        .agg(F.count_distinct("user_id").alias("users")),
+        first_day=F.min("Date"),
+    )
+    history = Window.partitionBy("keyword").orderBy(F.unix_date("Date"))
+    days_before = history.rangeBetween(-usual_days, -1)
+    users, before = F.col("users"), F.col("before")
+    return (
+        daily.withColumn("before", or_zero(F.sum(users).over(days_before)))
+        .where(F.col("Date") >= F.lit(measures["first_day"]).cast("date") + usual_days)
+        .where((users >= min_users) & (users * usual_days >= before * factor))
+        .select("keyword", "Date", "users", (before / usual_days).alias("usual_users"))
+    )
+
+
 def trending_keywords(previous: DataFrame, current: DataFrame, places: int = 100) -> DataFrame:
     """The keywords that gained, and those that lost, the most searchers between two periods."""
     searches = usable_keywords(signed_in(stack_periods(previous, current)))

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from watchmill import files
@@ -54,14 +54,27 @@ def arriving_search_folders(
     return searches.select(parent_folder_name().alias("folder"), "*")
 
 
+def with_month_start(rows: DataFrame, first_day: Column, late_months: int | None) -> DataFrame:
+    """Add ``month_start``, the event time by which monthly aggregations should also group.
+
+    With ``late_months``, a month is closed once rows arrive that are more than so many months
+    younger: its state is freed, and rows that still come for it are dropped.
+    """
+    timed = rows.withColumn("month_start", first_day.cast("timestamp"))
+    if late_months is None:
+        return timed
+    # Half a month more puts the watermark between two month starts, whatever their lengths.
+    return timed.withWatermark("month_start", f"{int((late_months + 0.5) * 365 / 12)} days")
+
+
 class StreamJob(ABC):
     """A stream whose checkpoint and result tables live together in one shared ``folder``.
 
     Spark replays an interrupted batch under the same number, and each table is updated at most
     once per number. A job started on the same folder therefore neither loses nor repeats input.
 
-    No job sets a watermark. Files are redelivered days later, and a watermark would silently
-    drop rows that the results must count.
+    No job sets a watermark unless it is told to. Files are redelivered days later, and a
+    watermark would silently drop rows that the results must count.
     """
 
     input_schema: ClassVar[str]

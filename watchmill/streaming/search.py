@@ -22,7 +22,7 @@ from watchmill.operators.search import (
 from watchmill.operators.sequences import SESSION_GAP_MINUTES, session_slices, sessions_of_slices
 from watchmill.sources import schemas
 from watchmill.sources.tables import KeyedTable, Versions
-from watchmill.streaming.base import AggregatingJob, StreamJob
+from watchmill.streaming.base import AggregatingJob, StreamJob, with_month_start
 from watchmill.workspace import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
@@ -46,13 +46,17 @@ class TopKeywords(AggregatingJob):
 
     input_schema = schemas.SEARCH_LOG
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, late_months: int | None = None) -> None:
         schema = "month string, user_id string, keyword string, TotalSearch bigint"
         super().__init__(spark, folder, schema, PER_MONTH_AND_USER)
+        self.late_months = late_months
 
     def transform(self, rows: DataFrame) -> DataFrame:
+        first_day = F.col("month").cast("int") * 100 + 1
+        dated = with_day(with_month(rows), "first_day", first_day)
+        searches = with_month_start(dated, F.col("first_day"), self.late_months)
         # A state row per keyword, rather than a map per user, spreads busy users over all tasks.
-        return keyword_counts(with_month(rows), PER_MONTH_AND_USER)
+        return keyword_counts(searches, ["month_start", *PER_MONTH_AND_USER]).drop("month_start")
 
     def changed_rows(self, batch: DataFrame) -> DataFrame:
         # Counts only grow, so the winner is either the stored one or among the changed counts.

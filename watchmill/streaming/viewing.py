@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.domain import DEFAULT_RULES, ViewingRules
@@ -18,67 +20,68 @@ from watchmill.operators.viewing import (
 )
 from watchmill.sources import schemas
 from watchmill.sources.tables import KeyedTable, Versions
-from watchmill.streaming.base import AggregatingJob, StreamJob
+from watchmill.streaming.base import AggregatingJob, StreamJob, with_month_start
 from watchmill.workspace import materialize
 
-_CONTRACT_MONTH = ("month", "Contract")
 
+class _ContractMonthJob(AggregatingJob):
+    """An aggregation of valid views by contract and month, with a state row of fixed size."""
+
+    input_schema = schemas.VIEWING_LOG
 
-def _per_contract_month(log: DataFrame, rules: ViewingRules) -> GroupedData:
-    return valid_views(log, rules).groupBy(F.trunc("Date", "month").alias("month"), "Contract")
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: ViewingRules = DEFAULT_RULES,
+        late_months: int | None = None,
+    ) -> None:
+        self.rules = rules
+        self.late_months = late_months
+        super().__init__(spark, folder, f"month string, {self._columns()}", ["month", "Contract"])
 
+    @abstractmethod
+    def _columns(self) -> str:
+        """The schema of the result after ``month``."""
 
-def _days_seen() -> Column:
-    """Aggregate: a month's active days as bits, so that the state of a contract never grows."""
-    return bit_mask(F.day("Date") - 1)
+    def _aggregate(self, log: DataFrame, *measures: Column) -> DataFrame:
+        """The measures of each ``Contract`` and ``first_day``, and its active ``days`` as bits."""
+        views = valid_views(log, self.rules).withColumn("first_day", F.trunc("Date", "month"))
+        return (
+            with_month_start(views, F.col("first_day"), self.late_months)
+            .groupBy("month_start", "first_day", "Contract")
+            .agg(*measures, bit_mask(F.day("Date") - 1).alias("days"))
+            .withColumn("month", month_label(F.col("first_day")))
+            .drop("month_start")
+        )
 
 
-class MonthlyProfiles(AggregatingJob):
+class MonthlyProfiles(_ContractMonthJob):
     """Month-to-date contract profiles. A late row counts in its own month."""
 
-    input_schema = schemas.VIEWING_LOG
-
-    def __init__(
-        self, spark: SparkSession, folder: str, rules: ViewingRules = DEFAULT_RULES
-    ) -> None:
-        super().__init__(spark, folder, f"month string, {profile_schema(rules)}", _CONTRACT_MONTH)
-        self.rules = rules
+    def _columns(self) -> str:
+        return profile_schema(self.rules)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        totals = _per_contract_month(rows, self.rules).agg(
-            *type_totals(self.rules), F.bit_count(_days_seen()).alias("ActiveDays")
-        )
-        profiles = describe_totals(totals, self.rules).drop("ActiveDays")
-        return profiles.withColumn("month", month_label(F.col("month")))
+        totals = self._aggregate(rows, *type_totals(self.rules))
+        profiles = describe_totals(totals.withColumn("ActiveDays", F.bit_count("days")), self.rules)
+        return profiles.drop("first_day", "days", "ActiveDays")
 
 
-class HighActivity(AggregatingJob):
+class HighActivity(_ContractMonthJob):
     """The contracts that are highly active in a month, and the day on which they became so."""
 
-    input_schema = schemas.VIEWING_LOG
-
-    def __init__(
-        self, spark: SparkSession, folder: str, rules: ViewingRules = DEFAULT_RULES
-    ) -> None:
-        schema = "month string, Contract string, high_since date"
-        super().__init__(spark, folder, schema, _CONTRACT_MONTH)
-        self.rules = rules
+    def _columns(self) -> str:
+        return "Contract string, high_since date"
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        threshold, month = self.rules.active_threshold, F.col("month")
+        threshold = self.rules.active_threshold
         active_offsets = F.filter(
             F.sequence(F.lit(0), F.lit(LONGEST_MONTH - 1)), lambda bit: F.getbit("days", bit) == 1
         )
-        return (
-            _per_contract_month(rows, self.rules)
-            .agg(_days_seen().alias("days"))
-            .where(F.bit_count("days") > threshold)
-            .select(
-                month_label(month).alias("month"),
-                "Contract",
-                F.date_add(month, F.get(active_offsets, threshold)).alias("high_since"),
-            )
-        )
+        high_since = F.date_add("first_day", F.get(active_offsets, threshold))
+        high = self._aggregate(rows).where(F.bit_count("days") > threshold)
+        return high.select("month", "Contract", high_since.alias("high_since"))
 
 
 class CorrectedDailyTotals(StreamJob):
