@@ -57,6 +57,14 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(params=["medium_data", "odd_data", "empty_data"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Typical, odd and empty tables in turn. The odd ones take the paths of big inputs."""
+    if request.param == "odd_data":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(autouse=True)
 def no_outside_services(monkeypatch: pytest.MonkeyPatch) -> None:
     """Keep the tests away from any database or model that the shell has configured."""

@@ -27,11 +27,6 @@ from watchmill.sources.data_folder import DataFolder
 ENOUGH_ROWS = 100
 
 
-@pytest.fixture(params=["medium_data", "odd_data", "empty_data"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def split_of(key):
     return "test" if hashlib.md5(key.encode()).hexdigest()[0] in "0123" else "train"
 

@@ -58,7 +58,7 @@ def test_similar_keywords_are_exact_and_nearly_complete(spark, request, data):
     assert_nearly_all_similar_pairs(found, [form for (form,) in sql_rows(statement, data_dir)])
 
 
-def test_splitting_crowded_buckets_loses_no_pair(spark):
+def test_splitting_crowded_buckets_loses_no_pair(spark, as_if_large):
     pick = random.Random(4)
     endings = ("".join(pick.choices("wxyz0123", k=pick.randint(1, 7))) for _ in range(200))
     forms = {"phimhanhdongmoi" + ending for ending in endings}

@@ -119,7 +119,7 @@ def test_a_month_closes_only_when_asked_and_only_after_the_months_allowed(spark,
         assert_rows(counts, [("202201", january), ("202202", 2), ("202203", 2)])
 
 
-def test_a_delayed_search_joins_two_sessions(spark, tmp_path, deliver):
+def test_a_delayed_search_joins_two_sessions(spark, tmp_path, deliver, as_if_large):
     start = datetime(2022, 6, 1, 23, 20)
     middle, end = start + timedelta(minutes=30), start + timedelta(minutes=60)
     job = SearchSessions(spark, str(tmp_path / "job"))
