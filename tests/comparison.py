@@ -17,6 +17,12 @@ from pyspark.sql.types import StructType
 
 from watchmill.sources.schemas import TABLES
 
+# Settings that make small inputs take the paths of big ones: no broadcasts, no merged partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",

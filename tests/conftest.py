@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
+from tests.comparison import AS_IF_LARGE
 from watchmill.session import build_session, session_settings
 
 
@@ -18,6 +19,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # Two attempts per task, so that tests can make a first attempt fail.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "3g",
+            # The tests run hundreds of tiny plans, none long enough to repay the optimizing
+            # compiler or a checksum file for each output.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         }
@@ -48,12 +53,7 @@ def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Take the paths of big inputs: nothing is broadcast and no partitions are merged."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

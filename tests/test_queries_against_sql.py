@@ -1,10 +1,11 @@
 """Every ready-made query that has a SQL statement returns what DuckDB makes of it."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import AS_IF_LARGE, assert_matches_sql
 from watchmill.queries.catalog import QUERIES
 
 STATEMENTS = {
@@ -13,35 +14,32 @@ STATEMENTS = {
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
-# These derive a bound, a total or a loop from the data before they return.
-DEPEND_ON_MEASURES = [
-    "activity_threshold_sweep",
-    "classification_resume",
-    "content_summary_backfill",
-    "contract_activity_streaks",
-    "genre_share_projection",
-    "keyword_correction_chains",
-    "keyword_spelling_clusters",
-    "related_keywords",
-    "viewing_lines_ingest",
-    "viewing_log_upsert",
-    "watch_time_deciles",
-]
 
+@pytest.fixture(scope="module", params=["small_data", "odd_data", "empty_data"])
+def comparisons(request, spark):
+    """Start the comparisons of all selected tests at once; each alone leaves most cores idle.
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_typical_tables(spark, small_data, name):
-    assert_matches_sql(QUERIES[name](spark, small_data), STATEMENTS[name], small_data)
+    The odd tables take the paths of big inputs.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    session = spark.newSession()
+    if request.param == "odd_data":
+        for key, value in AS_IF_LARGE.items():
+            session.conf.set(key, value)
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](session, data_dir), STATEMENTS[name], data_dir)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_odd_tables_on_the_paths_for_large_inputs(spark, odd_data, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, odd_data), STATEMENTS[name], odd_data)
+    selected = [test.callspec.params for test in request.session.items if hasattr(test, "callspec")]
+    names = [params["name"] for params in selected if params.get("comparisons") == request.param]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DEPEND_ON_MEASURES)
-def test_empty_tables(spark, empty_data, name):
-    assert_matches_sql(QUERIES[name](spark, empty_data), STATEMENTS[name], empty_data)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_every_statement_belongs_to_a_query():

@@ -1,4 +1,4 @@
-"""Loading viewing data, and auditing both logs."""
+"""Loading, exporting and auditing the logs."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from watchmill.queries import sql_fragments as sql
 from watchmill.reports.activity import day_audit
 from watchmill.reports.search import arrival_delays, folder_audit
 from watchmill.sources.data_folder import DataFolder
+from watchmill.sources.text_files import read_csv, write_csv
 from watchmill.workspace import scratch_folder
 
 
@@ -55,6 +56,17 @@ FROM corrections
 """
 
 
+def exported_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder, user and keyword of every search, exported as CSV and read back."""
+    searches = DataFolder(spark, data_dir).searches().drop("searched_at")
+    folder = scratch_folder(spark, "searches")
+    write_csv(searches, folder)
+    return read_csv(spark, folder, searches.schema.toDDL())
+
+
+EXPORTED_SEARCHES_SQL = "SELECT * EXCLUDE (searched_at) FROM search_log"
+
+
 def viewing_day_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day: whether its file arrived, and how many records a profile drops and why."""
     return day_audit(DataFolder(spark, data_dir).table("viewing_log"))

@@ -22,6 +22,15 @@ _REACH_PRECISION = 15
 _OVERLAP_PRECISION = 16
 # Ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
+_MERGE_LANES = 256
+
+
+def _with_lane(rows: DataFrame) -> DataFrame:
+    """Add a ``lane`` by which to merge sketches in two steps.
+
+    With a handful of groups, a single task would otherwise merge a sketch from every input split.
+    """
+    return rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
 
 
 def daily_reach_sketches(views: DataFrame) -> DataFrame:
@@ -77,12 +86,16 @@ def frequent_keywords(log: DataFrame, share: float = 0.002) -> DataFrame:
     """
     cut = 0.75 * share
     listed, tracked = math.ceil(2 / share), math.ceil(16 / share)
-    sketch = F.call_function("approx_top_k", F.col("keyword"), F.lit(listed), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("keyword"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(listed))
     return (
-        usable_keywords(with_month(log))
+        _with_lane(usable_keywords(with_month(log)).select("month", "keyword"))
+        .groupBy("month", "lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         .groupBy("month")
-        .agg(sketch.alias("leaders"), F.count("*").alias("month_searches"))
-        .select("month", F.inline("leaders").alias("keyword", "searches"), "month_searches")
+        .agg(merged.alias("sketch"), F.sum("rows").alias("month_searches"))
+        .select("month", F.inline(leaders).alias("keyword", "searches"), "month_searches")
         .where(F.col("searches") >= F.col("month_searches") * cut)
     )
 
@@ -94,9 +107,11 @@ def genre_overlap(previous: DataFrame, current: DataFrame, genres: Lookup) -> Da
         searched = usable_keywords(signed_in(searches))
         hashed = searched.select("keyword", F.xxhash64("user_id").alias("user"))
         return (
-            genres.attach(hashed, how="inner")
+            _with_lane(genres.attach(hashed, how="inner"))
+            .groupBy("genre", "lane")
+            .agg(F.theta_sketch_agg("user", _OVERLAP_PRECISION).alias("sketch"))
             .groupBy(F.col("genre").alias(f"{period}_genre"))
-            .agg(F.theta_sketch_agg("user", _OVERLAP_PRECISION).alias(period))
+            .agg(F.theta_union_agg("sketch", _OVERLAP_PRECISION).alias(period))
         )
 
     earlier = audiences(previous, "previous").withColumn(
