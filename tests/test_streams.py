@@ -15,7 +15,8 @@ from watchmill.sources.data_folder import DataFolder
 from watchmill.streaming import results_sql
 from watchmill.streaming.base import arriving_day_files, arriving_rows, arriving_search_folders
 from watchmill.streaming.responses import ResponseDictionary
-from watchmill.streaming.search import HourlyGenres, NewKeywordQueue, SearchSessions, TopKeywords
+from watchmill.streaming.search import HourlyGenres, NewKeywordQueue, TopKeywords
+from watchmill.streaming.sessions import SearchSessions
 from watchmill.streaming.viewing import CorrectedDailyTotals, HighActivity, MonthlyProfiles
 
 

@@ -37,7 +37,8 @@ from watchmill.streaming.base import (
     arriving_search_folders,
 )
 from watchmill.streaming.responses import ResponseDictionary
-from watchmill.streaming.search import HourlyGenres, NewKeywordQueue, SearchSessions, TopKeywords
+from watchmill.streaming.search import HourlyGenres, NewKeywordQueue, TopKeywords
+from watchmill.streaming.sessions import SearchSessions
 from watchmill.streaming.viewing import CorrectedDailyTotals, HighActivity, MonthlyProfiles
 
 logger = logging.getLogger(__name__)

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchmill.functions.dates import time_slot
-from watchmill.operators.lookup import Lookup
 from watchmill.operators.search import signed_in, usable_keywords
-from watchmill.workspace import materialize
 
 RETRY_GAP = timedelta(seconds=300)
 SESSION_GAP_MINUTES = 30
@@ -58,30 +56,14 @@ def session_slices(searches: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
     )
 
 
-def sessions_of_slices(slices: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Join slices into sessions, which end at a pause of more than the gap.
+def with_session_start(spans: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Chain a user's spans of time into sessions, which end at a pause of more than the gap.
 
-    Only a user's occupied slots are put in order, and the calendar bounds their number. Keywords
-    are counted by aggregation, so even a shared account's endless session is spread over tasks.
+    Spans run from ``first_at`` to ``last_at`` and may overlap. They should be slots or earlier
+    sessions rather than single searches, so that the calendar bounds their number per user.
     """
-    slices = materialize(slices)
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    gap = F.lit(timedelta(minutes=gap_minutes))
-    continues = F.col("first_at") <= F.lag("last_at").over(in_order) + gap
-    user_slot = F.struct("user_id", "slot")
-    starts = (
-        slices.groupBy("user_id", "slot")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_at")))
-        .select(user_slot.alias("key"), F.max("opens_at").over(in_order).alias("session_start"))
-    )
-    return (
-        Lookup(starts, "key")
-        .attach(slices, user_slot, stored=True)
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.max("last_at").alias("session_end"),
-            F.sum("searches").alias("searches"),
-            F.count_distinct("keyword").alias("keywords"),
-        )
-    )
+    in_order = Window.partitionBy("user_id").orderBy("first_at")
+    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("first_at") <= reached + F.lit(timedelta(minutes=gap_minutes))
+    opening = spans.withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_at")))
+    return opening.withColumn("session_start", F.max("opens_at").over(in_order)).drop("opens_at")

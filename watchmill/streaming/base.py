@@ -96,7 +96,10 @@ class StreamJob(ABC):
         """The result of all batches stored so far."""
 
     def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Look for input every ``interval``; without one, stop after what is there now."""
+        """Look for input every ``interval``; without one, stop after what is there now.
+
+        The session's shuffle partitions at the first start fix those of the state for good.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(rows)
