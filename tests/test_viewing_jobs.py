@@ -152,6 +152,12 @@ def test_a_merge_rewrites_only_its_days_and_can_be_repeated(spark, stored_log, t
     assert_rows(stored_log.read().drop("action"), [row[:-1] for row in MERGED])
 
 
+def test_an_older_delivery_does_not_undo_a_newer_one(spark, stored_log):
+    stored_log.merge(delivery(spark, *CORRECTIONS))
+    stored_log.merge(delivery(spark, *CORRECTIONS[:2]))
+    assert_rows(stored_log.read().drop("action"), [row[:-1] for row in MERGED])
+
+
 def test_a_stopped_merge_leaves_the_earlier_log_readable(spark, stored_log, monkeypatch):
     before = stored_log.read().collect()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -84,7 +84,10 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def latest_corrections(parsed: DataFrame) -> DataFrame:
-    """The last good line received for each record id."""
-    good = parsed.where(F.col("status") == "ok").drop("line", "status")
-    return best_per_group(good, ["record_id"], [F.desc("received_at"), F.desc("line_id")])
+def accepted_records(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("status") == "ok").drop("line", "status")
+
+
+def latest_per_id(records: DataFrame) -> DataFrame:
+    """The record that was received last for each id."""
+    return best_per_group(records, ["record_id"], [F.desc("received_at"), F.desc("line_id")])

@@ -15,7 +15,8 @@ from watchmill.domain import DEFAULT_RULES, ViewingRules
 from watchmill.functions.dates import day_file_name, day_of_file_name
 from watchmill.operators.deliveries import (
     RECORD_COLUMNS,
-    latest_corrections,
+    accepted_records,
+    latest_per_id,
     parse_corrections,
     parse_viewing_lines,
     rejected_lines,
@@ -89,7 +90,8 @@ class StoredViewingLog:
 
     _SCHEMA = (
         "file_name string, record_id string, Contract string, AppName string, "
-        "TotalDuration bigint, action string, version bigint, day string"
+        "TotalDuration bigint, received_at timestamp_ntz, line_id bigint, action string, "
+        "version bigint, day string"
     )
     _COLUMNS = ("file_name", *RECORD_COLUMNS)
 
@@ -105,13 +107,19 @@ class StoredViewingLog:
         self._write(by_day.withColumn("action", F.lit("kept")))
 
     def merge(self, lines: DataFrame) -> None:
-        """Let the last good line for each record id replace all stored records with that id."""
+        """Let the last good line for each record id replace all stored records with that id.
+
+        A stored correction remembers when it was received, so deliveries can be merged in any
+        order and more than once.
+        """
         parsed = materialize(parse_corrections(lines))
         self._rejects.write(rejected_lines(parsed), self._versions.next_number())
-        winners = latest_corrections(parsed).select(*self._COLUMNS, _storage_day().alias("day"))
+        log = self._current()
+        offered = accepted_records(parsed).withColumn("day", _storage_day()).drop("Date")
+        rivals = log.where(F.col("line_id").isNotNull()).join(offered, "record_id", "left_semi")
+        winners = latest_per_id(offered.unionByName(rivals.select(*offered.columns)))
         corrections = Lookup(winners, "record_id", days=F.collect_set("day"))
 
-        log = self._current()
         matches = corrections.attach(log.select("record_id", "day"), how="left_semi", stored=True)
         replaced, measures = materialize_measured(matches.distinct(), days=F.collect_set("day"))
         touched = sorted({*corrections.measures["days"], *measures["days"]})
@@ -119,7 +127,7 @@ class StoredViewingLog:
 
         known = replaced.select("record_id").distinct().withColumn("action", F.lit("updated"))
         changed = corrections.rows.join(known, "record_id", "left").fillna({"action": "inserted"})
-        same_days = log.where(F.col("day").isin(touched)).select(*self._COLUMNS, "day")
+        same_days = log.where(F.col("day").isin(touched)).drop("version")
         kept = corrections.attach(same_days, how="left_anti", stored=True)
         self._write(kept.withColumn("action", F.lit("kept")).unionByName(changed), touched)
 

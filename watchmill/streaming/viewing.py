@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from watchmill.domain import DEFAULT_RULES, ViewingRules
 from watchmill.functions.dates import LONGEST_MONTH, month_label
 from watchmill.functions.expressions import bit_mask, or_zero
-from watchmill.operators.deliveries import latest_corrections, parse_corrections, rejected_lines
+from watchmill.operators.deliveries import (
+    accepted_records,
+    latest_per_id,
+    parse_corrections,
+    rejected_lines,
+)
 from watchmill.operators.viewing import (
     countable_records,
     describe_totals,
@@ -117,7 +122,7 @@ class CorrectedDailyTotals(StreamJob):
         parsed = materialize(batch)
         self._quarantine.write_once(rejected_lines(parsed), number)
 
-        offered = latest_corrections(parsed)
+        offered = latest_per_id(accepted_records(parsed))
         stored = self._records.read(before=number, matching=offered.select("record_id"))
         is_newer = F.struct("received_at", "line_id") > F.struct("old.received_at", "old.line_id")
         paired = offered.join(
