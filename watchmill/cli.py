@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.domain import DEFAULT_RULES, GENRES, PERIOD_LABELS, DateRange, Period, ViewingRules
@@ -388,4 +389,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except WatchmillError as error:
         logger.error("%s", error)
         return 1
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        logger.error("There is nothing at %s", error.getMessageParameters()["path"])
+        return 1
     return 0

@@ -35,7 +35,7 @@ def recommend_keywords(
     popularity = (F.col("audience") / max(measures["users"], 1)).alias("popularity")
     by_keyword = Lookup(ranked.select("keyword", "rank", popularity), "keyword")
     own = Lookup(history, "user_id").attach(searched, stored=True)
-    own_ranks = by_keyword.attach(searched, names={"rank": "rank"}, stored=True).drop("keyword")
+    own_ranks = by_keyword.attach(searched, names=["rank"], stored=True).drop("keyword")
 
     evidence = (
         _neighbour_votes(own, similar_audiences(searched, neighbours, min_shared), by_keyword)
@@ -49,16 +49,19 @@ def recommend_keywords(
     )
     # Rounding keeps the order in which votes were added from deciding ties.
     score = F.round(F.col("popularity") + F.coalesce("votes", F.lit(0.0)), 12)
-    scored = by_keyword.keyed_by("rank").attach(candidates, how="inner").withColumn("score", score)
+    by_rank = by_keyword.keyed_by("rank")
+    # The inner join drops ranks beyond the end of the vocabulary.
+    existing = by_rank.attach(candidates, how="inner", names=["popularity"])
+    scored = existing.withColumn("score", score)
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "rank"], places)
-    return best.select("user_id", "place", "keyword", "score")
+    return by_rank.attach(best, names=["keyword"]).select("user_id", "place", "keyword", "score")
 
 
 def _neighbour_votes(own: DataFrame, related: DataFrame, by_keyword: Lookup) -> DataFrame:
     """A ``vote`` from each keyword of a user for the ``rank`` of each of its neighbours."""
     neighbour = F.struct("rank", (F.col("shared_users") / F.col("audience")).alias("confidence"))
     neighbourhoods = (
-        by_keyword.attach(related, "related_keyword", names={"rank": "rank"})
+        by_keyword.attach(related, "related_keyword", names=["rank"])
         .groupBy("keyword")
         .agg(F.collect_list(neighbour).alias("neighbours"))
     )

@@ -79,16 +79,17 @@ def _busy_in_common() -> Column:
 def _linked_by_ordinary_users(searched: DataFrame, keywords: Lookup, min_shared: int) -> DataFrame:
     """The qualifying pairs, in both directions, that share a user without a bit."""
     ordinary = searched.where(F.col("bit").isNull()).withColumnRenamed("user_id", "block")
-    members = keywords.attach(ordinary, how="inner", names={"id": "id"})
-    links = block_pairs(members).groupBy("a", "b").count()
-
-    own = ["keyword", "audience", "mask"]
-    by_id = keywords.keyed_by("id")
-    links = by_id.attach(links, "a", "inner")
-    links = by_id.attach(links, "b", "inner", {name: f"related_{name}" for name in own})
-    qualifying = links.withColumn("shared_users", F.col("count") + _busy_in_common()).where(
-        F.col("shared_users") >= min_shared
+    members = keywords.attach(ordinary, how="inner", names=["id", "mask"])
+    # Links are plain integers until the few that qualify are known.
+    qualifying = (
+        block_pairs(members, carry=["mask"])
+        .groupBy("a", "b")
+        .agg((F.count("*") + F.max(_busy_in_common())).alias("shared_users"))
+        .where(F.col("shared_users") >= min_shared)
     )
+    for end, prefix in (("a", ""), ("b", "related_")):
+        wanted = {name: prefix + name for name in ("keyword", "audience")}
+        qualifying = keywords.keyed_by("id").attach(qualifying, end, "inner", wanted)
 
     names = ["keyword", "audience", "related_keyword", "related_audience"]
     swapped = [F.col(old).alias(new) for old, new in zip(names[2:] + names[:2], names)]

@@ -36,6 +36,17 @@ def _is_one_json_object(line: Column) -> Column:
     return line.rlike(r"\A[ \t\r\n]*+\{") & after_first.eqNullSafe(F.array(end_mark))
 
 
+def _over_all_cores(lines: DataFrame) -> DataFrame:
+    """Spread a delivery that has fewer splits than there are cores.
+
+    Lines compress very well and parse slowly, so a few small files can be minutes of work.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.isStreaming or lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 def parse_viewing_lines(lines: DataFrame) -> DataFrame:
     """Add ``status``, ``Date``, the record's fields and ``has_text_id`` to raw lines.
 
@@ -61,8 +72,8 @@ def parse_viewing_lines(lines: DataFrame) -> DataFrame:
     }
     is_ok = F.col("status") == "ok"
     return (
-        stamp_file_date(lines)
-        .withColumn("_parsed", evaluated_once(F.from_json(line, _LINE_SCHEMA, _STRICT_JSON)))
+        stamp_file_date(_over_all_cores(lines))
+        .withColumn("_parsed", F.from_json(line, _LINE_SCHEMA, _STRICT_JSON))
         .withColumn("status", evaluated_once(status))
         .withColumns({name: F.when(is_ok, value) for name, value in fields.items()})
         .withColumn("has_text_id", F.schema_of_variant(record["_id"]).eqNullSafe("STRING"))

@@ -50,22 +50,24 @@ class Lookup:
         facts: DataFrame,
         on: Column | str | None = None,
         how: str = "left",
-        names: Mapping[str, str] | None = None,
+        names: Mapping[str, str] | Sequence[str] | None = None,
         stored: bool = False,
     ) -> DataFrame:
         """Join ``facts`` to the table. A null key matches nothing.
 
         ``on`` is the facts' key, by default their column named like the table's key. ``how`` is
-        ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``names`` chooses the table's columns
-        to add and what to call them; by default all but the key are added as they are.
+        ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``names`` lists the table's columns
+        to add, or maps them to new names; by default all but the key are added.
 
         A salted join reads the facts twice and therefore stores them first, unless ``stored``
         says that they come straight from Parquet files.
         """
         if how in ("left_semi", "left_anti"):
-            names = {}
+            names = []
         elif names is None:
-            names = {name: name for name in self.rows.columns if name != self.key}
+            names = [name for name in self.rows.columns if name != self.key]
+        if not isinstance(names, Mapping):
+            names = {name: name for name in names}
         table = self.rows.select(
             F.col(self.key).alias("_key"), *(F.col(old).alias(new) for old, new in names.items())
         )

@@ -166,7 +166,9 @@ class FolderDatabase:
 
     def replace(self, table: str, rows: DataFrame) -> None:
         versions = self._versions(table)
-        versions.write(rows, versions.next_number())
+        number = versions.next_number()
+        versions.write(rows, number)
+        logger.info("Published %s", versions.path(number))
 
     def read(self, table: str) -> DataFrame:
         return self._versions(table).read_latest()

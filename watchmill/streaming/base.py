@@ -83,9 +83,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    @abstractmethod
     def transform(self, rows: DataFrame) -> DataFrame:
         """The streaming part of the job. An aggregation emits the groups that a batch changed."""
+        return rows
 
     @abstractmethod
     def store(self, batch: DataFrame, number: int) -> None:

@@ -116,11 +116,7 @@ class SearchSessions(StreamJob):
             .select("user_id", F.col("session_start").alias("stored_start"), "keyword")
         )
         new = slices.where(F.col("keyword").isNotNull()).select("user_id", "slot", "keyword")
-        placed = parts.attach(
-            new.unionByName(stored, allowMissingColumns=True),
-            on=F.struct(*_PART),
-            how="inner",
-            names={"session_start": "session_start"},
-        )
+        of_parts = new.unionByName(stored, allowMissingColumns=True)
+        placed = parts.attach(of_parts, F.struct(*_PART), "inner", names=["session_start"])
         is_stored = F.bool_or(F.col("stored_start").eqNullSafe(F.col("session_start")))
         return materialize(placed.groupBy(*_SESSION, "keyword").agg(is_stored.alias("is_stored")))

@@ -115,11 +115,8 @@ class CorrectedDailyTotals(StreamJob):
             spark, self._path("quarantine"), f"{schemas.VIEWING_LINES}, reason string"
         )
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return parse_corrections(rows)
-
     def store(self, batch: DataFrame, number: int) -> None:
-        parsed = materialize(batch)
+        parsed = materialize(parse_corrections(batch))
         self._quarantine.write_once(rejected_lines(parsed), number)
 
         offered = latest_per_id(accepted_records(parsed))
