@@ -3,12 +3,14 @@
 import io
 import json
 import math
+import subprocess
+import sys
 import urllib.error
 import urllib.request
 from datetime import datetime
 
 import pytest
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 
 from tests.comparison import assert_rows, frame, sql_rows
 from watchmill.domain import GENRES
@@ -16,6 +18,7 @@ from watchmill.errors import ConfigurationError
 from watchmill.language_models import (
     ChatEndpoint,
     HintModel,
+    ModelCaller,
     Sampling,
     asked_keywords,
     configured_model,
@@ -156,6 +159,17 @@ def test_a_lost_task_is_repeated_without_doubling_the_log(keywords, log):
     assert asked(log) == sorted(ANSWERS)
 
 
+def test_the_caller_runs_where_the_package_is_not_installed():
+    executor = (
+        "import pickle, sys; sys.modules['watchmill'] = None; "
+        "caller = pickle.load(sys.stdin.buffer); "
+        "print(caller.model.complete('[\"vtv3\"]', caller.sampling))"
+    )
+    task = cloudpickle.dumps(ModelCaller(HintModel(), Sampling()))
+    reply = subprocess.check_output([sys.executable, "-c", executor], input=task, timeout=120)
+    assert reply.strip() == b"vtv3 ### TV Channel"
+
+
 def test_being_asked_is_not_being_answered(spark, keywords, log):
     finished = datetime(2022, 8, 3)
     stopped_run = [

@@ -28,7 +28,10 @@ def comparisons(request, spark):
             session.conf.set(key, value)
 
     def compare(name):
-        assert_matches_sql(QUERIES[name](session, data_dir), STATEMENTS[name], data_dir)
+        result = QUERIES[name](session, data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
 
     selected = [test.callspec.params for test in request.session.items if hasattr(test, "callspec")]
     names = [params["name"] for params in selected if params.get("comparisons") == request.param]
@@ -38,7 +41,7 @@ def comparisons(request, spark):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(comparisons, name):
+def test_query_matches_its_sql_without_a_cross_join(comparisons, name):
     comparisons[name].result()
 
 

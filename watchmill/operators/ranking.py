@@ -16,8 +16,8 @@ def top_per_group(
 ) -> DataFrame:
     """Keep each group's first rows and number them from 1 in ``place``.
 
-    Spark applies the limit within every task before the shuffle, so the task that finishes a
-    group sees only a few rows from each of the others, however large the group is.
+    Spark applies a limit of up to 1,000 within every task before the shuffle, so the task that
+    finishes a group sees only a few rows from each of the others, however large the group is.
     """
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= places)

@@ -13,7 +13,7 @@ from watchmill.operators.search import top_keyword_comparison, vocabulary
 from watchmill.reports.search import load_rejects, positioned_counts
 from watchmill.sources.logs import scan_period_parquet
 from watchmill.sources.text_files import write_csv
-from watchmill.workspace import materialize
+from watchmill.workspace import materialize, read_back
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def export_sorted_counts(log: DataFrame, folder: str) -> DataFrame:
     ordered = counts.orderBy("month", F.desc_nulls_last("user_id"), "keyword")
     writer = ordered.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, mode="overwrite", partitionBy="month")
-    return log.sparkSession.read.schema(counts.schema).parquet(folder).select(*counts.columns)
+    return read_back(counts, folder)
 
 
 def quarantine_load_rejects(
@@ -88,4 +88,4 @@ def quarantine_load_rejects(
     """Set aside the users whom a category table with narrow columns would refuse or confuse."""
     rejects = load_rejects(comparison, labels)
     rejects.write.parquet(folder, mode="overwrite")
-    return comparison.sparkSession.read.schema(rejects.schema).parquet(folder)
+    return read_back(rejects, folder)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill import files
+from watchmill.operators.labels import successful_calls
 from watchmill.sources import schemas
 from watchmill.workspace import empty_table
 
@@ -36,6 +37,5 @@ class ResponseLog:
 
     def export_label_text(self, folder: str) -> None:
         """Overwrite a label file that holds every response under a ``# Batch`` heading."""
-        answered = self.read().where(F.col("error").isNull() & F.col("response").isNotNull())
         text = F.format_string("# Batch %s\n%s\n", "batch_id", "response")
-        answered.select(text).write.mode("overwrite").text(folder)
+        successful_calls(self.read()).select(text).write.mode("overwrite").text(folder)

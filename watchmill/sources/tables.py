@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from watchmill import files
 from watchmill.errors import IncompleteRunError, MissingInputError
 from watchmill.operators.ranking import best_per_group
-from watchmill.workspace import empty_table
+from watchmill.workspace import empty_table, read_back
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ def replace_partitions(rows: DataFrame, folder: str, column: str) -> DataFrame:
     """
     writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, mode="overwrite", partitionBy=column)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    return read_back(rows, folder)
 
 
 def write_triaged(
@@ -42,7 +42,7 @@ def write_triaged(
     """
     writer = triaged.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
-    stored = triaged.sparkSession.read.schema(triaged.schema).parquet(folder)
+    stored = read_back(triaged, folder)
     outcomes = dict(stored.groupBy(partition_by[0]).count().collect())
     received = source.count()
     if sum(outcomes.values()) != received:

@@ -51,12 +51,18 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def read_back(rows: DataFrame, folder: str) -> DataFrame:
+    """Read the Parquet table to which ``rows`` were written, with their columns and types."""
+    table = rows.sparkSession.read.schema(rows.schema).parquet(files.escape_glob(folder))
+    # Partition columns come back last.
+    return table if table.columns == rows.columns else table.select(*rows.columns)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now and return them as a stored table."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
+    folder = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder, mode="append", partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return read_back(rows, folder)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
