@@ -76,16 +76,19 @@ class Lookup:
 
         if self._bytes_of([self.key, *names]) <= _broadcast_limit(facts.sparkSession):
             return keyed.join(F.broadcast(table), "_key", how).drop("_key")
-        return _salted_join(keyed if stored else materialize(keyed), table, how).drop("_key")
+        if stored:
+            return _salted_join(keyed, keyed.count(), table, how).drop("_key")
+        keyed, measures = materialize_measured(keyed, count=F.count("*"))
+        return _salted_join(keyed, measures["count"], table, how).drop("_key")
 
     def _bytes_of(self, columns: Sequence[str]) -> int:
         fields = sum(self.measures[f"bytes of {name}"] or 0 for name in columns)
         return fields + self.row_count * _ROW_OVERHEAD_BYTES
 
 
-def _salted_join(facts: DataFrame, table: DataFrame, how: str) -> DataFrame:
+def _salted_join(facts: DataFrame, fact_rows: int, table: DataFrame, how: str) -> DataFrame:
     most_hot_keys = _PARTS_PER_TASK * shuffle_partitions(facts.sparkSession)
-    part_rows = facts.count() // most_hot_keys + 1
+    part_rows = fact_rows // most_hot_keys + 1
 
     # Fewer than most_hot_keys keys can hold more than part_rows rows each, and a row here is two
     # integers, which bounds the broadcast.
