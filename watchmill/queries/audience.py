@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.domain import APRIL, MAY
-from watchmill.operators.viewing import files_of, valid_views
+from watchmill.operators.viewing import valid_views
 from watchmill.queries import sql_fragments as sql
 from watchmill.reports import activity, audience
 from watchmill.sources.data_folder import DataFolder
@@ -209,26 +209,27 @@ FROM centred QUALIFY deviation > 0 AND duration - median_duration > 10 * deviati
 
 
 def viewing_resend_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The April profiles that resent records inflate, and what they would be without them."""
-    april = files_of(DataFolder(spark, data_dir).table("viewing_log"), APRIL)
-    return audience.resend_impact(valid_views(april, keep=["_id"]), APRIL.length)
+    """The contracts whose April records were resent, profiled with and without the resends."""
+    log = DataFolder(spark, data_dir).table("viewing_log")
+    return audience.resend_impact(valid_views(log, keep=["_id"]), APRIL)
 
 
 VIEWING_RESEND_IMPACT_SQL = f"""
-WITH {sql.RECORDS}, april AS (
-    SELECT *, {sql.CONTENT_TYPE} AS Type, {sql.FILE_DAY} AS Date FROM records
-    WHERE Contract <> '0' AND Type IS NOT NULL AND strftime(Date, '%Y%m') = '202204'
+WITH {sql.RECORDS}, dated AS (
+    SELECT *, {sql.CONTENT_TYPE} AS Type, {sql.FILE_DAY} AS Date,
+        strftime(Date, '%Y%m') = '202204' AS in_april
+    FROM records WHERE Contract <> '0' AND Type IS NOT NULL AND Date IS NOT NULL
 ), marked AS (
-    SELECT *, _id IS NOT NULL AND row_number() OVER (
-        PARTITION BY _id, Contract, Type, TotalDuration ORDER BY Date) > 1 AS resent
-    FROM april
+    SELECT *, _id IS NOT NULL AND row_number() OVER copies > 1 AS resent,
+        first(in_april) OVER copies AS from_april
+    FROM dated WINDOW copies AS (PARTITION BY _id, Contract, Type, TotalDuration ORDER BY Date)
 ), resends AS (
     SELECT Contract, count(*) AS resent_records,
         coalesce(sum(TotalDuration), 0)::BIGINT AS resent_duration
-    FROM marked WHERE resent GROUP BY Contract
+    FROM marked WHERE resent AND (in_april OR from_april) GROUP BY Contract
 )
 SELECT resends.*, sent.MostWatch AS Sent_MostWatch, once.MostWatch AS Once_MostWatch,
     sent.Active AS Sent_Active, once.Active AS Once_Active
-FROM resends JOIN {sql.profiles("marked")} sent USING (Contract)
-JOIN {sql.profiles("(SELECT * FROM marked WHERE NOT resent)")} once USING (Contract)
+FROM resends JOIN {sql.profiles("(FROM marked WHERE in_april)")} sent USING (Contract)
+LEFT JOIN {sql.profiles("(FROM marked WHERE in_april AND NOT resent)")} once USING (Contract)
 """

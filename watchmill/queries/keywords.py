@@ -142,7 +142,7 @@ WITH {sql.SEARCHES}, daily AS (
 SELECT day.*, coalesce(sum(earlier.users), 0) / 7 AS usual_users
 FROM daily day LEFT JOIN daily earlier
     ON earlier.keyword = day.keyword AND day.Date - earlier.Date BETWEEN 1 AND 7
-WHERE day.users >= 5 AND day.Date >= (SELECT min(Date) + 7 FROM daily)
+WHERE day.Date >= (SELECT min(Date) + 7 FROM daily)
 GROUP BY day.keyword, day.Date, day.users
 HAVING 7 * day.users >= 3 * coalesce(sum(earlier.users), 0)
 """

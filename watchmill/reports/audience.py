@@ -8,7 +8,7 @@ from itertools import combinations_with_replacement, permutations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchmill.domain import DEFAULT_RULES, ViewingRules, type_column
+from watchmill.domain import DEFAULT_RULES, DateRange, ViewingRules, type_column
 from watchmill.functions.dates import LONGEST_MONTH, distinct_days, month_label
 from watchmill.functions.expressions import add_known, or_zero
 from watchmill.operators.lookup import Lookup
@@ -166,37 +166,45 @@ def type_affinity(views: DataFrame, rules: ViewingRules = DEFAULT_RULES) -> Data
 
 
 def resend_impact(
-    views: DataFrame, span: int | None = None, rules: ViewingRules = DEFAULT_RULES
+    views: DataFrame, days: DateRange, rules: ViewingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """What records that were exported more than once add to their contracts' profiles.
+    """The contracts whose records of ``days`` were exported more than once, and what that changes.
 
-    ``views`` must have ``_id``. A resend repeats the id and the values of a record, on the same
-    day or a later one. The ``Once`` columns show the profile with only the first of each.
+    ``views`` is the whole log, with ``_id``. A resend has the id, contract, type and duration of a
+    view on the same or an earlier day; a view without an id is never one. ``resent_records`` and
+    ``resent_duration`` cover the resends that lie in ``days`` or whose original does. The ``Sent``
+    columns profile those days as exported. The ``Once`` columns profile their originals, and are
+    null if there are none.
     """
+    in_days = F.col("Date").between(days.start, days.end)
 
     def profiles(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("Contract").agg(
-            *type_totals(rules),
-            distinct_days(F.col("Date"), span).alias("ActiveDays"),
-            F.count("*").alias("records"),
-            or_zero(F.sum("TotalDuration")).alias("duration"),
-        )
-        return describe_totals(totals, rules)
+        described = contract_profiles(rows.where(in_days), span=days.length, rules=rules)
+        return described.select("Contract", "MostWatch", "Active")
 
     has_id = F.col("_id").isNotNull()
-    firsts = (
+    originals = materialize(
         views.where(has_id)
         .groupBy("_id", "Contract", "Type", "TotalDuration")
-        .agg(F.min("Date").alias("Date"))
-        .unionByName(views.where(~has_id))
+        .agg(
+            F.min("Date").alias("Date"),
+            F.count("*").alias("copies"),
+            F.count_if(in_days).alias("copies_in_days"),
+        )
+        .where(F.col("copies_in_days") > 0)
+        .drop("_id")
+    )
+    resends = F.when(in_days, F.col("copies") - 1).otherwise(F.col("copies_in_days"))
+    resent = (
+        originals.where(resends > 0)
+        .groupBy("Contract")
+        .agg(
+            F.sum(resends).alias("resent_records"),
+            or_zero(F.sum(resends * F.col("TotalDuration"))).alias("resent_duration"),
+        )
+    )
+    once = originals.unionByName(views.where(~has_id), allowMissingColumns=True)
+    both = compare_periods(profiles(views), profiles(once), ("Sent", "Once"), key="Contract")
+    return resent.join(both, "Contract").select(
+        *resent.columns, "Sent_MostWatch", "Once_MostWatch", "Sent_Active", "Once_Active"
     )
-    both = compare_periods(profiles(views), profiles(firsts), ("Sent", "Once"), key="Contract")
-    return both.select(
-        "Contract",
-        (F.col("Sent_records") - F.col("Once_records")).alias("resent_records"),
-        (F.col("Sent_duration") - F.col("Once_duration")).alias("resent_duration"),
-        "Sent_MostWatch",
-        "Once_MostWatch",
-        "Sent_Active",
-        "Once_Active",
-    ).where(F.col("resent_records") > 0)

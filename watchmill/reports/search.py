@@ -121,12 +121,12 @@ def winner_confidence(log: DataFrame) -> DataFrame:
     )
 
 
-def keyword_spikes(
-    log: DataFrame, factor: float = 3, min_users: int = 5, usual_days: int = 7
-) -> DataFrame:
-    """The days on which a keyword had many times its mean searchers of the days before.
+def keyword_spikes(log: DataFrame, factor: float = 3, usual_days: int = 7) -> DataFrame:
+    """The days on which a keyword had ``factor`` times its mean searchers of the days before.
 
-    The first days of the log have nothing to be compared with and are not judged.
+    Searchers are distinct signed-in users, and a day without any counts as 0. After a week of
+    none, a single searcher is therefore a spike, with ``usual_users`` 0. The log's first
+    ``usual_days`` have no whole week before them, so they serve only as history.
     """
     dated = with_day(usable_keywords(signed_in(log)), "Date", leading_number(F.col("folder")))
     daily, measures = materialize_measured(
@@ -141,7 +141,7 @@ def keyword_spikes(
     return (
         daily.withColumn("before", or_zero(F.sum(users).over(days_before)))
         .where(F.col("Date") >= F.lit(measures["first_day"]).cast("date") + usual_days)
-        .where((users >= min_users) & (users * usual_days >= before * factor))
+        .where(users * usual_days >= before * factor)
         .select("keyword", "Date", "users", (before / usual_days).alias("usual_users"))
     )
 
