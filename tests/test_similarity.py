@@ -92,6 +92,17 @@ def test_busy_accounts_change_the_cost_but_not_the_partners(spark, busy_above):
     assert_rows(similar_audiences(rows, 3, 3, busy_above), best_partners(searched, 3, 3))
 
 
+@pytest.mark.parametrize("crawlers", [40, 100])
+def test_any_number_of_busy_accounts_gives_the_exact_partners(spark, as_if_large, crawlers):
+    pick = random.Random(crawlers)
+    keywords = [f"{pick.choice('kéＫ😀')}{n}" for n in range(200)]
+    searched = {(f"c{n}", word) for n in range(crawlers) for word in pick.sample(keywords, 60)}
+    searched |= {(f"u{pick.randrange(200)}", pick.choice(keywords[:60])) for _ in range(1500)}
+    rows = frame(spark, "user_id string, keyword string", searched)
+    found = similar_audiences(rows, 5, 3, busy_above=20, tile_keywords=25)
+    assert_rows(found, best_partners(searched, 5, 3))
+
+
 def test_corrections_are_followed_through_every_hop(spark):
     spellings = ["title" + "x" * 2 * slips for slips in range(5, -1, -1)]
     # The retry falls into the next half hour, exactly at the limit of five minutes.

@@ -1,82 +1,85 @@
-"""New keywords for each user, from what people with the same searches also looked for."""
+"""New keywords for each user, from what people with similar searches also looked for."""
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.operators.audiences import similar_audiences
 from watchmill.operators.lookup import Lookup
 from watchmill.operators.ranking import running_totals, top_per_group
 from watchmill.operators.search import searcher_keywords
 from watchmill.workspace import materialize, materialize_measured
 
 _RANKS_PER_ROW = 1_000
+_FEATURES = 2_048
 
 
 def recommend_keywords(
-    searches: DataFrame, places: int = 10, neighbours: int = 20, min_shared: int = 3
+    searches: DataFrame, places: int = 10, segments: int = 8, prior_users: int = 10
 ) -> DataFrame:
     """Each signed-in user's best keywords among those that only others have searched.
 
-    The model is item-based nearest neighbours. A keyword's ``score`` is the share of all users
-    who search it, plus the mean, over the user's own keywords, of the share of their searchers
-    who search it as one of their ``neighbours``.
+    Users are clustered into ``segments`` by all their keywords. A keyword's ``score`` is the share
+    of the user's segment that searches it, after ``prior_users`` average users have joined the
+    segment to steady it. No keywords are paired, and every search counts.
 
-    The places are exact over the whole vocabulary. A keyword that is nobody's neighbour scores by
-    popularity alone, so for a user with n keywords only the n + ``places`` most popular can win.
+    The places are exact over the whole vocabulary: for a user with n keywords, only the segment's
+    first n + ``places`` can win. Ties go to the first keyword in byte order.
     """
     searched = materialize(searcher_keywords(searches))
-    history, measures = materialize_measured(
-        searched.groupBy("user_id").agg(F.count("*").alias("known")), users=F.count("*")
-    )
-    audiences = searched.groupBy("keyword").agg(F.count("*").alias("audience"))
-    ranked = running_totals(audiences, [F.desc("audience"), "keyword"], {"rank": F.lit(1)})
-    popularity = (F.col("audience") / max(measures["users"], 1)).alias("popularity")
-    by_keyword = Lookup(ranked.select("keyword", "rank", popularity), "keyword")
-    own = Lookup(history, "user_id").attach(searched, stored=True)
-    own_ranks = by_keyword.attach(searched, names=["rank"], stored=True).drop("keyword")
-
-    evidence = (
-        _neighbour_votes(own, similar_audiences(searched, neighbours, min_shared), by_keyword)
-        .unionByName(_most_popular_ranks(history, places), allowMissingColumns=True)
-        .unionByName(own_ranks.withColumn("searched", F.lit(True)), allowMissingColumns=True)
-    )
-    candidates = (
-        evidence.groupBy("user_id", "rank")
-        .agg(F.sum("vote").alias("votes"), F.count("searched").alias("searched"))
-        .where(F.col("searched") == 0)
+    segment = F.col("segment")
+    members = F.array(*(F.count_if(segment == number) for number in range(segments)))
+    users = Lookup(_segment_users(searched, segments), "user_id", sizes=members)
+    own = materialize(users.attach(searched, names=["segment"], stored=True))
+
+    sizes = users.measures["sizes"]
+    popularity = F.col("audience") / max(sum(sizes), 1)
+    segment_size = F.get(F.lit(sizes), segment)
+    score = (F.col("fans") + prior_users * popularity) / (segment_size + prior_users)
+    scores = (
+        own.groupBy("keyword")
+        .agg(F.count("*").alias("audience"), members.alias("by_segment"))
+        .select("keyword", "audience", F.posexplode("by_segment").alias("segment", "fans"))
+        .select("segment", "keyword", score.alias("score"))
     )
-    # Rounding keeps the order in which votes were added from deciding ties.
-    score = F.round(F.col("popularity") + F.coalesce("votes", F.lit(0.0)), 12)
-    by_rank = by_keyword.keyed_by("rank")
+    ranked = running_totals(scores, [F.desc("score"), "keyword"], {"rank": F.lit(1)}, ["segment"])
+    entry, slot = F.struct("segment", "keyword"), F.col("rank") * segments + segment
+    charts = Lookup(ranked.withColumns({"entry": entry, "slot": slot}), "entry")
+
+    own_ranks = charts.attach(own, entry, names=["rank"], stored=True)
+    new = _first_ranks(users.rows, places).join(own_ranks, ["user_id", "rank"], "left_anti")
+    best = top_per_group(new, ["user_id"], ["rank"], places)
     # The inner join drops ranks beyond the end of the vocabulary.
-    existing = by_rank.attach(candidates, how="inner", names=["popularity"])
-    scored = existing.withColumn("score", score)
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "rank"], places)
-    return by_rank.attach(best, names=["keyword"]).select("user_id", "place", "keyword", "score")
-
-
-def _neighbour_votes(own: DataFrame, related: DataFrame, by_keyword: Lookup) -> DataFrame:
-    """A ``vote`` from each keyword of a user for the ``rank`` of each of its neighbours."""
-    neighbour = F.struct("rank", (F.col("shared_users") / F.col("audience")).alias("confidence"))
-    neighbourhoods = (
-        by_keyword.attach(related, "related_keyword", names=["rank"])
-        .groupBy("keyword")
-        .agg(F.collect_list(neighbour).alias("neighbours"))
-    )
-    return (
-        Lookup(neighbourhoods, "keyword")
-        .attach(own, how="inner")
-        .select("user_id", "known", F.inline("neighbours"))
-        .select("user_id", "rank", (F.col("confidence") / F.col("known")).alias("vote"))
-    )
+    named = charts.keyed_by("slot").attach(best, slot, "inner", ["keyword", "score"])
+    return named.select("user_id", "place", "keyword", "score")
+
+
+def _segment_users(searched: DataFrame, segments: int) -> DataFrame:
+    """Each user's number of ``known`` keywords, and their ``segment`` by k-means.
+
+    Keywords are hashed to a fixed number of features, which bounds the row of a busy account.
+    """
+    slots = F.collect_set(F.pmod(F.xxhash64("keyword"), F.lit(4 * _FEATURES))).alias("slots")
+    histories = searched.groupBy("user_id").agg(F.count("*").alias("known"), slots)
+    bags = HashingTF(numFeatures=_FEATURES, inputCol="slots", outputCol="bag").transform(histories)
+    vectors = Normalizer(inputCol="bag", outputCol="features").transform(bags)
+    users, measures = materialize_measured(vectors.drop("slots", "bag"), count=F.count("*"))
+    # Few users get fewer segments, so that nobody is alone in one.
+    segments = min(segments, math.isqrt(measures["count"] // 2))
+    if segments < 2:
+        return users.select("user_id", "known", F.lit(0).alias("segment"))
+    model = KMeans(k=segments, seed=1, maxIter=10, predictionCol="segment").fit(users)
+    return model.transform(users).drop("features")
 
 
-def _most_popular_ranks(history: DataFrame, places: int) -> DataFrame:
+def _first_ranks(users: DataFrame, places: int) -> DataFrame:
     """The ranks 1 to n + ``places`` for each user; a busy account's are shared among tasks."""
     last = F.col("known") + places
     starts = F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW)))
     ranks = F.sequence("start", F.least(F.col("start") + (_RANKS_PER_ROW - 1), last))
-    stretches = history.withColumn("start", starts).repartition("user_id", "start")
-    return stretches.select("user_id", F.explode(ranks).alias("rank"))
+    stretches = users.withColumn("start", starts).repartition("user_id", "start")
+    return stretches.select("user_id", "segment", F.explode(ranks).alias("rank"))

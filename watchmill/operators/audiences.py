@@ -1,146 +1,148 @@
 """Keywords with the most similar audiences: an exact top-k Jaccard join.
 
 An ordinary user links a handful of keywords, and those links are counted directly. A shared
-account or a crawler would link most of the vocabulary to itself, so the busiest accounts produce
-no links. Each gets one bit in a mask that every keyword carries instead:
+account or a crawler would link most of the vocabulary to itself, so busy accounts, however many
+there are, produce no links. Every keyword carries the list of its busy accounts instead.
 
-* for keywords that ordinary users link, the busy accounts in common are a bit count;
-* keywords that only busy accounts link are compared mask by mask. All keywords with one mask
-  share the same accounts with any other, so only those with the smallest audiences can be
-  anybody's best partners, and the rest need never be paired.
+Keywords that only busy accounts link are compared in tiles, from which only each keyword's best
+partners leave. Three lossless filters keep the tiles few:
+
+* a pair is found under its least busy shared account, so a keyword's busiest need no tile;
+* a keyword stops looking once its remaining accounts cannot beat the partners that it has;
+* of keywords with the same busy accounts, only those with the smallest audiences are offered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.functions.expressions import bit_mask, or_zero
-from watchmill.operators.candidates import block_pairs
+from watchmill.functions.expressions import or_zero
+from watchmill.operators.audience_tiles import PARTNERS, best_in_tile
 from watchmill.operators.lookup import Lookup
 from watchmill.operators.ranking import top_per_group
 from watchmill.workspace import materialize
 
 BUSY_ACCOUNT_KEYWORDS = 200
-_MASK_BITS = 63
+TILE_KEYWORDS = 1024
 
 
 def similar_audiences(
-    searched: DataFrame, places: int, min_shared: int, busy_above: int = BUSY_ACCOUNT_KEYWORDS
+    searched: DataFrame,
+    places: int,
+    min_shared: int,
+    busy_above: int = BUSY_ACCOUNT_KEYWORDS,
+    tile_keywords: int = TILE_KEYWORDS,
 ) -> DataFrame:
     """Each keyword's best partners among those with ``min_shared`` users in common.
 
     ``searched`` holds distinct pairs of ``user_id`` and ``keyword``. The result has ``keyword``,
     its ``audience``, ``place``, ``related_keyword``, ``shared_users`` and ``similarity``; ties go
-    to the first partner in byte order. ``busy_above`` affects the cost but not the result.
+    to the first partner in byte order. The last two arguments affect the cost but not the result.
     """
     searched = materialize(searched)
-    busy = _busy_accounts(searched, busy_above)
+    sizes = searched.groupBy("user_id").agg(F.count("*").alias("size"))
+    account = F.struct("size", F.monotonically_increasing_id().alias("number")).alias("account")
+    busy = Lookup(sizes.where(F.col("size") > busy_above).select("user_id", account), "user_id")
     searched = busy.attach(searched, stored=True)
+    least_busy_first = F.sort_array(F.collect_list("account"))["number"]
     keywords = Lookup(
         searched.groupBy("keyword")
-        .agg(F.count("*").alias("audience"), or_zero(bit_mask(F.col("bit"))).alias("mask"))
+        .agg(F.count("*").alias("audience"), least_busy_first.alias("accounts"))
         .where(F.col("audience") >= min_shared)
-        .withColumn("id", F.monotonically_increasing_id()),
+        .withColumns({"id": F.monotonically_increasing_id(), "busy": F.size("accounts")}),
         "keyword",
     )
 
-    partners = _linked_by_ordinary_users(searched, keywords, min_shared)
+    best = _best_partners(_linked_by_ordinary_users(searched, keywords, min_shared), places)
     if busy.row_count >= min_shared:
+        best = materialize(best)
+        to_beat = best.where(F.col("place") == places).select("keyword", "similarity")
+        more = _linked_by_busy_accounts(keywords.rows, to_beat, places, min_shared, tile_keywords)
         # A pair found both ways has its full count only in the first.
         partners = (
-            partners.unionByName(_linked_by_busy_accounts(keywords.rows, places, min_shared))
+            more.unionByName(best.select(*more.columns))
             .groupBy("keyword", "audience", "related_keyword", "related_audience")
             .agg(F.max("shared_users").alias("shared_users"))
         )
-
-    either = F.col("audience") + F.col("related_audience") - F.col("shared_users")
-    scored = partners.withColumn("similarity", F.col("shared_users") / either)
-    best = top_per_group(scored, ["keyword"], [F.desc("similarity"), "related_keyword"], places)
+        best = _best_partners(partners, places)
     return best.select(
         "keyword", "audience", "place", "related_keyword", "shared_users", "similarity"
     )
 
 
-def _busy_accounts(searched: DataFrame, busy_above: int) -> Lookup:
-    """Accounts with many keywords: their number, and for the busiest a ``bit``, 0 for the first."""
-    sizes = searched.groupBy("user_id").agg(F.count("*").alias("block_size"))
-    busy = sizes.where(F.col("block_size") > busy_above)
-    busiest_first = [F.desc("block_size"), "user_id"]
-    bit = F.row_number().over(Window.orderBy(*busiest_first)) - 1
-    with_bit = busy.orderBy(*busiest_first).limit(_MASK_BITS).select("user_id", bit.alias("bit"))
-    return Lookup(busy.join(F.broadcast(with_bit), "user_id", "left"), "user_id")
-
-
-def _busy_in_common() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("related_mask")))
+def _best_partners(partners: DataFrame, places: int) -> DataFrame:
+    either = F.col("audience") + F.col("related_audience") - F.col("shared_users")
+    scored = partners.withColumn("similarity", F.col("shared_users") / either)
+    return top_per_group(scored, ["keyword"], [F.desc("similarity"), "related_keyword"], places)
 
 
 def _linked_by_ordinary_users(searched: DataFrame, keywords: Lookup, min_shared: int) -> DataFrame:
-    """The qualifying pairs, in both directions, that share a user without a bit."""
-    ordinary = searched.where(F.col("bit").isNull()).withColumnRenamed("user_id", "block")
-    members = keywords.attach(ordinary, how="inner", names=["id", "mask"])
-    # Links are plain integers until the few that qualify are known.
-    qualifying = (
-        block_pairs(members, carry=["mask"])
-        .groupBy("a", "b")
-        .agg((F.count("*") + F.max(_busy_in_common())).alias("shared_users"))
-        .where(F.col("shared_users") >= min_shared)
+    """The qualifying pairs, in both directions, that share a user who is not busy."""
+    ordinary = searched.where(F.col("account").isNull()).drop("account")
+    histories = (
+        keywords.attach(ordinary, how="inner", names=["id", "busy"])
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(F.struct("id", "busy"))).alias("own"))
+    )
+    # Links are plain integers until the few that can qualify are known.
+    links = (
+        histories.select("own", F.posexplode("own").alias("before", "a"))
+        .select("a", F.explode(F.slice("own", 1, F.col("before"))).alias("b"))
+        .select("a.id", "b.id", F.least("a.busy", "b.busy"))
+        .toDF("a", "b", "most_busy")
+        .groupBy("a", "b", "most_busy")
+        .count()
+        .where(F.col("count") + F.col("most_busy") >= min_shared)
     )
     for end, prefix in (("a", ""), ("b", "related_")):
-        wanted = {name: prefix + name for name in ("keyword", "audience")}
-        qualifying = keywords.keyed_by("id").attach(qualifying, end, "inner", wanted)
+        wanted = {name: prefix + name for name in ("keyword", "audience", "accounts")}
+        links = keywords.keyed_by("id").attach(links, end, "inner", wanted)
 
+    shared = F.col("count") + F.size(F.array_intersect("accounts", "related_accounts"))
     names = ["keyword", "audience", "related_keyword", "related_audience"]
     swapped = [F.col(old).alias(new) for old, new in zip(names[2:] + names[:2], names)]
     both_ways = F.inline(F.array(F.struct(*names), F.struct(*swapped)))
+    qualifying = links.withColumn("shared_users", shared).where(F.col("shared_users") >= min_shared)
     return qualifying.select(both_ways, "shared_users")
 
 
-def _linked_by_busy_accounts(keywords: DataFrame, places: int, min_shared: int) -> DataFrame:
+def _linked_by_busy_accounts(
+    keywords: DataFrame, to_beat: DataFrame, places: int, min_shared: int, tile_keywords: int
+) -> DataFrame:
     """The pairs that could reach a keyword's first places on busy accounts alone."""
-    eligible = keywords.where(F.bit_count("mask") >= min_shared).drop("id")
+    eligible = keywords.where(F.col("busy") >= min_shared)
+
+    def under_accounts(rows: DataFrame, needed: Column, seeks: bool) -> DataFrame:
+        first_shared = F.slice("accounts", 1, F.greatest(F.col("busy") - needed + 1, F.lit(0)))
+        account, role = F.explode(first_shared).alias("account"), F.lit(seeks).alias("seeks")
+        return rows.select("id", "keyword", "audience", "accounts", account, role)
+
+    to_draw = F.floor(or_zero("similarity") * F.col("audience")).cast("int")
+    seekers = eligible.join(to_beat, "keyword", "left")
     # One more than the places, because a keyword meets itself.
-    kept = places + 1
-    smallest_first = ["related_audience", "related_keyword"]
-    related = eligible.toDF(*(f"related_{name}" for name in eligible.columns))
-
-    def shortlists(rows: DataFrame, key: str, *also_by: str) -> Lookup:
-        entry = F.struct(*smallest_first, *also_by)
-        best = top_per_group(rows, [key, *also_by], smallest_first, kept)
-        return Lookup(best.groupBy(key).agg(F.collect_list(entry).alias("shortlist")), key)
-
-    mask_pairs = _overlapping_masks(eligible.select("mask").distinct(), min_shared)
-    offers = shortlists(related, "related_mask").attach(mask_pairs, how="inner")
-    offers = offers.select("mask", "shared_users", F.inline("shortlist"))
-    return (
-        shortlists(offers, "mask", "shared_users")
-        .attach(eligible, how="inner")
-        .select("keyword", "audience", F.inline("shortlist"))
-        .where(F.col("keyword") != F.col("related_keyword"))
+    offers = top_per_group(eligible, ["accounts"], ["audience", "keyword"], places + 1)
+    entries = materialize(
+        under_accounts(seekers, F.greatest(to_draw, F.lit(min_shared)), seeks=True).unionByName(
+            under_accounts(offers, F.lit(min_shared), seeks=False)
+        )
     )
 
+    seeks = F.col("seeks")
+    grids = entries.groupBy("account").agg(
+        F.ceil(F.count_if(seeks) / tile_keywords).alias("rows"),
+        F.ceil(F.count_if(~seeks) / tile_keywords).alias("columns"),
+    )
+    grids = Lookup(grids.where("rows > 0 AND columns > 0"), "account")
 
-def _overlapping_masks(masks: DataFrame, min_shared: int) -> DataFrame:
-    """Ordered pairs of masks, equal ones included, with ``min_shared`` bits in common.
+    def lines(count: str, only_own: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("id"), count))
+        return F.explode(F.when(only_own, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    Such masks still share a bit after each has set aside its ``min_shared - 1`` busiest accounts.
-    """
-    masks = materialize(masks)
-    mask = F.col("mask")
-    bits = F.filter(
-        F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda bit: F.getbit(mask, bit) == 1
-    )
-    members = masks.select(
-        F.explode(F.slice(bits, min_shared, _MASK_BITS)).alias("block"), mask.alias("id")
-    )
-    sizes = F.broadcast(members.groupBy("block").agg(F.count("*").alias("block_size")))
-    different = (
-        block_pairs(members.join(sizes, "block"))
-        .toDF("mask", "related_mask")
-        .where(_busy_in_common() >= min_shared)
-        .distinct()
+    return (
+        grids.attach(entries, how="inner", stored=True)
+        .withColumn("row", lines("rows", seeks))
+        .withColumn("column", lines("columns", ~seeks))
+        .groupBy("account", "row", "column")
+        .applyInArrow(lambda tile: best_in_tile(tile, places, min_shared), PARTNERS)
     )
-    mirrored, equal = different.select("related_mask", "mask"), masks.select(mask, mask)
-    pairs = different.union(mirrored).union(equal)
-    return pairs.withColumn("shared_users", _busy_in_common().cast("long"))
