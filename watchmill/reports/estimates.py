@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from watchmill.domain import GENRES
 from watchmill.functions.dates import month_label
 from watchmill.operators.lookup import Lookup
-from watchmill.operators.search import signed_in, usable_keywords, with_month
+from watchmill.operators.search import signed_in, stack_periods, usable_keywords, with_month
+from watchmill.workspace import materialize
 
 # 2 ** 15 registers: 16 KB a sketch, with a standard error of 0.6%.
 _REACH_PRECISION = 15
@@ -101,23 +102,30 @@ def frequent_keywords(log: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def genre_overlap(previous: DataFrame, current: DataFrame, genres: Lookup) -> DataFrame:
-    """How many of each genre's searchers in one period search each genre in the next."""
-
-    def audiences(searches: DataFrame, period: str) -> DataFrame:
-        searched = usable_keywords(signed_in(searches))
-        hashed = searched.select("keyword", F.xxhash64("user_id").alias("user"))
-        return (
-            _with_lane(genres.attach(hashed, how="inner"))
-            .groupBy("genre", "lane")
-            .agg(F.theta_sketch_agg("user", _OVERLAP_PRECISION).alias("sketch"))
-            .groupBy(F.col("genre").alias(f"{period}_genre"))
-            .agg(F.theta_union_agg("sketch", _OVERLAP_PRECISION).alias(period))
-        )
-
-    earlier = audiences(previous, "previous").withColumn(
-        "current_genre", F.explode(F.lit(list(GENRES)))
+    """How many of each genre's searchers in one period search each genre in the next.
+
+    Both periods are reduced together to distinct pairs of keyword and user before they meet the
+    dictionary. Only one sketch per period and genre is stored.
+    """
+    searched = (
+        usable_keywords(signed_in(stack_periods(previous, current)))
+        .groupBy("keyword", F.xxhash64("user_id").alias("user"))
+        .agg(F.min("is_current").alias("first"), F.max("is_current").alias("last"))
+    )
+    lanes = (
+        _with_lane(genres.attach(searched, how="inner"))
+        .withColumn("is_current", F.explode(F.array_distinct(F.array("first", "last"))))
+        .groupBy("is_current", "genre", "lane")
+        .agg(F.theta_sketch_agg("user", _OVERLAP_PRECISION).alias("sketch"))
+    )
+    merged = F.theta_union_agg("sketch", _OVERLAP_PRECISION).alias("sketch")
+    audiences = materialize(lanes.groupBy("is_current", "genre").agg(merged))
+    earlier, later = (
+        audiences.where(wanted).drop("is_current").toDF(f"{period}_genre", period)
+        for period, wanted in (("previous", "NOT is_current"), ("current", "is_current"))
     )
-    return earlier.join(audiences(current, "current"), "current_genre").select(
+    pairs = earlier.withColumn("current_genre", F.explode(F.lit(list(GENRES))))
+    return pairs.join(later, "current_genre").select(
         "previous_genre",
         "current_genre",
         F.theta_sketch_estimate("previous").alias("previous_users"),
