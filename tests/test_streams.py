@@ -1,6 +1,7 @@
 """Streams must end with the batch result, in any arrival order and after any stop."""
 
 import random
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -152,3 +153,52 @@ def test_raw_search_folders_can_be_followed(spark, tmp_path):
     job.catch_up(arriving_search_folders(spark, examples.write_search_folders(tmp_path / "logs")))
     winners = job.result().where("user_id = '01'")
     assert_rows(winners, [("202206", "01", "vtv3", 3), ("202207", "01", "running", 2)])
+
+
+@contextmanager
+def unreadable(folder, pattern):
+    """Overwrite some stored files for a while, so that opening one of them fails."""
+    contents = {file: file.read_bytes() for file in folder.rglob(f"{pattern}/*.parquet")}
+    assert contents
+    for file in contents:
+        file.write_bytes(bytes(len(contents[file])))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def test_a_batch_opens_no_winner_of_another_month(spark, tmp_path, deliver):
+    job = TopKeywords(spark, str(tmp_path / "job"))
+    deliver(job, [(folder, None, "u", "b") for folder in ("20220601", "20220701", "20220702")])
+    with unreadable(tmp_path / "job", "month=202206"):
+        winners = deliver(job, [("20220703", None, "u", "a")])
+    assert_rows(winners, [("202206", "u", "b", 1), ("202207", "u", "b", 2)])
+
+
+def test_a_batch_opens_no_session_of_an_earlier_day(spark, tmp_path, deliver):
+    early, late, later = datetime(2022, 6, 1), datetime(2022, 6, 5, 9), datetime(2022, 6, 5, 9, 10)
+    job = SearchSessions(spark, str(tmp_path / "job"))
+    deliver(job, [("20220601", early, "u", "a"), ("20220605", late, "u", "a")])
+    with unreadable(tmp_path / "job", "*_day=2022-06-01"):
+        sessions = deliver(job, [("20220605", later, "u", "b")])
+    assert_rows(sessions, [("u", early, early, 1, 1), ("u", late, later, 2, 2)])
+
+
+def test_a_batch_opens_no_record_of_another_day(spark, tmp_path, deliver):
+    def line(line_id, day, record_id):
+        text = f'{{"_id": "{record_id}", "_source": {{"Contract": "c", "AppName": "VOD"}}}}'
+        return line_id, f"2022040{day}.json", datetime(2022, 4, 9), text
+
+    job = CorrectedDailyTotals(spark, str(tmp_path / "job"))
+    deliver(job, [line(1, 1, "untouched"), line(2, 2, "moved")])
+    with unreadable(tmp_path / "job", "Date=2022-04-01"):
+        totals = deliver(job, [line(3, 3, "moved")])
+    assert_rows(totals.select("Date", "records"), [(date(2022, 4, 1), 1), (date(2022, 4, 3), 1)])
+
+
+def test_a_batch_does_not_open_the_queue(spark, odd_data, tmp_path, deliver):
+    job = NewKeywordQueue(spark, str(tmp_path / "job"), DataFolder(spark, odd_data).genres())
+    deliver(job, [("20220601", None, "u", "seen before")])
+    with unreadable(tmp_path / "job" / "queue", "version=0"):
+        queue = deliver(job, [("20220501", None, "u", word) for word in ("seen before", "unseen")])
+    assert_rows(queue, [("seen before", "20220601"), ("unseen", "20220501")])

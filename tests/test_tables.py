@@ -86,3 +86,17 @@ def test_a_scope_removes_its_own_folders_only(spark):
         inside = Path(scratch_folder(spark, "inside"))
         assert inside.is_dir()
     assert outside.is_dir() and not inside.exists()
+
+
+def test_snapshots_of_a_partitioned_table_leave_earlier_partitions_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], 2, partition_by="value")
+    table.upsert(frame(spark, SCHEMA, [("stays", 1), ("moves", 1), ("goes", 1)]))
+    table.upsert(frame(spark, SCHEMA, []))
+    table.upsert(frame(spark, SCHEMA, [("moves", 2), ("goes", 2)]))
+    table.upsert(frame(spark, SCHEMA, [("new", 3)]), withdrawn=frame(spark, SCHEMA, [("goes", 2)]))
+    rewritten = (tmp_path / "snapshots" / "version=3").glob("value=*")
+    assert sorted(folder.name for folder in rewritten) == ["value=2", "value=3"]
+    for _ in range(3):
+        assert_rows(table.read(), [("stays", 1), ("moves", 2), ("new", 3)])
+        table.upsert(frame(spark, SCHEMA, []))
+    assert_rows(table.read(partitions=F.col("value") >= 2), [("moves", 2), ("new", 3)])

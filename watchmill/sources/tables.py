@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from watchmill import files
 from watchmill.errors import IncompleteRunError, MissingInputError
@@ -22,6 +23,13 @@ from watchmill.workspace import empty_table, read_back
 logger = logging.getLogger(__name__)
 
 
+def digest(rows: DataFrame) -> str:
+    """A name for exactly these rows, whatever their order."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28, 0)")
+    count, total = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{count}-rows-{int(total or 0) % 2**64:016x}"
+
+
 def replace_partitions(rows: DataFrame, folder: str, column: str) -> DataFrame:
     """Replace the partitions of a table for which ``rows`` has rows, and return the whole table.
 
@@ -80,22 +88,23 @@ class Versions:
         writer.parquet(self.path(number), mode="overwrite", partitionBy=list(partition_by))
         files.mark_finished(self.spark, self.path(number))
 
-    def write_once(self, rows: DataFrame, number: int) -> None:
+    def write_once(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
         """Write a version unless it is already finished."""
         if not self.has(number):
-            self.write(rows, number)
+            self.write(rows, number, partition_by)
 
     def read(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of some versions, with the column ``version``."""
-        reader = self.spark.read.option("basePath", self.folder)
-        if self.schema is not None:
-            schema = f"{self.schema}, version bigint"
-            if not numbers:
-                return empty_table(self.spark, schema)
-            reader = reader.schema(schema)
-        elif not numbers:
-            raise MissingInputError(f"{self.folder} holds no table")
-        return reader.parquet(*(files.escape_glob(self.path(number)) for number in numbers))
+        return self._read([self.path(number) for number in numbers])
+
+    def read_newest_partitions(self, column: str, before: int | None = None) -> DataFrame:
+        """Each partition's rows in the newest version that has it, with the column ``version``."""
+        newest = {
+            name: files.join(self.path(number), name)
+            for number in self.numbers(before)
+            for name in files.find(self.spark, self.path(number), f"{column}=*")
+        }
+        return self._read(list(newest.values()))
 
     def read_all(self, before: int | None = None) -> DataFrame:
         """The table as one to which every version adds rows."""
@@ -105,12 +114,26 @@ class Versions:
         """The table as one that every version replaces."""
         return self.read(self.numbers(before)[-1:]).drop("version")
 
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.folder)
+        if self.schema is not None:
+            schema = f"{self.schema}, version bigint"
+            if not folders:
+                return empty_table(self.spark, schema)
+            reader = reader.schema(schema)
+        elif not folders:
+            raise MissingInputError(f"{self.folder} holds no table")
+        return reader.parquet(*map(files.escape_glob, folders))
+
 
 class KeyedTable:
     """A table with one row per key. An update writes only the rows that it changes.
 
     Reading takes each key's newest row from the last snapshot and the changes since. After
     ``snapshot_every`` updates a new snapshot is written, which keeps reads short.
+
+    ``partition_by`` names a column, such as a day, whose value for a key never falls. Readers can
+    then skip partitions, and a snapshot leaves out those before the first that has changed.
     """
 
     def __init__(
@@ -120,9 +143,12 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         snapshot_every: int = 16,
+        partition_by: str | None = None,
     ) -> None:
         self.key = list(key)
         self.snapshot_every = snapshot_every
+        self._partition_by = [partition_by] if partition_by else []
+        self._columns = StructType.fromDDL(schema).names
         stored_schema = f"{schema}, withdrawn boolean"
         self._changes = Versions(spark, files.join(folder, "changes"), stored_schema)
         self._snapshots = Versions(spark, files.join(folder, "snapshots"), stored_schema)
@@ -138,45 +164,69 @@ class KeyedTable:
         before: int | None = None,
         matching: DataFrame | None = None,
         where: Column | None = None,
+        partitions: Column | None = None,
     ) -> DataFrame:
         """The current rows, or those that were current before a version.
 
-        Two filters drop rows before the versions are merged. ``matching`` holds some or all of
+        Three filters drop rows before the versions are merged. ``matching`` holds some or all of
         the key columns, and a row must equal one of its rows, nulls included. ``where`` is a
-        condition that, once true for a key, stays true through all its updates.
+        condition that, once true for a key, stays true through all its updates. ``partitions`` is
+        such a condition on the partition column; the files that it rules out are not opened.
         """
-        snapshot, changes = self._live_versions(before)
-        rows = self._changes.read(changes)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot))
+        rows = self._history(before)
+        if partitions is not None:
+            rows = rows.where(partitions)
         if where is not None:
             rows = rows.where(where | F.col("withdrawn"))
         if matching is not None:
             wanted = matching.toDF(*(f"_wanted_{name}" for name in matching.columns))
             same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in matching.columns]
             rows = rows.join(wanted, same, "left_semi")
-        if len(snapshot) + len(changes) > 1:
-            rows = best_per_group(rows, self.key, [F.desc("version")])
-        return rows.where(~F.col("withdrawn")).drop("version", "withdrawn")
+        return self._newest(rows).where(~F.col("withdrawn")).select(*self._columns)
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, withdrawn: DataFrame | None = None
     ) -> None:
         """Insert or replace ``rows`` and remove the keys in ``withdrawn``, all or nothing.
 
-        No key may occur twice. A ``version`` that is already stored is left as it is.
+        No key may occur twice. In a partitioned table, ``withdrawn`` also has the partition
+        column. A ``version`` that is already stored is left as it is.
         """
         version = self.next_version() if version is None else version
         changes = rows.withColumn("withdrawn", F.lit(False))
         if withdrawn is not None:
-            removals = withdrawn.select(*self.key, F.lit(True).alias("withdrawn"))
+            names = dict.fromkeys([*self.key, *self._partition_by])
+            removals = withdrawn.select(*names, F.lit(True).alias("withdrawn"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._changes.write_once(changes, version)
+        self._write(self._changes, changes, version)
 
         _, pending = self._live_versions(before=version + 1)
         if len(pending) >= self.snapshot_every:
-            current = self.read(before=version + 1).withColumn("withdrawn", F.lit(False))
-            self._snapshots.write_once(current, version)
+            self._write(self._snapshots, self._snapshot(pending), version)
+
+    def _write(self, versions: Versions, rows: DataFrame, number: int) -> None:
+        arranged = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+        versions.write_once(arranged, number, self._partition_by)
+
+    def _snapshot(self, pending: Sequence[int]) -> DataFrame:
+        history = self._history(before=pending[-1] + 1)
+        if not self._partition_by:
+            return self._newest(history).where(~F.col("withdrawn"))
+        # Removals stay, because a partition that is left out may hold an older row of their key.
+        column = F.col(*self._partition_by)
+        (first_changed,) = self._changes.read(pending).agg(F.min(column)).first()
+        return self._newest(history.where(column >= first_changed))
+
+    def _history(self, before: int | None) -> DataFrame:
+        snapshot, changes = self._live_versions(before)
+        rows = self._changes.read(changes)
+        if snapshot and self._partition_by:
+            stored = self._snapshots.read_newest_partitions(*self._partition_by, before)
+            return rows.unionByName(stored)
+        return rows.unionByName(self._snapshots.read(snapshot)) if snapshot else rows
+
+    def _newest(self, history: DataFrame) -> DataFrame:
+        return best_per_group(history, self.key, [F.desc("version")]).drop("version")
 
     def _live_versions(self, before: int | None) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the changes after it."""

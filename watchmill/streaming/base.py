@@ -40,8 +40,11 @@ def arriving_rows(
 def arriving_day_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The raw viewing log in the ``yyyyMMdd.json`` files that appear in a folder."""
-    reader = _file_stream(spark, schemas.VIEWING_RECORD, files_per_batch)
+    """The raw viewing log in the ``yyyyMMdd.json`` files that appear in a folder.
+
+    A line that is cut off or has a value of the wrong type stops the stream before its batch.
+    """
+    reader = _file_stream(spark, schemas.VIEWING_RECORD, files_per_batch).option("mode", "FAILFAST")
     return with_file_name(reader.json(files.join(files.escape_glob(folder), DAY_FILE_PATTERN)))
 
 
@@ -128,9 +131,16 @@ class StreamJob(ABC):
 class AggregatingJob(StreamJob):
     """A stateful aggregation whose changed groups are upserted into one table."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        partition_by: str | None = None,
+    ) -> None:
         super().__init__(spark, folder)
-        self._table = KeyedTable(spark, self._path("table"), schema, key)
+        self._table = KeyedTable(spark, self._path("table"), schema, key, partition_by=partition_by)
 
     def changed_rows(self, batch: DataFrame) -> DataFrame:
         """The rows to upsert for a batch, which may be computed only once."""

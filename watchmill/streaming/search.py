@@ -18,9 +18,9 @@ from watchmill.operators.search import (
     with_month,
 )
 from watchmill.sources import schemas
-from watchmill.sources.tables import KeyedTable, Versions
+from watchmill.sources.tables import Versions
 from watchmill.streaming.base import AggregatingJob, StreamJob, with_month_start
-from watchmill.workspace import materialize
+from watchmill.workspace import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 
@@ -39,13 +39,13 @@ def mark_timely(log: DataFrame, delay_days: int = ALLOWED_DELAY_DAYS) -> DataFra
 
 
 class TopKeywords(AggregatingJob):
-    """Each user's most searched keyword of the month."""
+    """Each user's most searched keyword of the month. A batch reads only its own months."""
 
     input_schema = schemas.SEARCH_LOG
 
     def __init__(self, spark: SparkSession, folder: str, late_months: int | None = None) -> None:
         schema = "month string, user_id string, keyword string, TotalSearch bigint"
-        super().__init__(spark, folder, schema, PER_MONTH_AND_USER)
+        super().__init__(spark, folder, schema, PER_MONTH_AND_USER, partition_by="month")
         self.late_months = late_months
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -57,8 +57,13 @@ class TopKeywords(AggregatingJob):
 
     def changed_rows(self, batch: DataFrame) -> DataFrame:
         # Counts only grow, so the winner is either the stored one or among the changed counts.
-        challengers = materialize(winning_counts(batch, PER_MONTH_AND_USER))
-        holders = self._table.read(matching=challengers.select(*PER_MONTH_AND_USER))
+        challengers, measures = materialize_measured(
+            winning_counts(batch, PER_MONTH_AND_USER), months=F.collect_set("month")
+        )
+        holders = self._table.read(
+            matching=challengers.select(*PER_MONTH_AND_USER),
+            partitions=F.col("month").isin(measures["months"]),
+        )
         contest = challengers.withColumn("changed", F.lit(True)).unionByName(
             holders, allowMissingColumns=True
         )
@@ -108,8 +113,8 @@ class HourlyGenres(StreamJob):
 class NewKeywordQueue(StreamJob):
     """The queue of searched keywords that have no genre; each enters it once.
 
-    The queue is its own memory. Streaming de-duplication would keep a second copy of it, and
-    would send every search for a popular keyword to one task.
+    Spark's state remembers the first and the latest batch that had each keyword, so no batch reads
+    the queue. Streaming de-duplication would send every search for a popular keyword to one task.
     """
 
     input_schema = schemas.SEARCH_LOG
@@ -117,17 +122,18 @@ class NewKeywordQueue(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, genres: Lookup) -> None:
         super().__init__(spark, folder)
         self.genres = genres
-        schema = "keyword string, folder string"
-        self._queue = KeyedTable(spark, self._path("queue"), schema, ["keyword"])
+        self._queue = Versions(spark, self._path("queue"), "keyword string, folder string")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return usable_keywords(rows).select("keyword", "folder")
+        # In a stream the current time is that of the batch, and a replay keeps it.
+        stamped = usable_keywords(rows).withColumn("batch", F.current_timestamp())
+        is_new = (F.min("batch") == F.max("batch")).alias("is_new")
+        seen = stamped.groupBy("keyword").agg(F.min("folder").alias("folder"), is_new)
+        return seen.where("is_new").drop("is_new")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        seen = batch.groupBy("keyword").agg(F.min("folder").alias("folder"))
-        unlabelled = self.genres.attach(seen, how="left_anti")
-        queued = self._queue.read(before=number)
-        self._queue.upsert(unlabelled.join(queued, "keyword", "left_anti"), number)
+        unlabelled = self.genres.attach(materialize(batch), how="left_anti", stored=True)
+        self._queue.write_once(unlabelled, number)
 
     def result(self) -> DataFrame:
-        return self._queue.read()
+        return self._queue.read_all()

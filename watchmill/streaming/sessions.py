@@ -15,7 +15,7 @@ from watchmill.operators.lookup import Lookup
 from watchmill.operators.search import signed_in
 from watchmill.operators.sequences import SESSION_GAP_MINUTES, session_slices, with_session_start
 from watchmill.sources import schemas
-from watchmill.sources.tables import KeyedTable, Versions
+from watchmill.sources.tables import KeyedTable
 from watchmill.streaming.base import StreamJob
 from watchmill.streaming.search import mark_timely
 from watchmill.workspace import materialize, materialize_measured
@@ -30,15 +30,16 @@ class SearchSessions(StreamJob):
     """Users' sessions of timely searches, open ones included.
 
     New searches may start a session, lengthen a stored one or join two. Bounds and counts follow
-    from those of the parts. For the distinct keywords, a second table has a row per session and
-    keyword, of which a batch reads only the days on which its sessions began.
+    from those of the parts, and a batch reads no session that ended on a day before its reach. For
+    the distinct keywords, a second table has a row per session and keyword, of which a batch reads
+    only the days on which its sessions began.
     """
 
     input_schema = schemas.SEARCH_LOG
 
     _SESSIONS = (
         "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
-        "searches bigint, keywords bigint"
+        "searches bigint, keywords bigint, end_day date"
     )
     _KEYWORDS = "user_id string, session_start timestamp_ntz, keyword string, start_day date"
 
@@ -47,8 +48,13 @@ class SearchSessions(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.gap_minutes = gap_minutes
-        self._sessions = KeyedTable(spark, self._path("sessions"), self._SESSIONS, _SESSION)
-        self._keywords = Versions(spark, self._path("keywords"), self._KEYWORDS)
+        self._sessions = KeyedTable(
+            spark, self._path("sessions"), self._SESSIONS, _SESSION, partition_by="end_day"
+        )
+        key = [*_SESSION, "keyword"]
+        self._keywords = KeyedTable(
+            spark, self._path("keywords"), self._KEYWORDS, key, partition_by="start_day"
+        )
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return mark_timely(signed_in(rows)).where("timely")
@@ -64,7 +70,7 @@ class SearchSessions(StreamJob):
 
         unstored = keywords.where(~F.col("is_stored")).drop("is_stored")
         by_day = unstored.withColumn("start_day", F.col("session_start").cast("date"))
-        self._keywords.write_once(by_day.sortWithinPartitions("start_day"), number)
+        self._keywords.upsert(by_day, number)
 
         sessions = (
             parts.rows.unionByName(keywords, allowMissingColumns=True)
@@ -73,14 +79,17 @@ class SearchSessions(StreamJob):
                 F.max("last_at").alias("session_end"),
                 F.sum("searches").alias("searches"),
                 F.count("keyword").alias("keywords"),
+                F.max("last_at").cast("date").alias("end_day"),
             )
         )
         absorbed = parts.rows.where(F.col("stored_start") != F.col("session_start"))
-        withdrawn = absorbed.withColumn("session_start", F.col("stored_start"))
+        withdrawn = absorbed.withColumns(
+            {"session_start": F.col("stored_start"), "end_day": F.col("last_at").cast("date")}
+        )
         self._sessions.upsert(sessions, number, withdrawn)
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.read().drop("end_day")
 
     def _parts(self, slices: DataFrame, first_day: date, number: int) -> Lookup:
         """The parts of all sessions that have new searches, each with its ``session_start``."""
@@ -91,7 +100,10 @@ class SearchSessions(StreamJob):
         )
         reach = F.lit(first_day).cast("timestamp_ntz") - timedelta(minutes=self.gap_minutes)
         recent = self._sessions.read(
-            before=number, matching=slots.select("user_id"), where=F.col("session_end") >= reach
+            before=number,
+            matching=slots.select("user_id"),
+            where=F.col("session_end") >= reach,
+            partitions=F.col("end_day") >= reach.cast("date"),
         ).select(
             "user_id",
             F.col("session_start").alias("stored_start"),
@@ -110,10 +122,9 @@ class SearchSessions(StreamJob):
 
     def _session_keywords(self, slices: DataFrame, parts: Lookup, number: int) -> DataFrame:
         """The keywords of the changed sessions, and whether each ``is_stored`` for its session."""
-        stored = (
-            self._keywords.read_all(before=number)
-            .where(F.col("start_day").isin(parts.measures["stored_days"]))
-            .select("user_id", F.col("session_start").alias("stored_start"), "keyword")
+        days = F.col("start_day").isin(parts.measures["stored_days"])
+        stored = self._keywords.read(before=number, partitions=days).select(
+            "user_id", F.col("session_start").alias("stored_start"), "keyword"
         )
         new = slices.where(F.col("keyword").isNotNull()).select("user_id", "slot", "keyword")
         of_parts = new.unionByName(stored, allowMissingColumns=True)

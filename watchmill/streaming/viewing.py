@@ -10,12 +10,7 @@ from pyspark.sql import functions as F
 from watchmill.domain import DEFAULT_RULES, ViewingRules
 from watchmill.functions.dates import LONGEST_MONTH, month_label
 from watchmill.functions.expressions import bit_mask, or_zero
-from watchmill.operators.deliveries import (
-    accepted_records,
-    latest_per_id,
-    parse_corrections,
-    rejected_lines,
-)
+from watchmill.operators.deliveries import parse_corrections
 from watchmill.operators.viewing import (
     countable_records,
     describe_totals,
@@ -92,16 +87,14 @@ class HighActivity(_ContractMonthJob):
 class CorrectedDailyTotals(StreamJob):
     """Daily totals of delivered lines, in which only the last line for a record id counts.
 
-    The current line of every id is stored. When a newer one arrives, the old line is subtracted
-    from its day and type and the new one added, so no batch aggregates the whole history.
+    Spark's state holds the last line of every id and the days that its lines have named. The
+    current lines are also stored by day. A batch reads only the days of its ids, subtracts their
+    old lines from the totals and adds the new ones.
     """
 
     input_schema = schemas.VIEWING_LINES
 
-    _RECORDS = (
-        "record_id string, line_id bigint, received_at timestamp_ntz, file_name string, Date date, "
-        "Contract string, AppName string, TotalDuration bigint"
-    )
+    _RECORDS = "record_id string, Date date, Contract string, AppName string, TotalDuration bigint"
     _TOTALS = "Date date, Type string, records bigint, timed bigint, duration bigint"
 
     def __init__(
@@ -109,25 +102,38 @@ class CorrectedDailyTotals(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.rules = rules
-        self._records = KeyedTable(spark, self._path("records"), self._RECORDS, ["record_id"])
+        self._records = KeyedTable(
+            spark, self._path("records"), self._RECORDS, ["Date", "record_id"], partition_by="Date"
+        )
         self._totals = Versions(spark, self._path("totals"), self._TOTALS)
         self._quarantine = Versions(
             spark, self._path("quarantine"), f"{schemas.VIEWING_LINES}, reason string"
         )
 
+    def transform(self, rows: DataFrame) -> DataFrame:
+        usable = F.col("status") == "ok"
+        fault = F.struct(*rows.columns, F.col("status").alias("reason"))
+        record = F.struct("Date", "Contract", "AppName", "TotalDuration").alias("record")
+        # An unusable line is a group of its own, which is how it reaches the quarantine.
+        keyed = parse_corrections(rows).withColumns(
+            {"record_id": F.when(usable, F.col("record_id")), "fault": F.when(~usable, fault)}
+        )
+        return keyed.groupBy("record_id", "fault").agg(
+            F.max(F.struct("received_at", "line_id", record))["record"].alias("record"),
+            F.collect_set(F.when(usable, F.col("Date"))).alias("days"),
+        )
+
     def store(self, batch: DataFrame, number: int) -> None:
-        parsed = materialize(parse_corrections(batch))
-        self._quarantine.write_once(rejected_lines(parsed), number)
-
-        offered = latest_per_id(accepted_records(parsed))
-        stored = self._records.read(before=number, matching=offered.select("record_id"))
-        is_newer = F.struct("received_at", "line_id") > F.struct("old.received_at", "old.line_id")
-        paired = offered.join(
-            stored.select("record_id", F.struct("*").alias("old")), "record_id", "left"
+        changed = materialize(batch)
+        faults = changed.where(F.col("fault").isNotNull())
+        self._quarantine.write_once(faults.select("fault.*"), number)
+
+        days = [day for (day,) in changed.select(F.explode("days")).distinct().collect()]
+        new = changed.where(F.col("fault").isNull()).select("record_id", "record.*")
+        old = materialize(
+            self._records.read(number, new.select("record_id"), partitions=F.col("Date").isin(days))
         )
-        changes = materialize(paired.where(F.col("old").isNull() | is_newer))
-        new, old = changes.drop("old"), changes.select("old.*")
-        self._records.upsert(new, number)
+        self._records.upsert(new, number, withdrawn=old.join(new, self._records.key, "left_anti"))
 
         totals = (
             self._totals.read_latest(before=number)
