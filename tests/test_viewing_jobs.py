@@ -4,17 +4,19 @@ from datetime import date, datetime
 import pytest
 
 from tests import examples
-from tests.comparison import assert_rows, frame
+from tests.comparison import assert_rows, frame, physical_plan
 from watchmill import files
 from watchmill.domain import APRIL, DateRange
-from watchmill.errors import DatabaseError
+from watchmill.errors import DamagedInputError, DatabaseError
+from watchmill.operators.deliveries import parse_day_lines, parse_viewing_lines
 from watchmill.operators.viewing import describe_totals, totals_with_active_days
-from watchmill.plans.content_summary import SUMMARY_TABLE, run_content_summary
+from watchmill.plans.content_summary import SUMMARY_TABLE, run_content_summary, tally_lines
 from watchmill.plans.profile_history import RunningProfiles, backfill_snapshots
 from watchmill.plans.viewing_store import StoredViewingLog, ingest_viewing_lines, load_clean_views
 from watchmill.sources import schemas
 from watchmill.sources.data_folder import DataFolder
-from watchmill.sources.database import JdbcDatabase, trial_database
+from watchmill.sources.database import FolderDatabase, JdbcDatabase, trial_database
+from watchmill.sources.logs import scan_daily_lines
 from watchmill.sources.text_files import read_csv
 
 
@@ -43,12 +45,54 @@ def delivery(spark, *lines):
 def test_the_summary_is_exported_and_published(spark, tmp_path):
     logs, export = examples.write_day_files(tmp_path / "logs"), str(tmp_path / "export")
     database = trial_database(spark)
-    profiles = run_content_summary(spark, APRIL.start, date(2022, 4, 5), logs, export, database)
+    run = run_content_summary(spark, APRIL.start, date(2022, 4, 5), logs, export, database)
+    profiles = run.profiles
+    assert (run.kept, run.filtered, run.unusable) == (21, 5, 0)
     assert_rows(profiles, examples.PROFILES)
     assert_rows(read_csv(spark, export, profiles.schema.toDDL()), examples.PROFILES)
     assert_rows(database.read(SUMMARY_TABLE), examples.PROFILES)
 
 
+def test_fractions_are_summed_and_every_other_line_is_accounted_for(spark, tmp_path):
+    def line(duration, contract="c"):
+        source = {"Contract": contract, "AppName": "VOD", "TotalDuration": duration}
+        return json.dumps({"_source": source})
+
+    # The damaged lines are made up for the test.
+    damaged = {line(1)[:-1]: "malformed", line(1) * 2: "malformed", "": "blank", "{}": "no_source"}
+    damaged |= {line("7"): "bad_duration", line(True): "bad_duration"}
+    logs, export, quarantine = (tmp_path / name for name in ("logs", "export", "quarantine"))
+    logs.mkdir()
+    lines = [*map(line, (12.5, 30.0, 2, None)), line(9, "0"), *damaged, *damaged]
+    (logs / "20220401.json").write_text("\n".join(lines))
+    (logs / "20220431.json").write_text(line(5))
+    arguments = (spark, None, None, str(logs), str(export), FolderDatabase(spark, str(tmp_path)))
+
+    with pytest.raises(DamagedInputError, match="^15 lines"):
+        run_content_summary(*arguments)
+    assert not export.exists() and not (tmp_path / SUMMARY_TABLE).exists()
+
+    run = run_content_summary(*arguments, duration_type="double", quarantine_folder=str(quarantine))
+    assert (run.kept, run.filtered, run.unusable) == (4, 1, 13)
+    exported = read_csv(spark, str(export), run.profiles.schema.toDDL())
+    assert_rows(exported.select("Contract", "Total_Phim_Truyen"), [("c", 44.5)])
+    set_aside = [("20220401.json", text, reason, 2) for text, reason in damaged.items()]
+    set_aside.append(("20220431.json", line(5), "bad_file", 1))
+    assert_rows(spark.read.parquet(str(quarantine)), set_aside)
+
+
+def test_day_files_and_deliveries_judge_lines_alike(spark, data_dir):
+    lines = DataFolder(spark, data_dir).table("viewing_lines")
+    judged = parse_day_lines(lines), parse_viewing_lines(lines)
+    assert_rows(*(rows.select("line_id", "status") for rows in judged))
+
+
+def test_the_summary_takes_one_scan_and_one_shuffle(spark, tmp_path):
+    lines = scan_daily_lines(spark, examples.write_day_files(tmp_path / "logs"), APRIL, True)
+    plan = physical_plan(tally_lines(parse_day_lines(lines), APRIL.length))
+    assert plan.count(") Scan text") == plan.count(") Exchange") == 1
+
+
 def test_the_database_is_tried_before_the_logs(spark, tmp_path):
     nowhere, unreachable = str(tmp_path / "nowhere"), JdbcDatabase(spark, "jdbc:none:")
     with pytest.raises(DatabaseError):
@@ -106,13 +150,21 @@ def test_reloading_a_day_replaces_that_day_only(spark, tmp_path):
 
 def test_good_lines_are_stored_by_day_and_bad_ones_with_their_text(spark, tmp_path):
     lines = delivery(spark, ("20220401.json", "r1", 5), ("20220402.json", "r2", "five"))
-    ingest_viewing_lines(lines, str(tmp_path))
-    loaded = spark.read.parquet(str(tmp_path / "outcome=loaded" / "Date=2022-04-01"))
+    ingest_viewing_lines(lines, str(tmp_path), "first")
+    stored = tmp_path / "delivery=first"
+    loaded = spark.read.parquet(str(stored / "outcome=loaded" / "Date=2022-04-01"))
     assert_rows(loaded.select("record_id", "TotalDuration"), [("r1", 5)])
-    quarantined = spark.read.parquet(str(tmp_path / "outcome=quarantined"))
+    quarantined = spark.read.parquet(str(stored / "outcome=quarantined"))
     assert_rows(quarantined.select("line", "status"), [(lines.collect()[1].line, "bad_duration")])
 
 
+def test_two_deliveries_and_a_repeat_leave_each_line_once(spark, tmp_path):
+    first = delivery(spark, ("20220401.json", "r1", 5), ("20220401.json", "r2", 6))
+    for lines in (first, delivery(spark, ("20220401.json", "r3", 7)), first.repartition(3)):
+        ingest_viewing_lines(lines, str(tmp_path))
+    assert_rows(spark.read.parquet(str(tmp_path)).select("record_id"), zip(["r1", "r2", "r3"]))
+
+
 @pytest.fixture
 def stored_log(spark, tmp_path):
     log = [
@@ -166,3 +218,19 @@ def test_a_stopped_merge_leaves_the_earlier_log_readable(spark, stored_log, monk
     assert_rows(stored_log.read(), before)
     stored_log.merge(delivery(spark, *CORRECTIONS))
     assert_rows(stored_log.read(), MERGED)
+
+
+def test_the_resends_of_one_id_are_reduced_before_a_second_merge_joins_them(
+    spark, stored_log, monkeypatch, as_if_large
+):
+    stored_log.merge(delivery(spark, ("20220401.json", "hot", 1)))
+    joined_sizes, join = [], type(spark.range(0)).join
+
+    def measured_join(left, right, *arguments):
+        joined_sizes.extend(side.count() for side in (left, right))
+        return join(left, right, *arguments)
+
+    monkeypatch.setattr(type(spark.range(0)), "join", measured_join)
+    stored_log.merge(delivery(spark, *(("20220401.json", "hot", n) for n in range(3000))))
+    assert max(joined_sizes) < 100
+    assert_rows(stored_log.read().where("record_id = 'hot'").select("TotalDuration"), [(2999,)])

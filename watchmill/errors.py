@@ -13,6 +13,10 @@ class MissingInputError(WatchmillError):
     """Files or folders that a job should read are not there."""
 
 
+class DamagedInputError(WatchmillError):
+    """Input cannot be read, and the job was given no place to set it aside."""
+
+
 class DatabaseError(WatchmillError):
     """The dashboard database cannot be reached or refused a load."""
 

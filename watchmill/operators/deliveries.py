@@ -1,10 +1,13 @@
-"""Viewing lines that are delivered as raw text after their day: late records and corrections."""
+"""Viewing lines as raw text: whole day files, and late deliveries of records and corrections."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchmill.errors import ConfigurationError
 from watchmill.functions.expressions import evaluated_once
 from watchmill.operators.ranking import best_per_group
 from watchmill.operators.viewing import stamp_file_date
@@ -14,9 +17,14 @@ RECORD_COLUMNS = ("record_id", "Contract", "AppName", "TotalDuration")
 # The id is a variant so that 7 can be told from "7". A field of the wrong type is read as null
 # and sets ``mistyped``.
 _LINE_SCHEMA = (
-    "_id variant, _source struct<Contract: string, AppName: string, TotalDuration: bigint>, "
+    "_id variant, _source struct<Contract: string, AppName: string, TotalDuration: {duration}>, "
     "mistyped string"
 )
+_SOUND_LINE_SCHEMA = (
+    "records array<struct<_source: struct<Contract: string, AppName: string, "
+    "TotalDuration: {duration}>>>, complete boolean, mistyped string"
+)
+_NUMERIC_TYPE = re.compile(r"(tiny|small|big)?int|long|float|double|decimal\(\d+, ?\d+\)")
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -47,15 +55,13 @@ def _over_all_cores(lines: DataFrame) -> DataFrame:
     return lines.repartition(cores)
 
 
-def parse_viewing_lines(lines: DataFrame) -> DataFrame:
-    """Add ``status``, ``Date``, the record's fields and ``has_text_id`` to raw lines.
+def _parse(line: Column, duration_type: str = "bigint") -> Column:
+    return F.from_json(line, _LINE_SCHEMA.format(duration=duration_type), _STRICT_JSON)
 
-    ``status`` is the first fault among ``bad_file``, ``blank``, ``malformed``, ``no_source`` and
-    ``bad_duration``, or ``ok``. Only ``ok`` lines have a date and fields. No line raises an error.
-    """
-    line, record = F.col("line"), F.col("_parsed")
+
+def _status(line: Column, record: Column) -> Column:
     source = record["_source"]
-    status = (
+    return (
         F.when(F.col("Date").isNull(), "bad_file")
         .when(~line.rlike(r"(?U)\S"), "blank")
         .when(~_is_one_json_object(line), "malformed")
@@ -63,6 +69,46 @@ def parse_viewing_lines(lines: DataFrame) -> DataFrame:
         .when(record["mistyped"].isNotNull() & source["TotalDuration"].isNull(), "bad_duration")
         .otherwise("ok")
     )
+
+
+def parse_day_lines(lines: DataFrame, duration_type: str = "bigint") -> DataFrame:
+    """Add ``Date``, ``status`` and the fields of ``_source`` to the lines of whole day files.
+
+    The statuses are those of :func:`parse_viewing_lines`, for durations of ``duration_type``. Day
+    files are large and nearly all sound, so a line is parsed once, inside an envelope that closes
+    only if all is well. The others are then examined for their fault.
+    """
+    if not _NUMERIC_TYPE.fullmatch(duration_type.lower()):
+        raise ConfigurationError(f"Durations need a numeric type, not {duration_type!r}")
+    line, envelope = F.col("line"), F.col("_envelope")
+    wrapped = F.concat(F.lit('{"records":['), line, F.lit('],"complete":true}'))
+    parsed = F.from_json(wrapped, _SOUND_LINE_SCHEMA.format(duration=duration_type), _STRICT_JSON)
+    source = F.get(envelope["records"], 0)["_source"]
+    is_sound = (
+        envelope["complete"]
+        & envelope["mistyped"].isNull()
+        & (F.size(envelope["records"]) == 1)
+        & source.isNotNull()
+        & F.col("Date").isNotNull()
+    )
+    examined = _parse(line, duration_type)
+    return (
+        stamp_file_date(lines)
+        .withColumn("_envelope", evaluated_once(parsed))
+        .withColumn("_source", F.when(is_sound, source).otherwise(examined["_source"]))
+        .withColumn("status", F.when(is_sound, "ok").otherwise(_status(line, examined)))
+        .select(*lines.columns, "Date", "status", "_source.*")
+    )
+
+
+def parse_viewing_lines(lines: DataFrame) -> DataFrame:
+    """Add ``status``, ``Date``, the record's fields and ``has_text_id`` to raw lines.
+
+    ``status`` is the first fault among ``bad_file``, ``blank``, ``malformed``, ``no_source`` and
+    ``bad_duration``, or ``ok``. Only ``ok`` lines have a date and fields. No line raises an error.
+    """
+    line, record = F.col("line"), F.col("_parsed")
+    source = record["_source"]
     fields = {
         "Date": F.col("Date"),
         "record_id": record["_id"].try_cast("string"),
@@ -73,8 +119,8 @@ def parse_viewing_lines(lines: DataFrame) -> DataFrame:
     is_ok = F.col("status") == "ok"
     return (
         stamp_file_date(_over_all_cores(lines))
-        .withColumn("_parsed", F.from_json(line, _LINE_SCHEMA, _STRICT_JSON))
-        .withColumn("status", evaluated_once(status))
+        .withColumn("_parsed", _parse(line))
+        .withColumn("status", evaluated_once(_status(line, record)))
         .withColumns({name: F.when(is_ok, value) for name, value in fields.items()})
         .withColumn("has_text_id", F.schema_of_variant(record["_id"]).eqNullSafe("STRING"))
         .drop("_parsed")

@@ -2,29 +2,85 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchmill.domain import DEFAULT_RULES, DateRange, ViewingRules
-from watchmill.operators.viewing import contract_profiles, files_of, valid_views
+from watchmill.errors import ConfigurationError, DamagedInputError
+from watchmill.functions.dates import distinct_days
+from watchmill.functions.expressions import or_zero
+from watchmill.operators.deliveries import parse_day_lines
+from watchmill.operators.viewing import (
+    contract_profiles,
+    describe_totals,
+    files_of,
+    has_contract,
+    has_known_app,
+    map_content_type,
+    type_totals,
+    valid_views,
+)
 from watchmill.sources.database import Database
-from watchmill.sources.logs import scan_daily_json
+from watchmill.sources.logs import scan_daily_lines
 from watchmill.sources.text_files import write_csv
-from watchmill.workspace import materialize
+from watchmill.workspace import materialize, materialize_measured
+
+logger = logging.getLogger(__name__)
 
 SUMMARY_TABLE = "customer_content_stats_summary"
 
 
+@dataclass(frozen=True)
+class SummaryRun:
+    """The published ``profiles``, and what became of every line that was read.
+
+    A line is ``kept`` for a profile, ``filtered`` for its contract or app code, or ``unusable``.
+    """
+
+    profiles: DataFrame
+    kept: int
+    filtered: int
+    unusable: int
+
+
 def summarise(log: DataFrame, days: DateRange, rules: ViewingRules = DEFAULT_RULES) -> DataFrame:
     """The profile of every contract that watched during ``days``: one scan and one shuffle."""
     return contract_profiles(valid_views(files_of(log, days), rules), span=days.length, rules=rules)
 
 
+def tally_lines(
+    parsed: DataFrame, span: int | None, rules: ViewingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Account for all parsed lines in one aggregation, each group with its ``outcome``.
+
+    Kept lines add up to the totals of their contract and filtered ones to a single row. Unusable
+    lines are grouped only with their repeats, so that their text survives as ``fault``.
+    """
+    usable = F.col("status") == "ok"
+    kept = usable & has_contract(rules) & has_known_app(rules)
+    fault = F.struct("file_name", "line", F.col("status").alias("reason"))
+    sorted_out = map_content_type(parsed, rules).select(
+        F.when(kept, "kept").when(usable, "filtered").otherwise("unusable").alias("outcome"),
+        F.when(~usable, fault).alias("fault"),
+        *(F.when(kept, F.col(name)).alias(name) for name in ("Contract", "Type")),
+        "TotalDuration",
+        "Date",
+    )
+    return sorted_out.groupBy("outcome", "fault", "Contract").agg(
+        *type_totals(rules),
+        distinct_days(F.col("Date"), span).alias("ActiveDays"),
+        F.count("*").alias("lines"),
+    )
+
+
 def run_content_summary(
     spark: SparkSession,
-    start: date,
-    end: date,
+    start: date | None,
+    end: date | None,
     input_folder: str,
     output_folder: str,
     database: Database,
@@ -32,18 +88,48 @@ def run_content_summary(
     skip_missing: bool = False,
     single_file: bool = False,
     rules: ViewingRules = DEFAULT_RULES,
-) -> DataFrame:
+    duration_type: str = "bigint",
+    quarantine_folder: str | None = None,
+) -> SummaryRun:
     """Profile the contracts in a range of day files, export them as CSV and publish them.
 
+    Without ``start`` and ``end`` the whole folder is read. Durations are summed as
+    ``duration_type``, which must be ``double`` or a decimal type if they have fractions.
+
+    Lines that cannot be used replace the contents of ``quarantine_folder``, with their file, text,
+    reason and number of equal ``lines``. Without that folder they stop the job before it publishes.
     The database is tried first, so that a wrong password does not cost a pass over the logs.
     """
-    days = DateRange(start, end)
+    if (start is None) != (end is None):
+        raise ConfigurationError("Give both the first and the last day, or neither")
+    days = DateRange(start, end) if start else None
     database.check()
-    log = scan_daily_json(spark, input_folder, days, skip_missing)
-    profiles = materialize(summarise(log, days, rules))
+    lines = scan_daily_lines(spark, input_folder, days, skip_missing)
+    outcome = F.col("outcome")
+    tally, counts = materialize_measured(
+        tally_lines(parse_day_lines(lines, duration_type), days.length if days else None, rules),
+        **{
+            name: or_zero(F.sum(F.when(outcome == name, F.col("lines"))))
+            for name in ("kept", "filtered", "unusable")
+        },
+    )
+    logger.info("The lines of %s: %s", input_folder, counts)
+
+    unusable = tally.where(outcome == "unusable")
+    if quarantine_folder is not None:
+        unusable.select("fault.*", "lines").write.parquet(quarantine_folder, mode="overwrite")
+    elif counts["unusable"]:
+        file_name, reason = unusable.select("fault.file_name", "fault.reason").first()
+        raise DamagedInputError(
+            f"{counts['unusable']} lines cannot be used, such as one in {file_name} ({reason}). "
+            "Choose another duration type or a quarantine folder."
+        )
+
+    totals = tally.where(outcome == "kept").drop("outcome", "fault", "lines")
+    profiles = describe_totals(totals, rules).drop("ActiveDays")
     write_csv(profiles, output_folder, single_file)
     database.replace(table, profiles)
-    return profiles
+    return SummaryRun(profiles, **counts)
 
 
 def refresh_summary_table(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Collection
 from datetime import date
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from watchmill import files
 from watchmill.domain import DEFAULT_RULES, ViewingRules
+from watchmill.errors import ConfigurationError
 from watchmill.functions.dates import day_file_name, day_of_file_name
 from watchmill.operators.deliveries import (
     RECORD_COLUMNS,
@@ -29,7 +31,7 @@ from watchmill.operators.viewing import (
     stamp_file_date,
     valid_views,
 )
-from watchmill.sources.tables import Versions, replace_partitions, write_triaged
+from watchmill.sources.tables import Versions, digest, replace_partitions, write_triaged
 from watchmill.workspace import empty_table, materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
@@ -59,12 +61,19 @@ def _emptied_days(log: DataFrame, folder: str, rules: ViewingRules) -> list[date
     return [day_of_file_name(row["file_name"]) for row in emptied.collect()]
 
 
-def ingest_viewing_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Parse one delivery of raw lines into ``folder`` and return the fate of each line.
+def ingest_viewing_lines(lines: DataFrame, folder: str, delivery: str | None = None) -> DataFrame:
+    """Parse one delivery of raw lines into ``folder`` and return the fate of each of its lines.
 
+    Each delivery has a subfolder ``delivery=<name>`` and replaces only an earlier load of that
+    name. By default the name is a digest of the lines, so that loading them again adds nothing.
     Good records go under ``outcome=loaded`` by day. The others go under ``outcome=quarantined``
     with their raw text, and their ``status`` says why.
     """
+    if delivery is None:
+        delivery = digest(lines)
+    elif not re.fullmatch(r"[\w-]+", delivery):
+        raise ConfigurationError(f"Name a delivery by letters, digits and dashes, not {delivery!r}")
+    folder = files.join(folder, f"delivery={delivery}")
     is_ok = F.col("status") == "ok"
     triaged = parse_viewing_lines(lines).withColumns(
         {
@@ -116,7 +125,8 @@ class StoredViewingLog:
         self._rejects.write(rejected_lines(parsed), self._versions.next_number())
         log = self._current()
         offered = accepted_records(parsed).withColumn("day", _storage_day()).drop("Date")
-        rivals = log.where(F.col("line_id").isNotNull()).join(offered, "record_id", "left_semi")
+        ids = offered.select("record_id").distinct()
+        rivals = log.where(F.col("line_id").isNotNull()).join(ids, "record_id", "left_semi")
         winners = latest_per_id(offered.unionByName(rivals.select(*offered.columns)))
         corrections = Lookup(winners, "record_id", days=F.collect_set("day"))
 

@@ -41,12 +41,18 @@ def with_file_name(records: DataFrame) -> DataFrame:
     return records.select(day_file.alias("file_name"), "*")
 
 
+def _day_paths(folder: str, days: Sequence[date]) -> list[str]:
+    return [files.escape_glob(files.join(folder, day_file_name(day))) for day in days]
+
+
 def read_day_files(
     spark: SparkSession, folder: str, days: Sequence[date], schema: str = schemas.VIEWING_RECORD
 ) -> DataFrame:
-    """Read the JSON Lines files of the given days, in one scan, as a raw viewing log."""
-    paths = [files.escape_glob(files.join(folder, day_file_name(day))) for day in days]
-    return with_file_name(spark.read.schema(schema).json(paths))
+    """Read the JSON Lines files of the given days, in one scan, as a raw viewing log.
+
+    A line that is cut off, or a value that does not fit ``schema``, fails the scan.
+    """
+    return with_file_name(spark.read.json(_day_paths(folder, days), schema, mode="FAILFAST"))
 
 
 def scan_daily_json(
@@ -61,6 +67,28 @@ def scan_daily_json(
     A day without a file is an error, or a warning with ``skip_missing``. A range without any
     file is always an error, so that a wrong folder cannot empty the dashboard.
     """
+    return read_day_files(spark, folder, _present_days(spark, folder, days, skip_missing), schema)
+
+
+def scan_daily_lines(
+    spark: SparkSession, folder: str, days: DateRange | None, skip_missing: bool = False
+) -> DataFrame:
+    """Read the same files as :func:`scan_daily_json`, but as ``file_name`` and unparsed ``line``.
+
+    Without ``days`` all the folder's JSON files are read, also those with stray names.
+    """
+    if days is not None:
+        paths = _day_paths(folder, _present_days(spark, folder, days, skip_missing))
+    elif available_days(spark, folder):
+        paths = [files.join(files.escape_glob(folder), "*.json")]
+    else:
+        raise MissingInputError(f"{folder} has no viewing file")
+    return with_file_name(spark.read.schema("line string").text(paths, lineSep="\n"))
+
+
+def _present_days(
+    spark: SparkSession, folder: str, days: DateRange, skip_missing: bool
+) -> list[date]:
     available = set(available_days(spark, folder))
     present = [day for day in days.days() if day in available]
     missing = ", ".join(day_file_name(day) for day in days.days() if day not in available)
@@ -70,7 +98,7 @@ def scan_daily_json(
         raise MissingInputError(f"Viewing files are missing from {folder}: {missing}")
     if missing:
         logger.warning("Skipping viewing files that are missing from %s: %s", folder, missing)
-    return read_day_files(spark, folder, present, schema)
+    return present
 
 
 def scan_period_parquet(
@@ -81,8 +109,18 @@ def scan_period_parquet(
     Plain files are skipped and columns are matched by name. Without ``schema`` the columns keep
     the types that the files give them.
     """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*_period_paths(spark, folder, prefix))
+
+
+def period_files(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
+    """The path, size and time of each file that a period's scan reads. None of them is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    return reader.load(_period_paths(spark, folder, prefix)).drop("content")
+
+
+def _period_paths(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     names = files.find(spark, folder, f"{files.escape_glob(prefix)}*", folders_only=True)
     if not names:
         raise MissingInputError(f"No folder in {folder} starts with {prefix!r}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*(files.escape_glob(files.join(folder, name)) for name in names))
+    return [files.escape_glob(files.join(folder, name)) for name in names]
