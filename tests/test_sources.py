@@ -1,4 +1,5 @@
 import csv
+import itertools
 from datetime import date
 
 import pytest
@@ -9,8 +10,15 @@ from tests import examples
 from tests.comparison import assert_rows, frame
 from watchmill.domain import APRIL, MAY, DateRange
 from watchmill.errors import MissingInputError
+from watchmill.session import session_settings
 from watchmill.sources.logs import available_days, scan_daily_json, scan_period_parquet
-from watchmill.sources.text_files import read_csv, read_keyword_list, read_label_lines, write_csv
+from watchmill.sources.text_files import (
+    CsvFormat,
+    read_csv,
+    read_keyword_list,
+    read_label_lines,
+    write_csv,
+)
 
 AWKWARD_TEXTS = [None, "", " ", "keyword", "null", r"\N", r"\\N", 'a"b', "\\", "a,b", "a\r\nb"]
 AWKWARD_TEXTS += ["\r", "\n", " padded ", "\t", "#1", "\ufeffa", "0012", "bóng đá 🎬", "x" * 50_000]
@@ -103,3 +111,43 @@ def test_a_header_with_other_columns_is_refused(spark, tmp_path):
     path.write_text("user_id,May_Most_Search\n1,a\n")
     with pytest.raises(Exception, match="header does not conform"):
         read_csv(spark, str(path), "user_id string, June_Most_Search string").collect()
+
+
+def test_csv_in_sparks_default_dialect_reads_back(spark, tmp_path):
+    mixes = map("".join, itertools.product('a"\\,\n\r ', repeat=4))
+    texts = [*AWKWARD_TEXTS, 'say "hi", ok', *mixes]
+    schema = "a string, b string"
+    frame(spark, schema, zip(texts, texts)).write.csv(str(tmp_path / "csv"), header=True)
+    stripped = [(text or "").strip("".join(map(chr, range(33)))) or None for text in texts]
+    found = read_csv(spark, str(tmp_path / "csv"), schema, CsvFormat("backslash"))
+    assert_rows(found, zip(stripped, stripped))
+
+
+# The damaged rows and lines below are made up for the tests.
+@pytest.mark.parametrize(
+    ("dialect", "row"),
+    [
+        *[("export", r'1,"say \"hi\", ok"'), ("export", "1")],
+        *[("backslash", '1,"a"b"'), ("backslash", "1,2,3")],
+    ],
+)
+def test_a_malformed_csv_row_fails_the_scan(spark, tmp_path, dialect, row):
+    (tmp_path / "rows.csv").write_text(f"a,b\n{row}\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path), "a string, b string", CsvFormat(dialect)).collect()
+
+
+@pytest.mark.parametrize("line", ['{"_source": {"TotalDuration": 12.5}}', '{"_source": {"Contr'])
+def test_a_damaged_line_fails_the_scan_of_day_files(spark, tmp_path, line):
+    (tmp_path / "20220401.json").write_text(line)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        scan_daily_json(spark, str(tmp_path), APRIL, skip_missing=True).collect()
+
+
+def test_a_file_without_line_breaks_is_split_among_tasks(spark, tmp_path):
+    keywords = [(f'say "{number}", ok',) for number in range(2000)]
+    write_csv(frame(spark, "keyword string", keywords), str(tmp_path), single_file=True)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        found = read_keyword_list(spark, str(tmp_path), CsvFormat(line_breaks=False))
+        assert found.rdd.getNumPartitions() > 4
+        assert_rows(found, keywords)

@@ -2,20 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchmill.domain import PERIOD_LABELS
+from watchmill.operators.column_types import misfit_reason, with_integer_ids
 from watchmill.operators.labels import dedupe_labels, label_entries, lookup_categories
-from watchmill.operators.search import comparison_schema
+from watchmill.operators.search import comparison_schema, winner_columns
 from watchmill.sources.database import Database
-from watchmill.sources.text_files import read_csv, read_label_lines, write_csv
+from watchmill.sources.tables import write_triaged
+from watchmill.sources.text_files import CsvFormat, read_csv, read_label_lines, write_csv
 from watchmill.workspace import materialize
 
 CATEGORY_TABLE = "customer_most_searched_categories"
 
 
+@dataclass(frozen=True)
+class TypedLoad:
+    """The SQL types of a new category table, and the folder for the rows that do not fit them.
+
+    Those go unchanged under ``outcome=rejected`` with a ``reason``, beside ``outcome=loaded``.
+    """
+
+    column_types: Mapping[str, str]
+    quarantine_folder: str
+
+
+def category_column_types(
+    id_type: str = "INT", text_type: str = "VARCHAR(255)", labels: Sequence[str] = PERIOD_LABELS
+) -> dict[str, str]:
+    """One SQL type for the user id and one for the four text columns."""
+    texts = [*winner_columns(labels), *(f"{label}_Category" for label in labels)]
+    return {"user_id": id_type, **dict.fromkeys(texts, text_type)}
+
+
+def read_comparison(
+    spark: SparkSession,
+    comparison_file: str,
+    labels: Sequence[str] = PERIOD_LABELS,
+    csv_format: CsvFormat = CsvFormat(),
+) -> DataFrame:
+    """Read an exported keyword comparison, with ids as text."""
+    return read_csv(spark, comparison_file, comparison_schema(labels), csv_format)
+
+
 def read_dictionary(
     spark: SparkSession, label_file: str, allowed: Collection[str] | None = None
 ) -> DataFrame:
@@ -31,12 +64,25 @@ def publish_categories(
     database: Database,
     table: str = CATEGORY_TABLE,
     single_file: bool = False,
+    typed: TypedLoad | None = None,
 ) -> DataFrame:
-    """Look up both periods' categories, export the table as CSV and publish it."""
+    """Look up both periods' categories, export all rows as CSV and publish them.
+
+    A ``typed`` load publishes the rows that fit, and returns the table as the database has it.
+    """
     categories = materialize(lookup_categories(comparison, dictionary, labels))
     write_csv(categories, output_folder, single_file)
-    database.replace(table, categories)
-    return categories
+    if typed is None:
+        database.replace(table, categories)
+        return categories
+
+    outcome = F.when(F.col("reason").isNull(), "loaded").otherwise("rejected")
+    judged = categories.withColumn("reason", misfit_reason(typed.column_types))
+    triaged = judged.withColumn("outcome", outcome)
+    stored = write_triaged(categories, triaged, typed.quarantine_folder, ["outcome"])
+    fitting = stored.where(F.col("outcome") == "loaded").select(*categories.columns)
+    database.replace(table, with_integer_ids(fitting, typed.column_types), typed.column_types)
+    return database.read(table)
 
 
 def run_category_comparison(
@@ -49,11 +95,13 @@ def run_category_comparison(
     labels: Sequence[str] = PERIOD_LABELS,
     allowed: Collection[str] | None = None,
     single_file: bool = False,
+    csv_format: CsvFormat = CsvFormat(),
+    typed: TypedLoad | None = None,
 ) -> DataFrame:
     """Give each user's top keywords in an exported comparison their categories, and publish."""
     database.check()
-    comparison = read_csv(spark, comparison_file, comparison_schema(labels))
+    comparison = read_comparison(spark, comparison_file, labels, csv_format)
     dictionary = read_dictionary(spark, label_file, allowed)
     return publish_categories(
-        comparison, dictionary, labels, output_folder, database, table, single_file
+        comparison, dictionary, labels, output_folder, database, table, single_file, typed
     )

@@ -24,12 +24,15 @@ _TABLE_NAME = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", re.ASCII)
 _LOAD_ATTEMPTS = 3
 DEFAULT_CONNECTIONS = 8
 
+# SQL types by column name, for a table that has to be created.
+ColumnTypes = Mapping[str, str] | None
+
 
 class Database(Protocol):
     def check(self) -> None:
         """Raise :class:`DatabaseError` unless tables can be published."""
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    def replace(self, table: str, rows: DataFrame, column_types: ColumnTypes = None) -> None:
         """Create the table if it is absent and replace all its rows, all or nothing."""
 
     def read(self, table: str) -> DataFrame:
@@ -61,16 +64,18 @@ class JdbcDatabase:
         with self._transaction():
             logger.info("The database can be reached")
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    def replace(self, table: str, rows: DataFrame, column_types: ColumnTypes = None) -> None:
         """Load a staging table, then swap the rows in one transaction.
 
         The dashboard never sees a half-loaded table, and an existing table keeps its column
-        types, indexes and grants.
+        types, indexes and grants. A new one gets ``column_types``, or else Spark's widest.
         """
         staging = f"{_checked_name(table)}_{uuid.uuid4().hex[:12]}"
         columns = ", ".join(map(self._quote, rows.columns))
-        for name in (table, staging):
-            rows.limit(0).write.jdbc(self.url, name, "ignore", self.properties)
+        declared = ", ".join(f"`{name}` {kind}" for name, kind in (column_types or {}).items())
+        typed = {"createTableColumnTypes": declared} if declared else {}
+        for name, options in ((table, typed), (staging, {})):
+            rows.limit(0).write.options(**options).jdbc(self.url, name, "ignore", self.properties)
         try:
             row_count = self._load_staging(staging, rows)
             with self._transaction() as statement:
@@ -164,7 +169,7 @@ class FolderDatabase:
         if not files.exists(self.spark, self.folder):
             raise DatabaseError(f"The table folder {self.folder} does not exist")
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    def replace(self, table: str, rows: DataFrame, column_types: ColumnTypes = None) -> None:
         versions = self._versions(table)
         number = versions.next_number()
         versions.write(rows, number)

@@ -7,22 +7,43 @@ gets one more backslash, which reading takes off again. Spaces, quotes and line
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from watchmill.errors import ConfigurationError
 from watchmill.sources import schemas
 
 logger = logging.getLogger(__name__)
 
-_DIALECT = {
+_COMMON_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
-    "escape": '"',
-    "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+DIALECTS = {
+    "export": {**_COMMON_OPTIONS, "escape": '"', "nullValue": r"\N"},
+    "backslash": {**_COMMON_OPTIONS, "escape": "\\", "nullValue": ""},
+}
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """How a CSV input was written.
+
+    The ``dialect`` is ``export`` for this library's files, or ``backslash`` for those that Spark
+    writes by default, where a backslash escapes quotes and an empty field is null. A file whose
+    fields may hold ``line_breaks`` is read by one task; any other is split among many.
+    """
+
+    dialect: str = "export"
+    line_breaks: bool = True
+
+    def __post_init__(self) -> None:
+        if self.dialect not in DIALECTS:
+            raise ConfigurationError(f"The CSV dialects are {', '.join(DIALECTS)}")
 
 
 def _rewrite_marker_lookalikes(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
@@ -47,29 +68,41 @@ def write_csv(rows: DataFrame, folder: str, single_file: bool = False) -> int:
         escaped = escaped.repartition(1)
     observation = Observation()
     counted = escaped.observe(observation, F.count("*").alias("rows"))
-    counted.write.options(lineSep="\n", **_DIALECT).csv(folder, mode="overwrite")
+    counted.write.options(lineSep="\n", **DIALECTS["export"]).csv(folder, mode="overwrite")
     row_count = observation.get["rows"]
     logger.info("Exported %d rows to %s", row_count, folder)
     return row_count
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a CSV file or export with a header.
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, csv_format: CsvFormat = CsvFormat()
+) -> DataFrame:
+    """Read a CSV file or export with a header. A stray quote or a missing field fails the scan.
 
     With ``schema``, the header must name its columns in order. Without, types are inferred,
     which costs a pass over the files and turns the id ``0012`` into the number 12.
     """
-    reader = spark.read.options(multiLine="true", **_DIALECT)
+    reader = spark.read.options(
+        multiLine=csv_format.line_breaks,
+        mode="FAILFAST",
+        unescapedQuoteHandling="RAISE_ERROR",
+        **DIALECTS[csv_format.dialect],
+    )
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
         reader = reader.schema(schema).option("enforceSchema", "false")
-    return _rewrite_marker_lookalikes(reader.csv(path), r"\A\\(\\+N)\z", "$1")
+    rows = reader.csv(path)
+    if csv_format.dialect == "export":
+        return _rewrite_marker_lookalikes(rows, r"\A\\(\\+N)\z", "$1")
+    return rows
 
 
-def read_keyword_list(spark: SparkSession, path: str) -> DataFrame:
+def read_keyword_list(
+    spark: SparkSession, path: str, csv_format: CsvFormat = CsvFormat()
+) -> DataFrame:
     """Read a one-column CSV with the header ``keyword``."""
-    return read_csv(spark, path, schemas.KEYWORD_LIST)
+    return read_csv(spark, path, schemas.KEYWORD_LIST, csv_format)
 
 
 def read_label_lines(spark: SparkSession, path: str) -> DataFrame:
