@@ -13,10 +13,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.domain import DEFAULT_RULES, GENRES, PERIOD_LABELS, DateRange, Period, ViewingRules
-from watchmill.errors import ConfigurationError, IncompleteRunError, WatchmillError
+from watchmill.errors import ConfigurationError, WatchmillError
 from watchmill.language_models import HintModel, LanguageModel, configured_model
 from watchmill.operators.labels import genre_lookup, label_entries
-from watchmill.plans.category_comparison import CATEGORY_TABLE, run_category_comparison
+from watchmill.plans.category_comparison import (
+    CATEGORY_TABLE,
+    TypedLoad,
+    category_column_types,
+    run_category_comparison,
+)
 from watchmill.plans.classification import CallPolicy, run_classification
 from watchmill.plans.content_summary import SUMMARY_TABLE, run_content_summary
 from watchmill.plans.dictionary import GenreDictionary, validate_label_file
@@ -30,7 +35,7 @@ from watchmill.sources import schemas
 from watchmill.sources.database import Database, FolderDatabase, configured_database
 from watchmill.sources.logs import scan_daily_json
 from watchmill.sources.response_log import ResponseLog
-from watchmill.sources.text_files import read_label_lines
+from watchmill.sources.text_files import DIALECTS, CsvFormat, read_label_lines
 from watchmill.streaming.base import (
     StreamJob,
     arriving_day_files,
@@ -113,6 +118,11 @@ _MODEL = (
     _flag("--stand-in", "answer by the lexical hints instead of calling a model"),
     _option("--batch-size", "keywords per call", type=int, default=CallPolicy.batch_size),
     _option("--concurrency", "calls at a time", type=int, default=CallPolicy.concurrency),
+    _flag("--allow-gaps", "finish even if the model leaves keywords unanswered"),
+)
+_CSV_FORMAT = (
+    _option("--dialect", "backslash for Spark's default CSV", choices=DIALECTS, default="export"),
+    _flag("--no-line-breaks", "no field holds a line break, so a file can be split among tasks"),
 )
 _OUTPUT = _required("--output", "folder to write")
 _STATE = _required("--state", "folder that the job keeps from run to run")
@@ -137,6 +147,18 @@ def _model(spark: SparkSession, args: Namespace) -> LanguageModel:
     raise ConfigurationError("Set WATCHMILL_MODEL_URL and WATCHMILL_MODEL_NAME, or use --stand-in")
 
 
+def _csv_format(args: Namespace) -> CsvFormat:
+    return CsvFormat(args.dialect, line_breaks=not args.no_line_breaks)
+
+
+def _typed_load(args: Namespace) -> TypedLoad | None:
+    if not args.column_types:
+        return None
+    if not args.quarantine:
+        raise ConfigurationError("--column-types needs --quarantine for the rows that do not fit")
+    return TypedLoad(category_column_types(*args.column_types, args.period_labels), args.quarantine)
+
+
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
     if args.job in _MONTHLY_STREAMS:
         return _MONTHLY_STREAMS[args.job](spark, args.state, late_months=args.late_months)
@@ -168,6 +190,8 @@ def _arrivals(spark: SparkSession, args: Namespace, schema: str) -> DataFrame:
         type=int,
         default=DEFAULT_RULES.active_threshold,
     ),
+    _option("--duration-type", "double or decimal(p,s) to sum fractions", default="bigint"),
+    _option("--quarantine", "folder for unusable lines, which otherwise stop the job"),
     _TABLE_FOLDER,
     _SINGLE_FILE,
 )
@@ -184,6 +208,8 @@ def content_summary(spark: SparkSession, args: Namespace) -> None:
         args.skip_missing,
         args.single_file,
         ViewingRules(active_threshold=args.active_threshold),
+        args.duration_type,
+        args.quarantine,
     )
 
 
@@ -211,17 +237,23 @@ def search_comparison(spark: SparkSession, args: Namespace) -> None:
     _required("--response-log", "folder that keeps every model call"),
     _option("--labels", "also write all responses to this folder as a label file"),
     *_MODEL,
+    *_CSV_FORMAT,
 )
 def classify(spark: SparkSession, args: Namespace) -> None:
     """Ask the model for the genre of each keyword that the response log has no answer for."""
-    model = _model(spark, args)
     run = run_classification(
-        spark, args.keywords, args.response_log, model, args.batch_size, args.concurrency
+        spark,
+        args.keywords,
+        args.response_log,
+        _model(spark, args),
+        args.batch_size,
+        args.concurrency,
+        csv_format=_csv_format(args),
     )
     if args.labels:
         ResponseLog(spark, args.response_log).export_label_text(args.labels)
-    if run.failed_calls:
-        raise IncompleteRunError(f"{run.failed_calls} of {run.calls} calls failed; run it again")
+    if not args.allow_gaps:
+        run.require_complete()
 
 
 @_command(
@@ -231,6 +263,9 @@ def classify(spark: SparkSession, args: Namespace) -> None:
     _option("--period-labels", "labels of the two periods", nargs=2, default=PERIOD_LABELS),
     _option("--table", "table to publish", default=CATEGORY_TABLE),
     _flag("--genres-only", "ignore labels that are not one of the 13 genres"),
+    _option("--column-types", "such as INT 'VARCHAR(255)'", nargs=2, metavar=("ID", "TEXT")),
+    _option("--quarantine", "folder for the rows that do not fit the column types"),
+    *_CSV_FORMAT,
     _TABLE_FOLDER,
     _SINGLE_FILE,
 )
@@ -246,6 +281,8 @@ def category_comparison(spark: SparkSession, args: Namespace) -> None:
         args.period_labels,
         GENRES if args.genres_only else None,
         args.single_file,
+        _csv_format(args),
+        _typed_load(args),
     )
 
 
@@ -268,6 +305,7 @@ def search_to_categories(spark: SparkSession, args: Namespace) -> None:
         _database(spark, args),
         args.table,
         CallPolicy(args.batch_size, args.concurrency),
+        args.allow_gaps,
     )
 
 
@@ -290,10 +328,11 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     backfill_snapshots(spark.read.parquet(args.views), args.output, DateRange(args.start, args.end))
 
 
-@_command(_LINES, _OUTPUT)
+@_command(_LINES, _OUTPUT, _option("--delivery", "its name; by default a digest of its lines"))
 def ingest_lines(spark: SparkSession, args: Namespace) -> None:
     """Load the good lines of a delivery by day and quarantine the others."""
-    ingest_viewing_lines(spark.read.schema(schemas.VIEWING_LINES).parquet(args.lines), args.output)
+    lines = spark.read.schema(schemas.VIEWING_LINES).parquet(args.lines)
+    ingest_viewing_lines(lines, args.output, args.delivery)
 
 
 @_command(*_DAY_FILES, _STATE)

@@ -9,13 +9,13 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.domain import GENRES
-from watchmill.errors import ConfigurationError
+from watchmill.errors import ConfigurationError, IncompleteRunError
 from watchmill.functions.labels import fits_answer_line
 from watchmill.functions.text import keyword_form
 from watchmill.language_models import LanguageModel, Sampling
@@ -30,7 +30,7 @@ from watchmill.operators.lookup import Lookup
 from watchmill.operators.search import distinct_keywords, usable_keywords
 from watchmill.prompts import GENRE_INSTRUCTIONS, TITLE_INSTRUCTIONS
 from watchmill.sources.response_log import ResponseLog
-from watchmill.sources.text_files import read_keyword_list
+from watchmill.sources.text_files import CsvFormat, read_keyword_list
 from watchmill.workspace import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
@@ -71,6 +71,15 @@ class ModelRun:
     answers: DataFrame
     calls: int
     failed_calls: int
+    unanswered: int
+
+    def require_complete(self) -> None:
+        """Raise if a keyword is unanswered, whether its call failed, was refused or was cut off."""
+        if self.unanswered:
+            raise IncompleteRunError(
+                f"{self.unanswered} keywords are unanswered and {self.failed_calls} of "
+                f"{self.calls} model calls failed; run the job again or allow gaps"
+            )
 
 
 def stored_answers(log: ResponseLog, allowed: Collection[str] | None = None) -> DataFrame:
@@ -115,8 +124,35 @@ def ask_model(
 
     outcome = F.when(F.col("category").isNotNull(), "new").otherwise("unanswered")
     new = pending.join(stored_answers(log, allowed), "keyword", "left")
-    answers = known.where(~is_pending).unionByName(new.withColumn("source", outcome))
-    return ModelRun(answers, calls, failed_calls)
+    new, gaps = materialize_measured(
+        new.withColumn("source", outcome), count=F.count_if(F.col("category").isNull())
+    )
+    logger.info("%d of the %d keywords asked are unanswered", gaps["count"], measures["pending"])
+    return ModelRun(known.where(~is_pending).unionByName(new), calls, failed_calls, gaps["count"])
+
+
+def ask_persistently(
+    keywords: DataFrame,
+    model: LanguageModel,
+    log: ResponseLog,
+    policy: CallPolicy = CallPolicy(),
+    allowed: Collection[str] | None = None,
+    passes: int = 3,
+) -> ModelRun:
+    """Ask again for what replies left out, in batches of half the size each time.
+
+    A smaller batch is a different prompt and has a shorter reply, which helps against refusals and
+    cut-off replies. A pass with failed calls is the last, since the client has already retried
+    those. The result counts the calls of all passes; its ``source`` describes the last one.
+    """
+    run = ask_model(keywords, model, log, policy, allowed=allowed)
+    for _ in range(passes - 1):
+        if run.failed_calls or not run.unanswered:
+            break
+        policy = replace(policy, batch_size=max(policy.batch_size // 2, 1))
+        again = ask_model(keywords, model, log, policy, allowed=allowed)
+        run = replace(again, calls=run.calls + again.calls)
+    return run
 
 
 def _instalments(keywords: DataFrame, count: int, policy: CallPolicy) -> Iterator[DataFrame]:
@@ -141,11 +177,12 @@ def run_classification(
     batch_size: int = CallPolicy.batch_size,
     concurrency: int = CallPolicy.concurrency,
     calls_per_commit: int = CallPolicy.calls_per_commit,
+    csv_format: CsvFormat = CsvFormat(),
 ) -> ModelRun:
     """Classify the keywords of a CSV. Run it again with the same log to resume."""
     policy = CallPolicy(batch_size, concurrency, calls_per_commit)
-    keywords = read_keyword_list(spark, keyword_file)
-    return ask_model(keywords, model, ResponseLog(spark, response_log), policy)
+    keywords = read_keyword_list(spark, keyword_file, csv_format)
+    return ask_persistently(keywords, model, ResponseLog(spark, response_log), policy)
 
 
 def ask_once_per_form(

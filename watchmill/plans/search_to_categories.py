@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill import files
-from watchmill.domain import Period
-from watchmill.errors import IncompleteRunError
+from watchmill.domain import GENRES, Period
 from watchmill.language_models import LanguageModel
 from watchmill.operators.search import vocabulary
 from watchmill.plans.category_comparison import CATEGORY_TABLE, publish_categories
-from watchmill.plans.classification import CallPolicy, ask_model
+from watchmill.plans.classification import CallPolicy, ask_persistently
 from watchmill.plans.search_comparison import compare_folders
 from watchmill.sources.database import Database
+from watchmill.sources.logs import period_files
 from watchmill.sources.response_log import ResponseLog
+from watchmill.sources.tables import digest
 
 logger = logging.getLogger(__name__)
 
+PUBLISHED_CATEGORIES = (*GENRES, "Other")
+
 
 def _stage(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Read a stage's stored result, computing it first unless an earlier run finished it."""
@@ -41,31 +44,36 @@ def run_search_to_categories(
     database: Database,
     table: str = CATEGORY_TABLE,
     policy: CallPolicy = CallPolicy(),
+    allow_gaps: bool = False,
+    allowed: Collection[str] | None = PUBLISHED_CATEGORIES,
 ) -> DataFrame:
     """Build and publish the category table of two periods.
 
-    Run it again with the same ``work_folder`` to resume. Stages are stored per pair of periods,
-    while the response log is shared, so next month's run asks only about next month's new
-    keywords. If any call fails, the published table is left as it was.
+    Run it again with the same ``work_folder`` to resume. Stages are stored under a digest of the
+    files that they read, so a late folder or another log makes the run start over. The response
+    log is shared, so even then only new keywords are asked about.
+
+    A reply that is none of the ``allowed`` categories, such as half of one, is no answer. While any
+    keyword is unanswered the published table is left as it was, unless ``allow_gaps`` is set.
     """
     database.check()
     labels = (previous.label, current.label)
     run_name = "_".join(f"{period.prefix}-{period.label}" for period in (previous, current))
     run_folder = files.join(work_folder, run_name)
+    earlier, later = (period_files(spark, log_folder, each.prefix) for each in (previous, current))
+    stages = files.join(run_folder, f"input-{digest(earlier.union(later))}")
 
     comparison = _stage(
         spark,
-        files.join(run_folder, "comparison"),
+        files.join(stages, "comparison"),
         lambda: compare_folders(spark, log_folder, previous, current),
     )
     keywords = _stage(
-        spark, files.join(run_folder, "vocabulary"), lambda: vocabulary(comparison, labels)
+        spark, files.join(stages, "vocabulary"), lambda: vocabulary(comparison, labels)
     )
     log = ResponseLog(spark, files.join(work_folder, "responses"))
-    run = ask_model(keywords, model, log, policy)
-    if run.failed_calls:
-        raise IncompleteRunError(
-            f"{run.failed_calls} of {run.calls} model calls failed; see the errors in {log.folder}"
-        )
+    run = ask_persistently(keywords, model, log, policy, allowed)
+    if not allow_gaps:
+        run.require_complete()
     export_folder = files.join(run_folder, "categories")
     return publish_categories(comparison, run.answers, labels, export_folder, database, table)
