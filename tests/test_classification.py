@@ -8,6 +8,7 @@ import sys
 import urllib.error
 import urllib.request
 from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext, cloudpickle
@@ -195,12 +196,59 @@ def test_the_log_exports_as_a_label_file(spark, keywords, log, tmp_path):
     assert_rows(read_dictionary(spark, str(tmp_path / "labels")), ANSWERS.items())
 
 
-def test_stand_ins_say_who_answered(spark, odd_data):
+@pytest.mark.parametrize("query", [queries.model_genres, queries.model_titles])
+def test_queries_for_a_real_model_refuse_to_run_without_one(spark, odd_data, query):
+    with pytest.raises(ConfigurationError):
+        query(spark, odd_data)
+
+
+def test_queries_for_a_real_model_return_its_answers(spark, odd_data, monkeypatch):
+    class FakedEndpoint(ChatEndpoint):
+        """The real client, with the HTTP layer replaced in the task that runs it."""
+
+        def complete(self, prompt, sampling):
+            def urlopen(request, timeout):
+                sent = json.loads(request.data)["messages"][-1]["content"]
+                answer = "A Title" if "### title" in sent else "News"
+                content = "\n".join(f"{keyword} ### {answer}" for keyword in asked_keywords(sent))
+                reply = {"choices": [{"message": {"content": content}}]}
+                return io.BytesIO(json.dumps(reply).encode())
+
+            with mock.patch("urllib.request.urlopen", urlopen):
+                return super().complete(prompt, sampling)
+
+    endpoint = FakedEndpoint("http://model.invalid/v1", "small")
+    monkeypatch.setattr(queries, "configured_model", lambda _: endpoint)
     genres = {row[0]: row[1:] for row in queries.model_genres(spark, odd_data).collect()}
     titles = {row[0]: row[1:] for row in queries.model_titles(spark, odd_data).collect()}
     assert sorted(genres) == sorted(titles) == listed(odd_data)
-    assert genres["VTV3"] == ("TV Channel", "new", "stand-in:hints")
-    assert titles["BÓNG ĐÁ ANH"] == ("Bóng đá anh", "new", "stand-in:tidy")
+    assert genres["VTV3"] == ("News", "new", "small")
+    assert titles["BÓNG ĐÁ ANH"] == ("A Title", "new", "small")
+
+
+def test_prompts_show_the_most_searched_agreed_keywords(spark, data_dir):
+    fits = r"""NOT regexp_matches(keyword, '[#"\r\n]')"""
+    chosen = f"""
+        WITH {sql.ENTRIES}, {sql.SEARCHES}, agreed AS (
+            SELECT keyword, min(category) AS genre FROM entries WHERE {sql.GIVES_GENRE} AND {fits}
+            GROUP BY keyword HAVING count(DISTINCT category) = 1
+        )
+        SELECT keyword || ' ### ' || genre FROM searches JOIN agreed USING (keyword)
+        GROUP BY keyword, genre
+        QUALIFY row_number() OVER (PARTITION BY genre ORDER BY count(*) DESC, keyword) = 1
+        ORDER BY count(*) DESC, keyword LIMIT 7
+    """
+    unlabelled = f"""
+        WITH {sql.GENRES}, {sql.LISTED_KEYWORDS}
+        SELECT keyword FROM listed ANTI JOIN genres USING (keyword) WHERE {fits}
+    """
+    examples, asked = ([row[0] for row in sql_rows(s, data_dir)] for s in (chosen, unlabelled))
+    batches = queries.worked_example_prompts(spark, data_dir).collect()
+    assert sorted(keyword for batch in batches for keyword in batch["keywords"]) == sorted(asked)
+    assert len(batches) <= 2 * math.ceil(len(asked) / 100)
+    for _, keywords, shown, prompt in batches:
+        assert shown == examples and set(examples) <= set(prompt.split("\n"))
+        assert asked_keywords(prompt) == keywords and all(genre in prompt for genre in GENRES)
 
 
 @pytest.fixture

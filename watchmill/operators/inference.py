@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchmill.domain import LABEL_DELIMITER
+from watchmill.functions.labels import fits_answer_line
 from watchmill.language_models import LanguageModel, ModelCaller, Sampling
-from watchmill.prompts import GENRE_INSTRUCTIONS
+from watchmill.operators.labels import genre_votes
+from watchmill.operators.ranking import best_per_group
+from watchmill.operators.search import distinct_keywords, usable_keywords
+from watchmill.prompts import GENRE_INSTRUCTIONS, genre_instructions
 from watchmill.sources import schemas
+from watchmill.workspace import materialize
 
 DEFAULT_BATCH_SIZE = 100
 
@@ -41,6 +47,36 @@ def render_prompts(batches: DataFrame, instructions: str = GENRE_INSTRUCTIONS) -
     return batches.withColumn("prompt", prompt)
 
 
+def prompts_with_examples(
+    keywords: DataFrame,
+    entries: DataFrame,
+    searches: DataFrame,
+    examples: int = 7,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+) -> DataFrame:
+    """Prompts for the keywords to which no entry gives a genre, with ``examples`` from the rest.
+
+    An example is the most searched keyword of its genre among those whose entries agree, and the
+    most searched of these come first. Keywords that fit no answer line are neither asked nor shown.
+    """
+    sendable = fits_answer_line(F.col("keyword"))
+    labelled = materialize(
+        genre_votes(entries)
+        .where(sendable)
+        .groupBy("keyword")
+        .agg(F.when(F.min("genre") == F.max("genre"), F.min("genre")).alias("genre"))
+    )
+    agreed = usable_keywords(searches).groupBy("keyword").count().join(labelled.dropna(), "keyword")
+    order = [F.desc("count"), "keyword"]
+    chosen = best_per_group(agreed, ["genre"], order).orderBy(*order).take(examples)
+    lines = [f"{row['keyword']} {LABEL_DELIMITER} {row['genre']}" for row in chosen]
+
+    open_keywords = distinct_keywords(keywords).where(sendable).join(labelled, "keyword", "anti")
+    batches = batch_keywords(materialize(open_keywords), batch_size)
+    shown = batches.withColumn("examples", F.lit(lines).cast("array<string>"))
+    return render_prompts(shown, genre_instructions(lines))
+
+
 def call_model(
     prompts: DataFrame, model: LanguageModel, concurrency: int, sampling: Sampling = Sampling()
 ) -> DataFrame:

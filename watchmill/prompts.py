@@ -1,5 +1,7 @@
 """What the language model is asked. A prompt is one of these texts plus a JSON array."""
 
+from collections.abc import Sequence
+
 from watchmill.domain import GENRE_HINTS, GENRES, LABEL_DELIMITER
 
 _SETTING = """\
@@ -9,11 +11,31 @@ accents or spaces."""
 
 _HINTS = "\n".join(f"- {', '.join(terms)}: {genre}" for genre, terms in GENRE_HINTS.items())
 
-GENRE_INSTRUCTIONS = f"""\
+_REPAIRS = """\
+- "ngoaihanganh" lacks spaces and accents: Ngoại hạng Anh
+- "tay du kyy" has a slip: Tây Du Ký
+- "ha canh noi a" is cut short: Hạ cánh nơi anh"""
+
+# Answer lines to show when none are chosen from the service's own labels.
+DEFAULT_EXAMPLES = (
+    f"ngoaihanganh {LABEL_DELIMITER} Sports",
+    f"tay du kyy {LABEL_DELIMITER} C Drama",
+    f"ha canh noi a {LABEL_DELIMITER} K Drama",
+    f"THOI SU 19h {LABEL_DELIMITER} News",
+    f"tao quan 2020 {LABEL_DELIMITER} Comedy",
+)
+
+
+def genre_instructions(examples: Sequence[str] = DEFAULT_EXAMPLES) -> str:
+    """The request for genres, with some answer lines as worked examples."""
+    shown = "\n".join(["", "Answers to other keywords looked like this:", *examples, ""])
+    return f"""\
 {_SETTING}
 
 For each keyword, first repair its spelling, accents and word breaks in your head. Then recognise
 the title, channel, team or topic that was meant. Then choose the nearest genre, even if unsure.
+Some repairs:
+{_REPAIRS}
 
 The only genres are: {", ".join(GENRES)}.
 
@@ -24,7 +46,10 @@ Chinese, K Drama if it is Korean, and otherwise Drama.
 
 Answer with one line per keyword and nothing else. Repeat the original keyword, unrepaired:
 keyword {LABEL_DELIMITER} category
-"""
+{shown if examples else ""}"""
+
+
+GENRE_INSTRUCTIONS = genre_instructions()
 
 TITLE_INSTRUCTIONS = f"""\
 {_SETTING}

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchmill.errors import ConfigurationError
 from watchmill.functions.labels import fits_answer_line
-from watchmill.language_models import HintModel, LanguageModel, TidyModel, configured_model
+from watchmill.language_models import HintModel, LanguageModel, configured_model
 from watchmill.operators import inference
 from watchmill.operators.search import distinct_keywords
 from watchmill.plans.classification import (
@@ -24,8 +23,6 @@ from watchmill.sources.data_folder import DataFolder
 from watchmill.sources.response_log import ResponseLog
 from watchmill.workspace import scratch_folder
 
-logger = logging.getLogger(__name__)
-
 
 def classify_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every searched keyword with the genre that the lexical hints alone give it."""
@@ -56,6 +53,13 @@ def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.render_prompts(inference.batch_keywords(sendable))
 
 
+def worked_example_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prompts for the keywords without a genre, showing seven well-known ones as examples."""
+    data = DataFolder(spark, data_dir)
+    keywords = data.table("keyword_list")
+    return inference.prompts_with_examples(keywords, data.entries(), data.searches())
+
+
 def _stand_in_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     concurrency = CallPolicy.unthrottled(spark).concurrency
     return inference.call_model(render_prompts(spark, data_dir), HintModel(), concurrency)
@@ -135,31 +139,20 @@ FROM spellings WINDOW best AS (PARTITION BY title ORDER BY answer IS NULL, n DES
 """
 
 
-def _model_or(spark: SparkSession, stand_in: LanguageModel) -> tuple[LanguageModel, CallPolicy]:
+def _required_model(spark: SparkSession) -> LanguageModel:
     model = configured_model(spark)
-    if model is not None:
-        return model, CallPolicy()
-    logger.warning("No model.url is set: the answers come from %s", stand_in.name)
-    return stand_in, CallPolicy.unthrottled(spark)
+    if model is None:
+        raise ConfigurationError("This query needs a language model: set model.url and model.name")
+    return model
 
 
 def model_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ask the configured language model for the nearest genre of every listed keyword.
-
-    Without one the offline stand-in answers, which the column ``model`` shows.
-    """
-    keywords = DataFolder(spark, data_dir).table("keyword_list")
-    model, policy = _model_or(spark, HintModel())
-    log = ResponseLog(spark, scratch_folder(spark, "responses"))
-    return choose_genres(keywords, model, log, policy)
+    """Ask the configured language model for the nearest genre of every listed keyword."""
+    model, keywords = _required_model(spark), DataFolder(spark, data_dir).table("keyword_list")
+    return choose_genres(keywords, model, ResponseLog(spark, scratch_folder(spark, "responses")))
 
 
 def model_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ask the configured language model for the title behind every listed keyword.
-
-    Without one the offline stand-in answers, which the column ``model`` shows.
-    """
-    keywords = DataFolder(spark, data_dir).table("keyword_list")
-    model, policy = _model_or(spark, TidyModel())
-    log = ResponseLog(spark, scratch_folder(spark, "responses"))
-    return repair_titles(keywords, model, log, policy)
+    """Ask the configured language model for the title behind every listed keyword."""
+    model, keywords = _required_model(spark), DataFolder(spark, data_dir).table("keyword_list")
+    return repair_titles(keywords, model, ResponseLog(spark, scratch_folder(spark, "responses")))
