@@ -1,6 +1,8 @@
 """The learned models against simple baselines on held-out rows, and against plain loops."""
 
 import hashlib
+import re
+import unicodedata
 from collections import Counter, defaultdict
 from itertools import count
 
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, frame, sql_rows
 from watchmill.domain import APRIL, DEFAULT_RULES, GENRES, JULY, JUNE, MAY
+from watchmill.learning.accents import restore_accents
 from watchmill.learning.keyword_genres import label_all_keywords, load_genre_model, predict_genres
 from watchmill.learning.lapse import lapse_risk
 from watchmill.learning.next_genre import predict_next_genre
@@ -206,3 +209,36 @@ def test_spreading_goes_on_until_nothing_changes(spark):
     genres = Lookup(frame(spark, "keyword string, genre string", [("k0", "News")]), "keyword")
     spread = spread_genres(frame(spark, "user_id string, keyword string", searches), genres)
     assert_rows(spread, [(f"k{n}", "News", n) for n in range(5)] + [("island", None, None)])
+
+
+def form_of(keyword):
+    return re.sub("[^a-z0-9]", "", unicodedata.normalize("NFD", keyword.lower().replace("đ", "d")))
+
+
+def test_restored_spellings_keep_their_form_and_recover_held_out_words(spark, data_dir):
+    spellings = defaultdict(Counter)
+    for (keyword,) in sql_rows("SELECT keyword FROM search_log WHERE keyword NOT NULL", data_dir):
+        spelling = unicodedata.normalize("NFC", keyword.strip(" ").lower())
+        accents = re.findall(r"[đ\u0300-\u036f]", unicodedata.normalize("NFD", spelling))
+        spellings[form_of(keyword)].update([spelling] * bool(accents))
+    spellings.pop("", None)
+
+    rows, scores = queries.keyword_accent_restoration(spark, data_dir).collect(), []
+    assert sorted(row["form"] for row in rows) == sorted(spellings)
+    for form, split, known, restored in rows:
+        counts = spellings[form]
+        assert known == min(counts, key=lambda each: (-counts[each], each), default=None)
+        assert split == (split_of(form) if known else "unknown") and form_of(restored) == form
+        assert restored == unicodedata.normalize("NFC", restored.strip(" ").lower())
+        if split == "test":
+            words = set(known.split(" ")) - {""}
+            scores.append(len(words & set(restored.split(" "))) / len(words))
+    assert len(scores) < ENOUGH_ROWS or np.mean(scores) >= 0.45
+
+
+def test_held_out_spellings_teach_nothing(spark):
+    taught = next(f"bóng đá {n}" for n in count() if split_of(f"bongda{n}") == "train")
+    held_out = next(f"bông đa hài {n}" for n in count() if split_of(f"bongdahai{n}") == "test")
+    searches = frame(spark, "keyword string", zip([taught, held_out, held_out, "HAIBONGDA"]))
+    unknown = restore_accents(searches).where("split = 'unknown'")
+    assert_rows(unknown, [("haibongda", "unknown", None, "hai bóng đá")])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.domain import APRIL, JULY, JUNE, MAY
+from watchmill.learning.accents import restore_accents
 from watchmill.learning.keyword_genres import label_all_keywords
 from watchmill.learning.lapse import lapse_risk
 from watchmill.learning.next_genre import predict_next_genre
@@ -49,3 +50,8 @@ def next_genre_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new keywords for each June searcher, from what similar users searched in June."""
     return recommend_keywords(DataFolder(spark, data_dir).searches(JUNE))
+
+
+def keyword_accent_restoration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accents and word breaks for every searched form, learned from accented searches."""
+    return restore_accents(DataFolder(spark, data_dir).searches())
