@@ -40,12 +40,13 @@ def overlaps_by_sliding(rows, items):
                 (place + shift, place)
                 for shift, equal in diagonals.items()
                 for first in equal
-                if len(window := [place for place in equal if first <= place < first + 16]) >= needed
+                if len(window := [each for each in equal if first <= each < first + 16]) >= needed
                 for place in window
             }
             if matched:
                 count, size = len({place for _, place in matched}), len(item_words)
-                yield doc_id, item_id, size, count, count / size, min(matched)[0], max(matched)[0] + 1
+                start, end = min(matched)[0], max(matched)[0] + 1
+                yield doc_id, item_id, size, count, count / size, start, end
 
 
 @pytest.mark.parametrize("block_words", [1_000_000, 150])

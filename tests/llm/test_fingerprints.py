@@ -13,7 +13,8 @@ from watchmill.llm.fingerprints import Fingerprinter, as_hex
 def estimates(spark, method, pairs):
     rows = frame(spark, "number int, a string, b string", [(n, *p) for n, p in enumerate(pairs)])
     prints = rows.select("number", *(method.fingerprint(name).alias(name) for name in "ab"))
-    return [value for _, value in sorted(prints.select("number", method.likeness("a", "b")).collect())]
+    found = prints.select("number", method.likeness("a", "b")).collect()
+    return [value for _, value in sorted(found)]
 
 
 @pytest.mark.parametrize("bits", [1, 4])

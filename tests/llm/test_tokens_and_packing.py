@@ -54,7 +54,8 @@ def test_sequences_unpack_to_the_documents(spark, encode, as_if_large):
         ids = np.frombuffer(sequence.ids, "<u4")
         assert len(ids) == sequence.length <= 64
         parts = np.split(ids, [piece.offset for piece in sequence.pieces[1:]])
-        pieces.update((p.doc_id, p.piece, *part.tolist()) for p, part in zip(sequence.pieces, parts))
+        for (_, doc_id, piece), part in zip(sequence.pieces, parts):
+            pieces[(doc_id, piece, *part.tolist())] += 1
 
     expected = Counter()
     for doc_id, value in ROWS:

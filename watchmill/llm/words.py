@@ -42,8 +42,8 @@ class Words:
 
     def characters(self, text: int, first: int, end: int) -> tuple[int, int]:
         """The code point range that a text's words from ``first`` up to ``end`` occupy."""
-        origin, skipped = self.origins[text], self.bounds[text]
-        return int(self.starts[skipped + first] - origin), int(self.ends[skipped + end - 1] - origin)
+        origin, own = self.origins.item(text), self.of(text)
+        return self.starts[own].item(first) - origin, self.ends[own].item(end - 1) - origin
 
 
 def split_words(texts: Sequence[str]) -> Words:
