@@ -1,4 +1,9 @@
-"""Running array code over text columns in slices of bounded size."""
+"""Running array code over text columns in slices of bounded size.
+
+Making one of these column functions also limits the session's Arrow batches to a few megabytes,
+unless it has chosen a size. Spark's default batch of documents is held several times over, outside
+the executor's heap, and the workers do not give that memory back.
+"""
 
 from __future__ import annotations
 
@@ -9,13 +14,26 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 _SLICE_BYTES = 1 << 19
 _ROW_BYTES = 64
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Keep the batches that Python tasks get small, if the session has no setting of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system, since a worker outlives its task and may then idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_slices(column: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[list[str]]:
@@ -34,12 +52,14 @@ def per_text(
     compute: Callable[[list[str]], Any], returns: str, slice_bytes: int = _SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
     """Turn a function from a list of texts to one value for each into a column function."""
+    limit_arrow_batches(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def over_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             for texts in text_slices(column, slice_bytes):
                 yield pa.array(compute(texts), kind)
+        release_memory()
 
     return F.arrow_udf(over_texts, returns)
 
@@ -49,10 +69,13 @@ def per_row(compute: Callable[..., Any], returns: str) -> Callable[..., Column]:
 
     Scalars let the function view a long array without making a Python object of each element.
     """
+    limit_arrow_batches(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def over_rows(*columns: pa.Array) -> pa.Array:
-        return pa.array([compute(*row) for row in zip(*columns)], kind)
+        values = pa.array([compute(*row) for row in zip(*columns)], kind)
+        release_memory()
+        return values
 
     # Marked so that a filter on the result does not evaluate it a second time.
     return F.arrow_udf(over_rows, returns).asNondeterministic()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.errors import ConfigurationError
-from watchmill.llm.batches import per_text, text_slices
+from watchmill.llm.batches import limit_arrow_batches, per_text, release_memory, text_slices
 from watchmill.llm.words import Words, hash_ranges, ranges, split_words
 
 UNDETERMINED = "und"
@@ -144,6 +144,7 @@ def learn_languages(labelled: DataFrame, max_languages: int = 256) -> LanguagePr
     examples = labelled.select(F.col("lang").cast("string"), "text").dropna()
     if labelled.select("lang").dropna().distinct().count() > max_languages:
         raise ConfigurationError(f"The labels name more than {max_languages} languages")
+    limit_arrow_batches(labelled.sparkSession)
     totals = (
         examples.mapInArrow(_count_features, "lang string, slot int, count bigint")
         .groupBy("lang", "slot")
@@ -243,6 +244,7 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 sizes = np.diff(found.feature_starts, append=len(found.features))
                 np.add.at(own, found.features, np.repeat(uses, sizes))
                 np.add.at(own, _FEATURES + found.scripts, uses)
+    release_memory()
     for language, own in counts.items():
         used = np.flatnonzero(own).astype(np.int32)
         names = pa.repeat(language, len(used))

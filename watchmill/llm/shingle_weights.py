@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from watchmill.functions.expressions import or_zero
-from watchmill.llm.batches import text_slices
+from watchmill.llm.batches import release_memory, text_slices
 from watchmill.llm.words import owners, shingles
 from watchmill.session import shuffle_partitions
 
@@ -78,6 +78,8 @@ def map_vectors(
         counted = _Chunk(chunk["text"], shingle_words)
         frequencies = _joined(answers.sort_by("share")["frequencies"], "<f4")
         described = pa.array(list(describe(counted.vectors(frequencies, rows))), description_type)
+        del counted
+        release_memory()
         return pa.table({"doc": chunk["doc"], "described": described})
 
     # Both uses of the chunks read the same shuffle.
