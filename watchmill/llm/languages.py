@@ -95,8 +95,8 @@ class LanguageProfiles:
 
     def label(self, texts: Sequence[str], switch_penalty: float) -> list[tuple]:
         """The language, score and spans of each text."""
-        words, names = split_words(texts), self.languages
-        if not names or not len(words.hashes):
+        words = split_words(texts)
+        if not self.languages or not len(words.hashes):
             return [(UNDETERMINED, 0.0, [])] * len(texts)
         vocabulary = _vocabulary(words)
         candidates = self.writes[:, vocabulary.scripts] & (vocabulary.letters > 0)
@@ -107,17 +107,21 @@ class LanguageProfiles:
             letters = vocabulary.letters[entries]
             if not letters.any():
                 return UNDETERMINED, 0.0, []
-            word_scores = scores.take(entries, axis=1)
+            written = np.bincount(vocabulary.scripts[entries], letters, _SCRIPTS) > 0
+            possible = self.writes[:, written].any(axis=1)
+            states = np.flatnonzero(possible) if possible.any() else [0]
+            word_scores = scores.take(entries, axis=1)[states]
             spans = best_path(word_scores, switch_penalty)
             labels = np.repeat([span[2] for span in spans], [end - at for at, end, _ in spans])
             main = np.bincount(labels, letters).argmax()
-            own = (labels == main) & candidates[main, entries]
+            own = (labels == main) & candidates[states[main], entries]
             evidence = word_scores.sum(axis=1, where=own, dtype=float)
             certainty = np.exp(evidence[main] - np.logaddexp.reduce(evidence))
+            names = [self.languages[state] for state in states]
             return (
                 names[main],
                 float(certainty * letters[own].sum() / letters.sum()),
-                [(*words.characters(text, at, end), names[lang]) for at, end, lang in spans],
+                [(*words.characters(text, at, end), names[state]) for at, end, state in spans],
             )
 
         return [verdict(text) for text in range(len(texts))]

@@ -36,6 +36,8 @@ def default_vocabulary() -> str:
 class Encoder:
     """Encodes texts without adding special tokens. The vocabulary travels with the tasks.
 
+    As in the library itself, a special token that a text spells out becomes that token's id.
+
     A plain byte-level vocabulary never lets a token run from one word into the next. Each task
     then encodes a word once and remembers its ids, which is several times faster.
     """
