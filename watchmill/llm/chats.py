@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from watchmill.errors import ConfigurationError
 from watchmill.functions.expressions import or_zero
+from watchmill.llm.jobs import stored_result
+from watchmill.operators.lookup import Lookup
 from watchmill.workspace import materialize
 
 TURNS_PER_PART = 1024
@@ -59,29 +61,37 @@ def rotate_perspectives(
     never learned. A conversation of more than ``turns_per_part`` turns comes in parts, numbered
     from 0, that join up to its whole text, so no task has to hold all of it.
 
-    Turns are ordered by ``turn``, null last, then by speaker and the MD5 of the text. Repeated rows
+    Turns are ordered by ``turn``, null last, then by speaker and a hash of the text. Repeated rows
     count once. A null text is empty, and long texts stay whole. A null speaker is a user without a
     name and no participant; a conversation without participants has no row. Rows without a
     ``conv_id`` form one conversation. Other columns are ignored, and no turns give no rows.
     """
     if turns_per_part < 1:
         raise ConfigurationError("A part must hold at least one turn")
-    turns = conversations.select(
-        F.struct("conv_id").alias("conversation"),
+    text = F.coalesce("text", F.lit(""))
+    position = F.struct(
+        F.isnull("turn").alias("unnumbered"),
         "turn",
         F.col(speaker).cast("string").alias("speaker"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        F.xxhash64(text).alias("digest"),
     )
-    numbered = _number_turns(turns.distinct())
-    numbered = materialize(numbered.withColumn("part", F.floor(F.col("place") / turns_per_part)))
-
-    said = F.struct("place", "speaker", template.plain(F.col("text")).alias("text"))
-    parts = numbered.groupBy("conversation", "part").agg(
-        F.sort_array(F.collect_list(said)).alias("turns")
+    turns = conversations.select(
+        F.struct("conv_id").alias("conversation"), position.alias("position"), text.alias("text")
+    )
+    numbered = _assign_parts(turns.drop("text").distinct(), turns_per_part)
+
+    # Few turns lie beyond a first part, so the texts are usually shuffled only once.
+    key = F.struct("conversation", "position")
+    later = Lookup(numbered.where(F.col("part") > 0).select(key.alias("key"), "part"), "key")
+    said = F.struct("position", "position.speaker", template.plain(F.col("text")).alias("text"))
+    parts = (
+        later.attach(turns, key)
+        .groupBy("conversation", or_zero("part").alias("part"))
+        .agg(F.sort_array(F.collect_set(said)).alias("turns"))
     )
     views = (
-        numbered.where(F.col("speaker") != template.system)
-        .select("conversation", F.col("speaker").alias("participant"))
+        numbered.select("conversation", F.col("position.speaker").alias("participant"))
+        .where(F.col("participant") != template.system)
         .distinct()
         .join(numbered.groupBy("conversation").agg(F.max("part").alias("last")), "conversation")
         .withColumn("part", F.explode(F.sequence(F.lit(0), "last")))
@@ -89,14 +99,11 @@ def rotate_perspectives(
     return _render(parts.join(views, ["conversation", "part"]), template)
 
 
-def _number_turns(turns: DataFrame) -> DataFrame:
-    """Give each turn its ``place`` in the conversation, from 0, in ordered blocks of even size."""
-    order = [F.col("turn").asc_nulls_last(), "speaker", "digest"]
-    blocks = materialize(
-        turns.withColumn("digest", F.md5("text"))
-        .repartitionByRange("conversation", *order)
-        .withColumn("block", F.spark_partition_id())
-    )
+@stored_result
+def _assign_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Give each turn its ``part``, by numbering the turns in ordered blocks of even size."""
+    ordered = turns.repartitionByRange("conversation", "position")
+    blocks = materialize(ordered.withColumn("block", F.spark_partition_id()))
     through_block = F.sum("count").over(Window.partitionBy("conversation").orderBy("block"))
     # Only a block's first conversation can have begun earlier, so this has a row per block at most.
     continued = (
@@ -105,9 +112,10 @@ def _number_turns(turns: DataFrame) -> DataFrame:
         .select("conversation", "block", (through_block - F.col("count")).alias("before"))
         .where(F.col("before") > 0)
     )
-    in_block = F.row_number().over(Window.partitionBy("conversation", "block").orderBy(*order))
+    in_block = F.row_number().over(Window.partitionBy("conversation", "block").orderBy("position"))
+    part = F.floor((or_zero("before") + in_block - 1) / turns_per_part).alias("part")
     return blocks.join(F.broadcast(continued), ["conversation", "block"], "left").select(
-        "conversation", "speaker", "text", (or_zero("before") + in_block - 1).alias("place")
+        "conversation", "position", part
     )
 
 
