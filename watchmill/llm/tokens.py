@@ -21,6 +21,8 @@ ENCODING_SLICE_BYTES = 1 << 21
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
 _MOST_REMEMBERED_BYTES = 1 << 25
+# Encodings are bulky, and a few at a time stay in the processor's cache.
+_TEXTS_AT_ONCE = 256
 _ID_LISTS = pa.list_(pa.uint32())
 # In UTF-8, the last byte but one of every white space character beyond ASCII is one of these.
 _BLANK_PREFIXES = bytes([0x80, 0x81, 0x9A, 0xC2])
@@ -77,8 +79,12 @@ class Encoder:
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+        lists_of_ids = [pa.array([], _ID_LISTS)]
+        for first in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = texts[first : first + _TEXTS_AT_ONCE]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            lists_of_ids.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
+        return pa.concat_arrays(lists_of_ids)
 
 
 def _keeps_words_apart(definition: dict) -> bool:
