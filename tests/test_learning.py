@@ -17,6 +17,7 @@ from watchmill.learning.keyword_genres import label_all_keywords, load_genre_mod
 from watchmill.learning.lapse import lapse_risk
 from watchmill.learning.next_genre import predict_next_genre
 from watchmill.learning.recommendations import recommend_keywords
+from watchmill.learning.segments import segment_users
 from watchmill.learning.spreading import spread_genres
 from watchmill.learning.training import holdout_split
 from watchmill.operators.labels import keyword_genres
@@ -25,6 +26,7 @@ from watchmill.queries import predictions as queries
 from watchmill.queries import sql_fragments as sql
 from watchmill.queries.genres import TOP_GENRE_PER_USER_SQL
 from watchmill.sources.data_folder import DataFolder
+from watchmill.workspace import materialize
 
 # Accuracy on fewer held-out rows than this is mostly luck.
 ENOUGH_ROWS = 100
@@ -151,7 +153,7 @@ def test_next_genre_ignores_held_out_outcomes(spark, small_data):
     assert_rows(blind.drop("July_Genre"), full.drop("July_Genre"))
 
 
-def test_suggestions_are_new_complete_and_about_as_good_as_the_most_popular(spark, data_dir):
+def test_suggestions_are_new_complete_and_better_than_the_most_popular(spark, data_dir):
     june, july = (keywords_by_user(data_dir, f"month = '{p.prefix}'") for p in (JUNE, JULY))
     audiences = Counter(keyword for keywords in june.values() for keyword in keywords)
     popular = sorted(audiences, key=lambda keyword: (-audiences[keyword], keyword.encode()))
@@ -170,7 +172,7 @@ def test_suggestions_are_new_complete_and_about_as_good_as_the_most_popular(spar
         hits += len(keywords & july.get(user, set()))
         baseline_hits += len(set(baseline) & july.get(user, set()))
     if baseline_hits >= ENOUGH_ROWS:
-        assert hits >= 0.75 * baseline_hits
+        assert hits >= 1.05 * baseline_hits
 
 
 def test_suggestions_follow_a_users_own_circle(spark):
@@ -181,6 +183,19 @@ def test_suggestions_follow_a_users_own_circle(spark):
     assert_rows(for_new_fan, [(1, "cup"), (2, "soap")])
 
 
+def test_users_without_a_popular_keyword_join_those_who_share_their_others(spark):
+    circles = {"sport": ("league", "cup", "derby"), "drama": ("soap", "saga", "epic")}
+    searches = [
+        (f"{circle} {n}", keyword)
+        for circle, (first, *others) in circles.items()
+        for n, keywords in enumerate([[first]] * 3 + [[first, *others]] * 4 + [[*others, circle]])
+        for keyword in keywords
+    ]
+    searched = materialize(frame(spark, "user_id string, keyword string", searches))
+    found = segment_users(searched, 2).groupBy(F.substring("user_id", 1, 5), "segment").count()
+    assert_rows(found, [("sport", 0, 8), ("drama", 1, 8)])
+
+
 def spread_by_hand(searched, genres):
     def commonest(votes):
         return min(Counter(votes).items(), key=lambda item: (-item[1], item[0]))[0]

@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchmill.learning.segments import segment_users
 from watchmill.operators.lookup import Lookup
 from watchmill.operators.ranking import running_totals, top_per_group
 from watchmill.operators.search import searcher_keywords
-from watchmill.workspace import materialize, materialize_measured
+from watchmill.workspace import materialize
 
 _RANKS_PER_ROW = 1_000
-_FEATURES = 2_048
 
 
 def recommend_keywords(
-    searches: DataFrame, places: int = 10, segments: int = 8, prior_users: int = 10
+    searches: DataFrame, places: int = 10, segments: int = 16, prior_users: int = 10
 ) -> DataFrame:
     """Each signed-in user's best keywords among those that only others have searched.
 
@@ -33,7 +29,7 @@ def recommend_keywords(
     searched = materialize(searcher_keywords(searches))
     segment = F.col("segment")
     members = F.array(*(F.count_if(segment == number) for number in range(segments)))
-    users = Lookup(_segment_users(searched, segments), "user_id", sizes=members)
+    users = Lookup(segment_users(searched, segments), "user_id", sizes=members)
     own = materialize(users.attach(searched, names=["segment"], stored=True))
 
     sizes = users.measures["sizes"]
@@ -58,24 +54,6 @@ def recommend_keywords(
     return named.select("user_id", "place", "keyword", "score")
 
 
-def _segment_users(searched: DataFrame, segments: int) -> DataFrame:
-    """Each user's number of ``known`` keywords, and their ``segment`` by k-means.
-
-    Keywords are hashed to a fixed number of features, which bounds the row of a busy account.
-    """
-    slots = F.collect_set(F.pmod(F.xxhash64("keyword"), F.lit(4 * _FEATURES))).alias("slots")
-    histories = searched.groupBy("user_id").agg(F.count("*").alias("known"), slots)
-    bags = HashingTF(numFeatures=_FEATURES, inputCol="slots", outputCol="bag").transform(histories)
-    vectors = Normalizer(inputCol="bag", outputCol="features").transform(bags)
-    users, measures = materialize_measured(vectors.drop("slots", "bag"), count=F.count("*"))
-    # Few users get fewer segments, so that nobody is alone in one.
-    segments = min(segments, math.isqrt(measures["count"] // 2))
-    if segments < 2:
-        return users.select("user_id", "known", F.lit(0).alias("segment"))
-    model = KMeans(k=segments, seed=1, maxIter=10, predictionCol="segment").fit(users)
-    return model.transform(users).drop("features")
-
-
 def _first_ranks(users: DataFrame, places: int) -> DataFrame:
     """The ranks 1 to n + ``places`` for each user; a busy account's are shared among tasks."""
     last = F.col("known") + places
