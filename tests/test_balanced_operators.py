@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import accumulate, combinations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,21 @@ def test_identical_rows_of_a_hot_key_are_spread_over_all_tasks(spark, as_if_larg
     assert len(per_task) == 4 and max(per_task.values()) < 2000
 
 
+def test_two_key_columns_are_salted_from_one_stored_copy(spark, as_if_large):
+    rows = [("cold", "hot")] * 4000 + [("hot", None), ("unknown", "cold")]
+    facts = frame(spark, "one string, other string", rows)
+    table = Lookup(frame(spark, "key string, value int", TABLE), "key")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.iterdir())
+    joined = table.attach_each(facts, {"one": {"value": "first"}, "other": {"value": "second"}})
+    assert len(set(shared.iterdir()) - earlier) == 1
+
+    values = {"hot": 1, "cold": 2}
+    assert_rows(joined, [(*keys, *map(values.get, keys)) for keys in rows])
+    per_task = Counter(row[0] for row in joined.select(F.spark_partition_id(), "*").collect())
+    assert len(per_task) == 4 and max(per_task.values()) < 2000
+
+
 def test_broadcasting_goes_by_the_size_of_the_rows_not_of_their_file(spark):
     facts = frame(spark, "key string", FACTS)
     schema = "key string, value string"

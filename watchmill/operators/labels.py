@@ -72,10 +72,9 @@ def lookup_categories(
 ) -> DataFrame:
     """Trim each period's top keyword and add its category. A miss gives null and loses no row."""
     categories = Lookup(dictionary.select("keyword", "category"), "keyword")
-    rows = trim_columns(comparison, winner_columns(labels))
-    for label, winner in zip(labels, winner_columns(labels)):
-        rows = categories.attach(rows, winner, names={"category": f"{label}_Category"})
-    return rows
+    winners = winner_columns(labels)
+    names = {winner: {"category": f"{label}_Category"} for winner, label in zip(winners, labels)}
+    return categories.attach_each(trim_columns(comparison, winners), names)
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
 _PARTS_PER_TASK = 4
 
+# A key of the facts, and the new names of the table's columns that it brings in.
+_Use = tuple[Column | str, Mapping[str, str]]
+
 
 class Lookup:
     """A table with one row per key, stored and measured once and then joined to other tables.
@@ -68,48 +71,67 @@ class Lookup:
             names = [name for name in self.rows.columns if name != self.key]
         if not isinstance(names, Mapping):
             names = {name: name for name in names}
-        table = self.rows.select(
-            F.col(self.key).alias("_key"), *(F.col(old).alias(new) for old, new in names.items())
-        )
-        on = self.key if on is None else on
-        keyed = facts.withColumn("_key", F.col(on) if isinstance(on, str) else on)
+        return self._join(facts, [(self.key if on is None else on, names)], how, stored)
 
-        if self._bytes_of([self.key, *names]) <= _broadcast_limit(facts.sparkSession):
-            return keyed.join(F.broadcast(table), "_key", how).drop("_key")
+    def attach_each(self, facts: DataFrame, names: Mapping[str, Mapping[str, str]]) -> DataFrame:
+        """Left-join several key columns of ``facts``, each with its own ``names`` for the table's.
+
+        Salted joins store the facts once and find the hot keys of all these columns in one pass.
+        """
+        return self._join(facts, list(names.items()), "left", stored=False)
+
+    def _join(self, facts: DataFrame, uses: Sequence[_Use], how: str, stored: bool) -> DataFrame:
+        tables, sizes = {}, []
+        for number, (on, names) in enumerate(uses):
+            key = f"_key{number}"
+            facts = facts.withColumn(key, F.col(on) if isinstance(on, str) else on)
+            tables[key] = self.rows.select(self.key, *names).toDF(key, *names.values())
+            sizes.append(self._bytes_of([self.key, *names]))
+
+        if all(size <= _broadcast_limit(facts.sparkSession) for size in sizes):
+            for key, table in tables.items():
+                facts = facts.join(F.broadcast(table), key, how).drop(key)
+            return facts
         if stored:
-            return _salted_join(keyed, keyed.count(), table, how).drop("_key")
-        keyed, measures = materialize_measured(keyed, count=F.count("*"))
-        return _salted_join(keyed, measures["count"], table, how).drop("_key")
+            return _salted_joins(facts, facts.count(), tables, how)
+        facts, measures = materialize_measured(facts, count=F.count("*"))
+        return _salted_joins(facts, measures["count"], tables, how)
 
     def _bytes_of(self, columns: Sequence[str]) -> int:
         fields = sum(self.measures[f"bytes of {name}"] or 0 for name in columns)
         return fields + self.row_count * _ROW_OVERHEAD_BYTES
 
 
-def _salted_join(facts: DataFrame, fact_rows: int, table: DataFrame, how: str) -> DataFrame:
+def _salted_joins(
+    facts: DataFrame, fact_rows: int, tables: Mapping[str, DataFrame], how: str
+) -> DataFrame:
+    """Join the stored facts to each of ``tables``, on the column under which it is listed."""
     most_hot_keys = _PARTS_PER_TASK * shuffle_partitions(facts.sparkSession)
     part_rows = fact_rows // most_hot_keys + 1
 
-    # Fewer than most_hot_keys keys can hold more than part_rows rows each, and a row here is two
-    # integers, which bounds the broadcast.
+    # For each key column, fewer than most_hot_keys keys can hold more than part_rows rows, and a
+    # row here is two integers, which bounds the broadcast.
     hot_keys = F.broadcast(
-        facts.groupBy(F.xxhash64("_key").alias("_hash"))
+        facts.select(F.explode(F.array(*map(F.xxhash64, tables))).alias("_hash"))
+        .groupBy("_hash")
         .count()
         .where(F.col("count") > part_rows)
         .select("_hash", F.ceil(F.col("count") / part_rows).alias("_parts"))
     )
     parts = F.coalesce("_parts", F.lit(1))
 
-    def salt(side: DataFrame, value: Column) -> DataFrame:
-        marked = side.join(hot_keys, F.xxhash64("_key") == F.col("_hash"), "left")
-        return marked.withColumn("_salt", value).drop("_hash", "_parts", "_position")
+    def salt(side: DataFrame, key: str, value: Column) -> DataFrame:
+        marked = side.join(hot_keys, F.xxhash64(key) == F.col("_hash"), "left")
+        return marked.withColumn("_salt", value).drop("_hash", "_parts")
 
     # A row's place in the stored files separates identical rows and is the same on a retry.
-    position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    scattered = salt(facts.withColumn("_position", position), F.pmod("_position", parts))
-    repeated = salt(table, F.explode(F.sequence(F.lit(0), parts - 1)))
-    # Left to itself, the planner would judge the table by its compressed files and broadcast it.
-    return scattered.join(repeated.hint("merge"), ["_key", "_salt"], how).drop("_salt")
+    rows = facts.withColumn("_position", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    for key, table in tables.items():
+        scattered = salt(rows, key, F.pmod("_position", parts))
+        repeated = salt(table, key, F.explode(F.sequence(F.lit(0), parts - 1)))
+        # Left to itself, the planner would judge the table by its files and broadcast it.
+        rows = scattered.join(repeated.hint("merge"), [key, "_salt"], how).drop(key, "_salt")
+    return rows.drop("_position")
 
 
 def _field_bytes(field: StructField) -> Column:
