@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, frame
+from watchmill import files
 from watchmill.errors import ConfigurationError, IncompleteRunError
 from watchmill.sources.tables import KeyedTable, Versions, replace_partitions, write_triaged
 from watchmill.workspace import materialize, scratch_folder, scratch_scope, shared_folder
@@ -100,3 +101,23 @@ def test_snapshots_of_a_partitioned_table_leave_earlier_partitions_alone(spark,
         assert_rows(table.read(), [("stays", 1), ("moves", 2), ("new", 3)])
         table.upsert(frame(spark, SCHEMA, []))
     assert_rows(table.read(partitions=F.col("value") >= 2), [("moves", 2), ("new", 3)])
+
+
+def test_a_numbered_update_searches_no_earlier_version(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], 1, partition_by="value")
+    for version in (1000, 1001):
+        table.upsert(frame(spark, SCHEMA, [(str(version), version)]), version)
+
+    searched, find = [], files.find
+    monkeypatch.setattr(files, "find", lambda *given: searched.append(given[1]) or find(*given))
+    table.upsert(frame(spark, SCHEMA, [("1001", 1005)]), 1005)
+    assert_rows(table.read(before=1006), [("1000", 1000), ("1001", 1005)])
+    assert searched == [str(tmp_path / "snapshots" / "version=1005")]
+
+
+def test_versions_are_found_across_a_wide_gap(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2)
+    for version, key in ((0, "a"), (500, "b"), (900, "c")):
+        table.upsert(frame(spark, SCHEMA, [(key, version)]), version)
+    assert_rows(table.read(before=900), [("a", 0), ("b", 500)])
+    assert_rows(table.read(before=5000), [("a", 0), ("b", 500), ("c", 900)])

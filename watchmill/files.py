@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +48,20 @@ def find(spark: SparkSession, folder: str, pattern: str, folders_only: bool = Fa
     )
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Declare a folder complete. Unlike ``_SUCCESS``, this depends on no committer setting."""
     file_system, marker = _resolve(spark, join(folder, _FINISHED_MARKER))

@@ -8,6 +8,7 @@ to the storage's retention rules.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 
@@ -22,6 +23,10 @@ from watchmill.workspace import empty_table, read_back
 
 logger = logging.getLogger(__name__)
 
+# Up to so many versions are asked for by number. A listing costs more with every version written.
+_MOST_PROBES = 64
+_PARTITION_LIST = "_PARTITIONS"
+
 
 def digest(rows: DataFrame) -> str:
     """A name for exactly these rows, whatever their order."""
@@ -70,11 +75,20 @@ class Versions:
     def path(self, number: int) -> str:
         return files.join(self.folder, f"version={number}")
 
-    def numbers(self, before: int | None = None) -> list[int]:
-        """The finished versions in ascending order."""
+    def numbers(self, before: int | None = None, after: int = -1) -> list[int]:
+        """The finished versions between two numbers, in ascending order."""
+        if before is not None and before - after <= _MOST_PROBES:
+            return [number for number in range(after + 1, before) if self.has(number)]
         names = files.finished_folders(self.spark, self.folder, "version=*")
         numbers = sorted(int(name.partition("=")[2]) for name in names)
-        return [number for number in numbers if before is None or number < before]
+        return [each for each in numbers if after < each and (before is None or each < before)]
+
+    def latest(self, before: int | None = None) -> list[int]:
+        """The last finished version, if there is one."""
+        for number in reversed(range(before or 0)[-_MOST_PROBES:]):
+            if self.has(number):
+                return [number]
+        return self.numbers(before)[-1:]
 
     def next_number(self) -> int:
         return max(self.numbers(), default=-1) + 1
@@ -84,8 +98,7 @@ class Versions:
 
     def write(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
         """Write a version, in place of whatever an earlier attempt left under that number."""
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(number), mode="overwrite", partitionBy=list(partition_by))
+        self._write_files(rows, number, partition_by)
         files.mark_finished(self.spark, self.path(number))
 
     def write_once(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> None:
@@ -93,18 +106,27 @@ class Versions:
         if not self.has(number):
             self.write(rows, number, partition_by)
 
+    def write_partitions_once(self, rows: DataFrame, number: int, column: str) -> None:
+        """Write a version that takes over from the one before it the partitions that it lacks.
+
+        It notes which version holds each partition, so readers need not search the earlier ones.
+        """
+        if self.has(number):
+            return
+        self._write_files(rows, number, [column])
+        own = files.find(self.spark, self.path(number), f"{column}=*")
+        holders = json.dumps(self._partition_holders(number) | dict.fromkeys(own, number))
+        files.write_text(self.spark, files.join(self.path(number), _PARTITION_LIST), holders)
+        files.mark_finished(self.spark, self.path(number))
+
     def read(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of some versions, with the column ``version``."""
         return self._read([self.path(number) for number in numbers])
 
-    def read_newest_partitions(self, column: str, before: int | None = None) -> DataFrame:
-        """Each partition's rows in the newest version that has it, with the column ``version``."""
-        newest = {
-            name: files.join(self.path(number), name)
-            for number in self.numbers(before)
-            for name in files.find(self.spark, self.path(number), f"{column}=*")
-        }
-        return self._read(list(newest.values()))
+    def read_partitions(self, before: int | None = None) -> DataFrame:
+        """The table that :meth:`write_partitions_once` keeps, with the column ``version``."""
+        holders = self._partition_holders(before).items()
+        return self._read([files.join(self.path(number), name) for name, number in holders])
 
     def read_all(self, before: int | None = None) -> DataFrame:
         """The table as one to which every version adds rows."""
@@ -112,7 +134,15 @@ class Versions:
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The table as one that every version replaces."""
-        return self.read(self.numbers(before)[-1:]).drop("version")
+        return self.read(self.latest(before)).drop("version")
+
+    def _write_files(self, rows: DataFrame, number: int, partition_by: Sequence[str]) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(number), mode="overwrite", partitionBy=list(partition_by))
+
+    def _partition_holders(self, before: int | None) -> dict[str, int]:
+        lists = [files.join(self.path(number), _PARTITION_LIST) for number in self.latest(before)]
+        return json.loads(files.read_text(self.spark, *lists)) if lists else {}
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.folder)
@@ -198,15 +228,19 @@ class KeyedTable:
             names = dict.fromkeys([*self.key, *self._partition_by])
             removals = withdrawn.select(*names, F.lit(True).alias("withdrawn"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write(self._changes, changes, version)
+        self._changes.write_once(self._arranged(changes), version, self._partition_by)
 
         _, pending = self._live_versions(before=version + 1)
-        if len(pending) >= self.snapshot_every:
-            self._write(self._snapshots, self._snapshot(pending), version)
+        if len(pending) < self.snapshot_every:
+            return
+        snapshot = self._arranged(self._snapshot(pending))
+        if self._partition_by:
+            self._snapshots.write_partitions_once(snapshot, version, *self._partition_by)
+        else:
+            self._snapshots.write_once(snapshot, version)
 
-    def _write(self, versions: Versions, rows: DataFrame, number: int) -> None:
-        arranged = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
-        versions.write_once(arranged, number, self._partition_by)
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
 
     def _snapshot(self, pending: Sequence[int]) -> DataFrame:
         history = self._history(before=pending[-1] + 1)
@@ -221,8 +255,7 @@ class KeyedTable:
         snapshot, changes = self._live_versions(before)
         rows = self._changes.read(changes)
         if snapshot and self._partition_by:
-            stored = self._snapshots.read_newest_partitions(*self._partition_by, before)
-            return rows.unionByName(stored)
+            return rows.unionByName(self._snapshots.read_partitions(before))
         return rows.unionByName(self._snapshots.read(snapshot)) if snapshot else rows
 
     def _newest(self, history: DataFrame) -> DataFrame:
@@ -230,6 +263,5 @@ class KeyedTable:
 
     def _live_versions(self, before: int | None) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the changes after it."""
-        snapshot = self._snapshots.numbers(before)[-1:]
-        covered = max(snapshot, default=-1)
-        return snapshot, [number for number in self._changes.numbers(before) if number > covered]
+        snapshot = self._snapshots.latest(before)
+        return snapshot, self._changes.numbers(before, after=max(snapshot, default=-1))

@@ -142,7 +142,7 @@ class AggregatingJob(StreamJob):
         super().__init__(spark, folder)
         self._table = KeyedTable(spark, self._path("table"), schema, key, partition_by=partition_by)
 
-    def changed_rows(self, batch: DataFrame) -> DataFrame:
+    def changed_rows(self, batch: DataFrame, number: int) -> DataFrame:
         """The rows to upsert for a batch, which may be computed only once."""
         return batch
 
@@ -151,7 +151,7 @@ class AggregatingJob(StreamJob):
             # The rows of a replayed batch are not needed again, but its state must be rebuilt.
             batch.write.format("noop").mode("overwrite").save()
         else:
-            self._table.upsert(self.changed_rows(batch), number)
+            self._table.upsert(self.changed_rows(batch, number), number)
 
     def result(self) -> DataFrame:
         return self._table.read()

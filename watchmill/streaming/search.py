@@ -55,12 +55,13 @@ class TopKeywords(AggregatingJob):
         # A state row per keyword, rather than a map per user, spreads busy users over all tasks.
         return keyword_counts(searches, ["month_start", *PER_MONTH_AND_USER]).drop("month_start")
 
-    def changed_rows(self, batch: DataFrame) -> DataFrame:
+    def changed_rows(self, batch: DataFrame, number: int) -> DataFrame:
         # Counts only grow, so the winner is either the stored one or among the changed counts.
         challengers, measures = materialize_measured(
             winning_counts(batch, PER_MONTH_AND_USER), months=F.collect_set("month")
         )
         holders = self._table.read(
+            before=number,
             matching=challengers.select(*PER_MONTH_AND_USER),
             partitions=F.col("month").isin(measures["months"]),
         )
@@ -100,13 +101,14 @@ class HourlyGenres(StreamJob):
             .agg(F.sum("searches").alias("searches"), F.sum("anonymous").alias("anonymous"))
         )
         self._hours.write_once(hours, number)
-        logger.info("Searches left out so far as late or untimed: %d", self.rows_left_out())
+        left_out = self.rows_left_out(before=number + 1)
+        logger.info("Searches left out so far as late or untimed: %d", left_out)
 
     def result(self) -> DataFrame:
         return self._hours.read_latest().where(F.col("hour_start").isNotNull())
 
-    def rows_left_out(self) -> int:
-        left_out = self._hours.read_latest().where(F.col("hour_start").isNull())
+    def rows_left_out(self, before: int | None = None) -> int:
+        left_out = self._hours.read_latest(before).where(F.col("hour_start").isNull())
         return left_out.agg(F.sum("searches")).first()[0] or 0
 
 
