@@ -8,6 +8,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# An extension that so many words leave undecided is computed in full.
+_LOOKAHEAD = 64
+
 
 class Block(NamedTuple):
     """``size`` equal words, from ``at`` in a text and from ``source_at`` in its source."""
@@ -80,8 +83,28 @@ class Aligner:
         steps = self._extend(text[block.end :], source[block.source_end :])
         return [Block(block.end + i - 1, block.source_end + j - 1, 1) for i, j in steps]
 
+    def _hopeless(self, text: np.ndarray, source: np.ndarray) -> bool:
+        """Whether every alignment of a start of each sequence is sure to score less than none.
+
+        A word scores at most 1 if the band holds it, and is an edit otherwise. Beside a passage the
+        words are usually unrelated, and this bound then spares the table of scores.
+        """
+        words, others = text[:_LOOKAHEAD].tolist(), source[: _LOOKAHEAD + self.band].tolist()
+        bound = 0.0
+        for at, word in enumerate(words):
+            if word not in others[max(at - self.band, 0) : at + self.band + 1]:
+                bound -= self.edit_cost
+            else:
+                # The first word is off the diagonal only after an edit.
+                bound += 1 if at or word == others[0] else 1 - self.edit_cost
+            if not -self.max_drop <= bound < 0:
+                return bound < 0
+        return len(words) == len(text)
+
     def _extend(self, text: np.ndarray, source: np.ndarray) -> list[tuple[int, int]]:
         """The matches, counted from 1, of the best alignment of a start of each sequence."""
+        if self._hopeless(text, source):
+            return []
         dead = (-np.inf, None)
         best_score, best_trail = 0.0, None
         row = {j: (-j * self.edit_cost, None) for j in range(min(self.band, len(source)) + 1)}
