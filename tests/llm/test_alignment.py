@@ -1,6 +1,7 @@
-"""The bound that spares hopeless extensions, against computing all of them."""
+"""The banded aligner and its shortcuts, against computing all scores."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -25,3 +26,24 @@ def test_the_bound_changes_no_alignment(settings):
         pair = np.array([-1, *text]), np.array([-1, *source])
         expected = Exhaustive(*settings).through(*pair, known)
         assert Aligner(*settings).through(*pair, known) == expected
+
+
+def best_score_end_to_end(text, source, edit_cost):
+    row = [-edit_cost * j for j in range(len(source) + 1)]
+    for word in text:
+        above, row = row, [row[0] - edit_cost]
+        for j, other in enumerate(source):
+            diagonal = above[j] + (1 if word == other else -edit_cost)
+            row.append(max(diagonal, above[j + 1] - edit_cost, row[j] - edit_cost))
+    return row[-1]
+
+
+def test_the_gap_between_two_blocks_gets_its_best_alignment():
+    chance, aligner = random.Random(4), Aligner(edit_cost=4, band=12, max_drop=100)
+    for _ in range(500):
+        gap, source_gap = (chance.choices(range(5), k=chance.randrange(12)) for _ in range(2))
+        known = [Block(0, 0, 1), Block(len(gap) + 1, len(source_gap) + 1, 1)]
+        blocks = aligner.through(np.array([-1, *gap, -2]), np.array([-1, *source_gap, -2]), known)
+        edits = sum(block.edits_to(following) for block, following in pairwise(blocks))
+        equal = sum(block.size for block in blocks[1:-1])
+        assert equal - 4 * edits == best_score_end_to_end(gap, source_gap, 4)

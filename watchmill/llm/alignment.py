@@ -54,14 +54,17 @@ class Aligner:
                 continue
             block = Block(block.at + overlap, block.source_at + overlap, block.size - overlap)
             if blocks:
-                blocks += self._after(text[: block.at], source[: block.source_at], blocks[-1])
+                steps = self._bridge(text[at : block.at], source[source_at : block.source_at])
+                blocks += _following(blocks[-1], steps)
                 at, source_at = blocks[-1].end, blocks[-1].source_end
             gap, source_gap = text[at : block.at], source[source_at : block.source_at]
             steps = self._extend(gap[::-1], source_gap[::-1])
             blocks += [Block(block.at - i, block.source_at - j, 1) for i, j in reversed(steps)]
             blocks.append(block)
             at, source_at = block.end, block.source_end
-        return blocks and blocks + self._after(text, source, blocks[-1])
+        if blocks:
+            blocks += _following(blocks[-1], self._extend(text[at:], source[source_at:]))
+        return blocks
 
     def stretches(self, blocks: Sequence[Block]) -> Iterator[tuple[Sequence[Block], float]]:
         """Split an alignment into its locally best parts, each with its score."""
@@ -79,10 +82,6 @@ class Aligner:
             yield blocks[first : last + 1], best
             first = last + 1
 
-    def _after(self, text: np.ndarray, source: np.ndarray, block: Block) -> list[Block]:
-        steps = self._extend(text[block.end :], source[block.source_end :])
-        return [Block(block.end + i - 1, block.source_end + j - 1, 1) for i, j in steps]
-
     def _hopeless(self, text: np.ndarray, source: np.ndarray) -> bool:
         """Whether every alignment of a start of each sequence is sure to score less than none.
 
@@ -103,8 +102,21 @@ class Aligner:
 
     def _extend(self, text: np.ndarray, source: np.ndarray) -> list[tuple[int, int]]:
         """The matches, counted from 1, of the best alignment of a start of each sequence."""
-        if self._hopeless(text, source):
-            return []
+        return [] if self._hopeless(text, source) else self._matches(text, source, to_ends=False)
+
+    def _bridge(self, text: np.ndarray, source: np.ndarray) -> list[tuple[int, int]]:
+        """The matches, counted from 1, across the gap between two known blocks.
+
+        The gap's edits are paid for in any case, so equal words among them count even where they
+        are too few to repay an extension. A gap that cannot be crossed is only extended into.
+        """
+        unrelated = set(text.tolist()).isdisjoint(source.tolist())
+        return [] if unrelated else self._matches(text, source, to_ends=True)
+
+    def _matches(
+        self, text: np.ndarray, source: np.ndarray, to_ends: bool
+    ) -> list[tuple[int, int]]:
+        """Score the band. Trace back from the ends if asked and reached, else from the best."""
         dead = (-np.inf, None)
         best_score, best_trail = 0.0, None
         row = {j: (-j * self.edit_cost, None) for j in range(min(self.band, len(source)) + 1)}
@@ -125,8 +137,14 @@ class Aligner:
                     best_score, best_trail = score, trail
             if not row:
                 break
+        if to_ends and len(source) in row:
+            _, best_trail = row[len(source)]
         matches = []
         while best_trail:
             i, j, best_trail = best_trail
             matches.append((i, j))
         return matches[::-1]
+
+
+def _following(block: Block, steps: Iterable[tuple[int, int]]) -> list[Block]:
+    return [Block(block.end + i - 1, block.source_end + j - 1, 1) for i, j in steps]
