@@ -18,13 +18,14 @@ from watchmill.llm.near_duplicates import (
 )
 
 
-def classes_by_all_pairs(rows):
+def classes_by_all_pairs(rows, smoothing=0.1):
     counts = [
         Counter(ngrams_of(words_of(value), 5) or [tuple(words_of(value)) or value or ""])
         for _, value in rows
     ]
     frequency = Counter(shingle for own in counts for shingle in own)
-    rarity = {key: 1 + math.log((1 + len(rows)) / (1 + n)) for key, n in frequency.items()}
+    added = 1 + smoothing * len(rows)
+    rarity = {key: 1 + math.log((added + len(rows)) / (added + n)) for key, n in frequency.items()}
     totals = [sum(n * rarity[key] for key, n in own.items()) for own in counts]
     shared = [{key for key in own if frequency[key] > 1} for own in counts]
     classes = [{number} for number in range(len(rows))]
@@ -49,11 +50,13 @@ def families():
     return list(enumerate(texts))
 
 
-def test_classes_equal_those_of_all_pairs(spark, as_if_large):
+@pytest.mark.parametrize("smoothing", [0, 0.1])
+def test_classes_equal_those_of_all_pairs(spark, as_if_large, smoothing):
     line = prose("line", 12)
     rows = [*families(), *odd_rows(), *((2000 + n, text(line * n)) for n in (2, 9, 10))]
-    found = near_duplicate_classes(documents(spark, rows), WeightedMinHash(chunk_bytes=50_000))
-    expected = classes_by_all_pairs(rows)
+    method = WeightedMinHash(chunk_bytes=50_000, smoothing=smoothing)
+    found = near_duplicate_classes(documents(spark, rows), method)
+    expected = classes_by_all_pairs(rows, smoothing)
     assert 20 < len({row[1] for row in expected}) < 200
     assert_rows(found, expected)
 
@@ -72,6 +75,20 @@ def test_one_row_of_each_large_class_stays(spark):
     assert_rows(drop_near_duplicates(rows), expected.where("NOT text <=> ''").distinct())
 
 
+def test_near_copies_that_fill_a_third_of_the_corpus_are_one_class(spark):
+    chance, base = random.Random(2), prose("base", 150)
+    copies = [base, *(changed(base, chance.sample(range(150), 2), n) for n in range(499))]
+    others = [prose(("other", n), 30) for n in range(1000)]
+    found = near_duplicate_classes(documents(spark, list(enumerate(map(text, copies + others)))))
+    assert_rows(found, [(n, 0, 500) if n < 500 else (n, n, 1) for n in range(1500)])
+
+
+def test_boilerplate_that_every_text_has_does_not_link_them(spark):
+    # Without weights, any two of these texts share 86 of their 104 shingles.
+    rows = [(n, text(prose(n, 9), prose("boilerplate", 90))) for n in range(300)]
+    assert_rows(near_duplicate_classes(documents(spark, rows)), [(n, n, 1) for n in range(300)])
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 

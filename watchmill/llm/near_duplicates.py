@@ -43,6 +43,11 @@ class WeightedMinHash:
 
     With the defaults, a pair at the threshold shares a bucket with probability 0.9999.
     ``chunk_bytes`` is the amount of text that a task weighs at a time.
+
+    Copies raise the frequencies of their own shingles, so the more a text is copied, the more its
+    copies' few edits outweigh what they share. ``smoothing``, a share of the corpus that is added
+    to every frequency, bounds that at any corpus size. By default a shingle in a third of all rows
+    weighs 0.57 of a unique one, and one in all rows 0.29. With 0 the weights are the textbook ones.
     """
 
     threshold: float = 0.8
@@ -50,11 +55,14 @@ class WeightedMinHash:
     bands: int = 24
     samples_per_band: int = 5
     chunk_bytes: int = CHUNK_BYTES
+    smoothing: float = 0.1
 
     def __post_init__(self) -> None:
         sizes = (self.shingle_words, self.bands, self.samples_per_band, self.chunk_bytes)
         if not 0 < self.threshold <= 1 or min(sizes) < 1:
             raise ConfigurationError("The threshold lies in (0, 1], and all sizes are positive")
+        if self.smoothing < 0:
+            raise ConfigurationError("The smoothing cannot be negative")
 
     def sketches(self, vectors: Iterable[Vector]) -> Iterator[dict | None]:
         """Describe each document by its buckets and by the shingles that others have too.
@@ -131,9 +139,8 @@ def drop_near_duplicates(
 def _classes(documents: DataFrame, method: WeightedMinHash) -> DataFrame:
     """Each row's key ``doc``, the ``first`` key of its class and the ``class_size``."""
     texts = documents.select(document_key(), "text")
-    sketches = materialize(
-        map_vectors(texts, method.sketches, _SKETCH, method.shingle_words, method.chunk_bytes)
-    )
+    weighing = (method.shingle_words, method.smoothing, method.chunk_bytes)
+    sketches = materialize(map_vectors(texts, method.sketches, _SKETCH, *weighing))
     sampled = sketches.where(F.col("node").isNotNull())
     nodes = materialize(sampled.drop("doc").dropDuplicates(["node"]))
 

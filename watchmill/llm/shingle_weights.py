@@ -46,13 +46,14 @@ def map_vectors(
     describe: Callable[[Iterable[Vector]], Iterable[dict | None]],
     returns: str,
     shingle_words: int,
+    smoothing: float,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Weigh the shingles of each row (``doc``, ``text``) and keep what ``describe`` makes of them.
 
     ``describe`` gets the vectors of a chunk and yields for each the columns that ``returns``
     declares, or ``None``. A weight is the shingle's count in the document times
-    ``1 + ln((1 + rows) / (1 + rows that have the shingle))``.
+    ``1 + ln((k + rows) / (k + rows that have the shingle))``, with ``k = 1 + smoothing * rows``.
     """
     size = F.sum(or_zero(F.octet_length("text")) + _ROW_BYTES)
     rows, total_bytes = texts.agg(F.count("*"), or_zero(size)).first()
@@ -77,7 +78,8 @@ def map_vectors(
     def weigh(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         counted = _Chunk(chunk["text"], shingle_words)
         frequencies = _joined(answers.sort_by("share")["frequencies"], "<f4")
-        described = pa.array(list(describe(counted.vectors(frequencies, rows))), description_type)
+        vectors = counted.vectors(frequencies, rows, smoothing)
+        described = pa.array(list(describe(vectors)), description_type)
         del counted
         release_memory()
         return pa.table({"doc": chunk["doc"], "described": described})
@@ -107,8 +109,9 @@ class _Chunk:
         self.entries = cells & 0xFFFFFFFF
         self._bounds = np.searchsorted(cells, np.arange(len(sizes) + 1) << 32).tolist()
 
-    def vectors(self, frequencies: np.ndarray, documents: int) -> Iterator[Vector]:
-        rarity = 1 + np.log((1 + documents) / (1 + frequencies.astype(float)))
+    def vectors(self, frequencies: np.ndarray, rows: int, smoothing: float) -> Iterator[Vector]:
+        added = 1 + smoothing * rows
+        rarity = 1 + np.log((added + rows) / (added + frequencies.astype(float)))
         for first, end in pairwise(self._bounds):
             own = self.entries[first:end]
             weights = (self._counts[first:end] * rarity[own]).astype(np.float32)
