@@ -121,6 +121,19 @@ def test_a_month_closes_only_when_asked_and_only_after_the_months_allowed(spark,
         assert_rows(counts, [("202201", january), ("202202", 2), ("202203", 2)])
 
 
+def test_updates_to_a_closed_month_are_counted(spark, tmp_path, caplog):
+    job, inbox = TopKeywords(spark, str(tmp_path / "job"), late_months=0), str(tmp_path / "inbox")
+
+    def dropped(folder, *keywords):
+        rows = [(folder, None, "u", keyword) for keyword in keywords]
+        frame(spark, job.input_schema, rows).write.parquet(inbox, mode="append")
+        return job.catch_up(arriving_rows(spark, inbox, job.input_schema))
+
+    assert dropped("20220301", "a") == dropped("20220302", "a") == 0
+    assert dropped("20220131", "a", "a", "b") == 2
+    assert "dropped 2 updates" in caplog.text
+
+
 def test_a_delayed_search_joins_two_sessions(spark, tmp_path, deliver, as_if_large):
     start = datetime(2022, 6, 1, 23, 20)
     middle, end = start + timedelta(minutes=30), start + timedelta(minutes=60)

@@ -380,7 +380,7 @@ def update_dictionary(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Catch up with the files that have arrived, or keep following them."""
     job = _stream_job(spark, args)
-    job.start(_arrivals(spark, args, job.input_schema), args.every).awaitTermination()
+    job.follow(_arrivals(spark, args, job.input_schema), args.every)
     if args.output:
         job.result().write.parquet(args.output, mode="overwrite")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
@@ -16,6 +17,9 @@ from watchmill.sources.logs import DAY_FILE_PATTERN, parent_folder_name, with_fi
 from watchmill.sources.tables import KeyedTable
 from watchmill.workspace import scratch_scope
 
+logger = logging.getLogger(__name__)
+
+_REPORT_SECONDS = 30
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 # State has a row per contract, user or keyword, which outgrows the executors' heaps.
@@ -116,9 +120,25 @@ class StreamJob(ABC):
         with session_settings(self.spark, {} if has_provider else _STATE_ON_DISK):
             return writer.start()
 
-    def catch_up(self, rows: DataFrame) -> None:
-        """Process the input that has arrived since the last run, then stop."""
-        self.start(rows).awaitTermination()
+    def follow(self, rows: DataFrame, interval: str | None) -> int:
+        """Run the stream until it stops, and warn of every batch that brings closed months.
+
+        Return the number of dropped updates. A batch's rows for one key and month are one update.
+        """
+        query = self.start(rows, interval)
+        dropped, reported, stopped = 0, -1, False
+        while not stopped:
+            stopped = query.awaitTermination(_REPORT_SECONDS)
+            for batch in query.recentProgress:
+                late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                if late and batch.batchId > reported:
+                    dropped, reported = dropped + late, batch.batchId
+                    logger.warning("Batch %d dropped %d updates to closed months", reported, late)
+        return dropped
+
+    def catch_up(self, rows: DataFrame) -> int:
+        """Like :meth:`follow`, but stop after the input that has arrived since the last run."""
+        return self.follow(rows, None)
 
     def _path(self, name: str) -> str:
         return files.join(self.folder, name)
