@@ -19,40 +19,30 @@ from watchmill.llm.page_layout import Page
 from watchmill.operators.lookup import Lookup
 from watchmill.workspace import materialize
 
+_MIN_PAGES, _ENOUGH_PAGES = 3, 100
+_MIN_SHARE, _MIN_ARTICLE_SHARE = 0.25, 0.8
 _WHOLE_PAGE = -1
 _SUBTREES = "array<struct<version: bigint, subtree: bigint, in_article: boolean>>"
 
 
 @stored_result
 def site_templates(
-    pages: DataFrame, min_pages: int = 3, min_share: float = 0.25, min_article_share: float = 0.8
+    pages: DataFrame,
+    min_pages: int = _MIN_PAGES,
+    min_share: float = _MIN_SHARE,
+    min_article_share: float = _MIN_ARTICLE_SHARE,
+    enough_pages: int = _ENOUGH_PAGES,
 ) -> DataFrame:
-    """List as ``template`` the hashes of the subtrees that recur on each ``host``.
+    """Return a row for the hash of each ``subtree`` that recurs on a ``host``.
 
-    A block element recurs if at least ``min_pages`` and ``min_share`` of the host's pages have it.
-    Inside a marked article, where sentences may repeat, ``min_article_share`` applies instead.
+    A block element recurs if at least ``min_pages`` and ``min_share`` of the host's pages have it,
+    or ``enough_pages`` whatever their share, as in one section of a large host. Inside a marked
+    article, where sentences may repeat, it needs ``min_pages`` and ``min_article_share`` instead.
     Pages with the same main text count as one, so an article is not lost for being copied.
 
-    The shares bound a template by the subtrees of a few pages, however large the host is. Counts
-    are keyed by host and subtree, so a large host is spread over all tasks.
+    Counts are keyed by host and subtree, so a large host is spread over all tasks.
     """
-    subtrees = per_text(lambda texts: [_subtrees(text) for text in texts], _SUBTREES)
-    counts = materialize(
-        pages.select(_host(), "html")
-        .where(F.col("host").isNotNull())
-        .select("host", F.inline(subtrees("html")))
-        .distinct()
-        .groupBy("host", "subtree", "in_article")
-        .count()
-        .where(F.col("count") >= min_pages)
-    )
-    whole = F.col("subtree") == _WHOLE_PAGE
-    hosts = counts.where(whole).select("host", F.col("count").alias("pages"))
-    needed = F.when(F.col("in_article"), min_article_share).otherwise(min_share)
-    recurring = materialize(
-        counts.where(~whole).join(hosts, "host").where(F.col("count") / F.col("pages") >= needed)
-    )
-    return recurring.groupBy("host").agg(F.sort_array(F.collect_list("subtree")).alias("template"))
+    return _recurring(_page_subtrees(pages), min_pages, min_share, min_article_share, enough_pages)
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -70,12 +60,59 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
         page = Page((markup.as_py() or b"").decode(errors="replace"))
         return page.main_text(frozenset(template.as_py() or ()))
 
-    known = Lookup(site_templates(pages) if templates is None else templates, "host")
-    rows = known.attach(pages.select("page_id", "url", "html", _host()))
+    known = Lookup(_page_templates(pages, templates), "page")
+    rows = known.attach(pages.select("page_id", "url", "html", _page_key()))
     text = per_row(main_text, "string")(F.col("html").cast("binary"), "template")
     return rows.select("page_id", "url", text.alias("text"))
 
 
+@stored_result
+def _page_templates(pages: DataFrame, templates: DataFrame | None) -> DataFrame:
+    """List as ``template`` the recurring subtrees of each ``page``, and none that it lacks."""
+    subtrees = materialize(_page_subtrees(pages))
+    templates = _recurring(subtrees) if templates is None else templates
+    key = F.struct("host", "subtree")
+    known = Lookup(templates.select(key.alias("key")).distinct(), "key")
+    found = known.attach(subtrees, key, how="left_semi", stored=True)
+    return found.groupBy("page").agg(F.collect_set("subtree").alias("template"))
+
+
+def _page_subtrees(pages: DataFrame) -> DataFrame:
+    subtrees = per_text(lambda texts: [_subtrees(text) for text in texts], _SUBTREES)
+    return (
+        pages.select(_host(), _page_key(), "html")
+        .where(F.col("host").isNotNull())
+        .select("host", "page", F.inline(subtrees("html")))
+    )
+
+
+def _recurring(
+    subtrees: DataFrame,
+    min_pages: int = _MIN_PAGES,
+    min_share: float = _MIN_SHARE,
+    min_article_share: float = _MIN_ARTICLE_SHARE,
+    enough_pages: int = _ENOUGH_PAGES,
+) -> DataFrame:
+    counts = materialize(
+        subtrees.drop("page")
+        .distinct()
+        .groupBy("host", "subtree", "in_article")
+        .count()
+        .where(F.col("count") >= min_pages)
+    )
+    whole = F.col("subtree") == _WHOLE_PAGE
+    hosts = counts.where(whole).select("host", F.col("count").alias("pages"))
+    share = F.col("count") / F.col("pages")
+    outside = (share >= min_share) | (F.col("count") >= enough_pages)
+    recurs = F.when(F.col("in_article"), share >= min_article_share).otherwise(outside)
+    recurring = counts.where(~whole).join(hosts, "host").where(recurs)
+    return materialize(recurring.select("host", "subtree"))
+
+
+def _page_key() -> Column:
+    return F.xxhash64(_host(), "html").alias("page")
+
+
 def _host() -> Column:
     name = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z]*:?//)?(?:[^/?#@]*@)?([^/?#:\s]*)", 1)
     return F.nullif(name, F.lit("")).alias("host")
