@@ -3,7 +3,7 @@
 import pytest
 
 from tests.comparison import assert_rows, physical_plan
-from tests.llm.corpus import changed, documents, odd_rows, prose, text
+from tests.llm.corpus import changed, documents, odd_rows, prose, text, words_of
 from watchmill.errors import ConfigurationError
 from watchmill.llm import queries
 from watchmill.llm.license_templates import COMMON_LICENSES, Template
@@ -33,7 +33,18 @@ def test_coverage_and_spans_leave_out_the_edits(spark):
     spans = [edited[span.start : span.end] for span in first.spans]
     assert spans == [text(terms[:20]), text(terms[20:50], terms[58:])]
     assert (second.coverage, len(second.spans)) == (0.9, 11)
-    assert third.license is None
+    assert (third.license, third.matched_words, third.coverage) == ("Own", 60, 0.6)
+
+
+def test_licenses_end_with_their_disclaimers_and_parts_have_their_coverage(spark):
+    whole = {each.license: each.text for each in reversed(COMMON_LICENSES)}
+    assert all('"AS IS"' in whole[name] for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"))
+    grant = whole["MIT"].partition(" The above")[0]
+    rows = enumerate([whole["MIT"], grant, "Ask for a copy of the map, free of charge."])
+    full, part, chance = scan_licenses(documents(spark, rows)).orderBy("doc_id").collect()
+    assert (full.license, full.matched_words, full.end) == ("MIT", 163, len(whole["MIT"]) - 1)
+    assert (part.license, part.coverage) == ("MIT", len(words_of(grant)) / 163)
+    assert chance.license is None
 
 
 def test_all_notices_of_a_long_text_are_found(spark):

@@ -43,7 +43,7 @@ def scan_licenses(
     gram_words: int = 3,
     window: int = 4,
 ) -> DataFrame:
-    """Return a row for each place where a ``text`` holds ``min_coverage`` of a template's words.
+    """Return a row for each place where a ``text`` holds a template or a part of one.
 
     The columns are ``doc_id``, ``license``, ``coverage`` (``matched_words`` of the
     ``template_words``), the ``start`` and ``end`` in code points, and the ``spans`` of matched
@@ -51,6 +51,10 @@ def scan_licenses(
     in a row, or all if it is shorter. Of overlapping matches the best aligned stays; ties go to the
     higher coverage and then to the earlier template. Case and punctuation are ignored.
 
+    A part is reported, however low its coverage, if its equal words outnumber its edits by that
+    same ``gram_words + window - 1``. Fewer words agree by chance, and count only where they are
+    ``min_coverage`` of a short notice.
+
     Texts are scanned whole. One without a match, such as a null or empty text, has a single row
     with a null ``license``. Repeated rows and null ids are scanned like any others, other columns
     are ignored, and no documents give no rows.
@@ -70,6 +74,7 @@ class _TemplateIndex:
         if len(words.hashes) > MAX_TEMPLATE_WORDS:
             raise ConfigurationError(f"Scan for at most {MAX_TEMPLATE_WORDS:,} words at a time")
         self._gram_words = gram_words
+        self._sure_words = gram_words + window - 1
         self._licenses = [template.license for template in templates]
         self._words = [words.hashes[words.of(number)] for number in range(len(templates))]
         self._postings: dict[int, list[tuple[int, int]]] = {}
@@ -91,7 +96,11 @@ class _TemplateIndex:
         matches: list[list[dict]] = [[] for _ in texts]
         for text, own_hits in hits.items():
             own = words.hashes[words.of(text)]
-            enough = [each for each in self._align(own, own_hits) if each.coverage >= min_coverage]
+            enough = [
+                each
+                for each in self._align(own, own_hits)
+                if each.score >= self._sure_words or each.coverage >= min_coverage
+            ]
             for match in _without_overlaps(enough, len(own)):
                 spans = [words.characters(text, *run) for run in _unbroken_runs(match.blocks)]
                 matches[text].append(
