@@ -29,7 +29,7 @@ def overlaps_by_sliding(rows, items):
         item_words = words_of(item)
         needed = SpacedSeeds().equal_words_needed(len(item_words))
         places = defaultdict(list)
-        for place, word in enumerate(item_words if len(item_words) >= 7 else []):
+        for place, word in enumerate(item_words):
             places[word].append(place)
         for doc_id, value in set(rows):
             diagonals = defaultdict(list)
@@ -79,6 +79,15 @@ def test_leaks_go_and_short_quotations_stay(spark):
     assert_rows(kept, documents(spark, clean))
 
 
+def test_items_shorter_than_the_masks_are_found_where_quoted_whole(spark):
+    items = {size: prose(("item", size), size) for size in range(1, 7)}
+    rows = [(size, text(prose(size, 3), item)) for size, item in items.items()]
+    rows += [(-size, text(changed(item, [size - 1]))) for size, item in items.items()]
+    listed = benchmark(spark, [(size, text(item)) for size, item in items.items()])
+    expected = [(size, size, size, size, 1.0, 3, 3 + size) for size in items]
+    assert_rows(find_contamination(documents(spark, rows), listed), expected)
+
+
 def test_empty_tables(spark):
     rows = [(1, text(prose("item", 40)))]
     assert find_contamination(documents(spark, []), benchmark(spark, rows)).collect() == []

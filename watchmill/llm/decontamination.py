@@ -8,6 +8,7 @@ scan, and only confirmed overlaps are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -34,8 +35,8 @@ class SpacedSeeds:
     with its ones on equal words only.
 
     An item shorter than the window is its own window. It may differ in the same share of its
-    words, as far as the masks stay lossless for it. One shorter than every mask is not looked for,
-    since so few words agree by chance.
+    words, as far as the masks stay lossless for it. One shorter than every mask is a single seed
+    of all its words, and is found where it is quoted exactly.
     """
 
     masks: tuple[str, ...] = ("1110111", "110100000111")
@@ -51,7 +52,7 @@ class SpacedSeeds:
             raise ConfigurationError("These masks would miss some overlaps")
 
     @property
-    def shortest_item(self) -> int:
+    def shortest_mask(self) -> int:
         return min(map(len, self.masks))
 
     def equal_words_needed(self, item_words: int) -> int:
@@ -103,9 +104,10 @@ def _overlaps(
     documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, block_words: int
 ) -> DataFrame:
     items = _items_in_blocks(benchmark, seeds, block_words)
-    (last_block,) = items.agg(F.max("block")).first()
+    short = F.when(F.col("item_words") < seeds.shortest_mask, F.col("item_words"))
+    last_block, short_sizes = items.agg(F.max("block"), F.collect_set(short)).first()
     texts = documents.select(document_key(), _padded_words(seeds).alias("words"))
-    probes = _with_seeds(texts, seeds)
+    probes = _with_seeds(texts, seeds, {size: F.lit(True) for size in short_sizes})
     found = [
         materialize(_verify(_hits(probes, items.where(F.col("block") == block), seeds), seeds))
         for block in range((last_block or 0) + 1)
@@ -120,22 +122,25 @@ def _padded_words(seeds: SpacedSeeds) -> Column:
 
 
 def _items_in_blocks(benchmark: DataFrame, seeds: SpacedSeeds, block_words: int) -> DataFrame:
-    """The items that can be looked for, each with a unique number ``item`` and its ``block``."""
+    """The items that have words, each with a unique number ``item`` and its ``block``."""
     size = F.col("item_words")
     items = (
         benchmark.select("item_id", "text")
         .distinct()
         .select("item_id", F.md5("text").alias("digest"), _padded_words(seeds).alias("words"))
         .withColumn("item_words", F.size("words") - 2 * (seeds.window - 1))
-        .where(size >= seeds.shortest_item)
+        .where(size > 0)
     )
     numbered = running_totals(items, ["item_id", "digest"], {"item": size})
     block = F.floor((F.col("item") - size) / block_words).alias("block")
     return materialize(numbered.select("item", "item_id", "item_words", "words", block))
 
 
-def _with_seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """A row for each ``seed`` of the padded ``words``, with the word ``at`` which it starts."""
+def _with_seeds(texts: DataFrame, seeds: SpacedSeeds, short: Mapping[int, Column]) -> DataFrame:
+    """A row for each ``seed`` of the padded ``words``, with the word ``at`` which it starts.
+
+    ``short`` says, for sizes below the masks, which texts also get unbroken seeds of that size.
+    """
     margin, at = seeds.window - 1, F.col("at")
     size = F.size("words") - 2 * margin
 
@@ -144,14 +149,19 @@ def _with_seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         hashed = F.xxhash64(F.lit(number), *(F.get("words", at + place) for place in kept))
         return F.when(at + len(mask) <= size, hashed)
 
-    places = F.sequence(F.lit(0), F.greatest(size - seeds.shortest_item, F.lit(0)))
-    all_seeds = F.array(*(seed(number, mask) for number, mask in enumerate(seeds.masks)))
+    shortest = min([seeds.shortest_mask, *short])
+    places = F.sequence(F.lit(0), F.greatest(size - shortest, F.lit(0)))
+    all_seeds = F.array(
+        *(seed(number, mask) for number, mask in enumerate(seeds.masks)),
+        *(F.when(applies, seed(-words, "1" * words)) for words, applies in short.items()),
+    )
     return texts.withColumn("at", F.explode(places)).withColumn("seed", F.explode(all_seeds))
 
 
 def _hits(probes: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Join the seeds, and cut from both texts the words that can share a window with the hit."""
-    index = _with_seeds(items, seeds).select("seed", "item", F.col("at").alias("item_at"))
+    whole = {size: F.col("item_words") == size for size in range(1, seeds.shortest_mask)}
+    index = _with_seeds(items, seeds, whole).select("seed", "item", F.col("at").alias("item_at"))
     reach = 2 * seeds.window - 1
     around = F.struct(
         F.slice("words", F.col("at") + 1, reach).alias("around"),
