@@ -9,7 +9,7 @@ import pytest
 
 from tests.comparison import assert_rows, frame
 from tests.llm.corpus import changed, documents, ngrams_of, odd_rows, prose, text, words_of
-from watchmill.llm import queries
+from watchmill.llm import components, queries
 from watchmill.llm.components import label_components
 from watchmill.llm.near_duplicates import (
     WeightedMinHash,
@@ -100,3 +100,16 @@ def test_components_do_not_depend_on_the_grouping(spark, links_per_task):
     found = label_components(frame(spark, "a bigint, b bigint", links), links_per_task)
     expected = [(node, -100) for node in range(-99, 100)]
     assert_rows(found, expected + [(node, 500) for node in (*range(501, 600), 900)])
+
+
+def test_few_links_are_still_contracted_in_several_tasks(spark, monkeypatch):
+    merge, files = components.connected_components, []
+
+    def noting_files(stars):
+        files.extend(stars.inputFiles())
+        return merge(stars)
+
+    monkeypatch.setattr(components, "connected_components", noting_files)
+    found = label_components(frame(spark, "a bigint, b bigint", [(99, n) for n in range(99)]))
+    assert len(files) > 1
+    assert_rows(found, [(node, 0) for node in range(1, 100)])

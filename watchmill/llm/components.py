@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.operators.graph import connected_components
+from watchmill.session import shuffle_partitions
 from watchmill.workspace import materialize
 
 LINKS_PER_TASK = 1_000_000
@@ -16,17 +17,18 @@ LINKS_PER_TASK = 1_000_000
 def label_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Give each ``node`` of the stored links ``(a, b)`` the least node of its ``component``.
 
-    The least nodes themselves have no row. The links are dealt into groups of about
-    ``links_per_task``, whatever their ends, and each group is contracted to stars in memory. The
-    stars of different groups are then merged by joins.
+    The least nodes themselves have no row. The links are dealt, whatever their ends, into a group
+    for each shuffle partition, or more to keep a group to about ``links_per_task``. Each group is
+    contracted to stars in memory, and the stars are then merged by joins.
     """
-    groups = links.count() // links_per_task + 1
+    groups = max(links.count() // links_per_task + 1, shuffle_partitions(links.sparkSession))
     stars = materialize(
         links.select("a", "b", F.pmod(F.xxhash64("a", "b"), F.lit(groups)).alias("group"))
+        .repartition(groups, "group")
         .groupBy("group")
         .applyInArrow(_contract, "node bigint, component bigint")
     )
-    return stars if groups == 1 else connected_components(stars.toDF("a", "b"))
+    return connected_components(stars.toDF("a", "b"))
 
 
 def _contract(links: pa.Table) -> pa.Table:
