@@ -13,6 +13,7 @@ from watchmill.operators.candidates import block_pairs
 from watchmill.operators.graph import connected_components, follow_to_end
 from watchmill.operators.lookup import Lookup
 from watchmill.operators.ranking import running_totals
+from watchmill.operators.sieve import KeySieve
 from watchmill.session import session_settings
 
 TABLE = [("hot", 1), ("cold", 2), (None, 3), ("unused", 4)]
@@ -94,3 +95,13 @@ def test_tiles_give_each_pair_of_a_block_once(spark):
     members = [("large", n, 23) for n in range(23)] + [("small", n, None) for n in (1, 2, 50)]
     pairs = block_pairs(frame(spark, "block string, id int, block_size int", members), tile_items=4)
     assert_rows(pairs, [*combinations(range(23), 2), *combinations((1, 2, 50), 2)])
+
+
+@pytest.mark.parametrize("keys", [0, 1000])
+def test_a_sieve_passes_every_key_of_its_table_and_few_others(spark, keys):
+    values = [*range(10_000), 7, None]
+    sieve = KeySieve(Lookup(spark.range(keys), "id"))
+    parts = sieve.split(frame(spark, "id bigint", zip(values)))
+    passed, stopped = ([value for (value,) in part.collect()] for part in parts)
+    assert Counter(passed + stopped) == Counter(values) and None in stopped
+    assert set(range(keys)) <= set(passed) and len(passed) <= 1.1 * keys

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, frame, sql_rows
+from tests.shuffles import measured_shuffles
 from watchmill.domain import APRIL, DEFAULT_RULES, GENRES, JULY, JUNE, MAY
 from watchmill.learning.accents import restore_accents
 from watchmill.learning.keyword_genres import label_all_keywords, load_genre_model, predict_genres
@@ -257,3 +258,12 @@ def test_held_out_spellings_teach_nothing(spark):
     searches = frame(spark, "keyword string", zip([taught, held_out, held_out, "HAIBONGDA"]))
     unknown = restore_accents(searches).where("split = 'unknown'")
     assert_rows(unknown, [("haibongda", "unknown", None, "hai bóng đá")])
+
+
+def test_letters_that_are_no_phrase_are_not_shuffled(spark, as_if_large):
+    taught = next(f"bóng đá {n}" for n in count() if split_of(f"bongda{n}") == "train")
+    plain = [f"{hashlib.md5(bytes([n])).hexdigest()}xbongda" for n in range(200)]
+    with measured_shuffles(spark) as shuffled:
+        rows = restore_accents(frame(spark, "keyword string", zip([taught, *plain]))).collect()
+    assert {row["form"] for row in rows if row["restored"].endswith("x bóng đá")} == set(plain)
+    assert 0 < shuffled.rows < 30 * len(plain)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import unicodedata
+from collections import deque
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,9 +14,13 @@ from watchmill.functions.expressions import evaluated_once
 from watchmill.functions.text import keyword_form
 from watchmill.learning.training import holdout_split
 from watchmill.operators.lookup import Lookup
+from watchmill.operators.sieve import KeySieve
+from watchmill.session import shuffle_partitions
 from watchmill.workspace import materialize
 
 _PHRASE_WORDS = 3
+# Forms have 36 different letters, so there are fewer than 48,000 phrases of up to this many.
+_SHORT_LETTERS = 3
 
 
 def restore_accents(searches: DataFrame, phrase_letters: int = 20) -> DataFrame:
@@ -26,35 +32,41 @@ def restore_accents(searches: DataFrame, phrase_letters: int = 20) -> DataFrame:
     The model counts the phrases of up to three words and ``phrase_letters`` letters in the known
     spellings of the ``train`` forms. A form is cut into the likeliest sequence of such phrases, and
     letters that fit none stay as they are.
+
+    Every task holds the short phrases. The longer ones are found by a join.
     """
     spellings = _known_spellings(searches)
     forms = materialize(spellings.withColumn("id", F.monotonically_increasing_id()))
     training = forms.where(F.col("split") == "train")
     lexicon = Lookup(_phrases(training, phrase_letters), "letters", total=F.sum("uses"))
     total = F.lit((lexicon.measures["total"] or 0) + 1)
+    cost = F.log(total / F.col("uses")).alias("cost")
+    is_short = F.length("letters") <= _SHORT_LETTERS
+    short_rows = lexicon.rows.where(is_short).select("letters", cost, "phrase").collect()
+    short = {letters: tuple(option) for letters, *option in short_rows}
+
+    pieces, _ = KeySieve(lexicon).split(_long_pieces(forms, phrase_letters))
+    found = (
+        lexicon.attach(pieces, how="inner")
+        .repartition(shuffle_partitions(searches.sparkSession), "id")
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("end", "size", cost, "phrase")).alias("found"))
+    )
+    restored = _cheapest_text(short, phrase_letters)("form", "found", F.log(total / 0.5))
+    return forms.join(found, "id", "left").select(*spellings.columns, restored.alias("restored"))
 
-    end, size = F.col("end"), F.col("size")
-    pieces = (
-        forms.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("form"))))
-        .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(phrase_letters)))))
+
+def _long_pieces(forms: DataFrame, phrase_letters: int) -> DataFrame:
+    """The ``letters`` of each longer ``size`` that ``end`` at each place of a form."""
+    end, size, least = F.col("end"), F.col("size"), F.lit(_SHORT_LETTERS + 1)
+    return (
+        forms.select("id", "form")
+        .where(F.least(F.length("form"), F.lit(phrase_letters)) >= least)
+        .repartition(shuffle_partitions(forms.sparkSession), "id")
+        .withColumn("end", F.explode(F.sequence(least, F.length("form"))))
+        .withColumn("size", F.explode(F.sequence(least, F.least(end, F.lit(phrase_letters)))))
         .select("id", "end", "size", F.substr("form", end - size + 1, size).alias("letters"))
     )
-    option = F.struct(
-        "size",
-        F.log(total / F.coalesce("uses", F.lit(0.5))).alias("cost"),
-        F.coalesce(F.concat(F.lit(" "), "phrase", F.lit(" ")), "letters").alias("text"),
-    )
-    lattices = (
-        lexicon.attach(pieces)
-        .where(F.col("phrase").isNotNull() | (size == 1))
-        .repartition("id")
-        .groupBy("id", "end")
-        .agg(F.collect_list(option).alias("options"))
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("end", "options")))["options"].alias("lattice"))
-    )
-    restored = _cheapest_text(F.col("lattice"), phrase_letters).alias("restored")
-    return forms.join(lattices.select("id", restored), "id").drop("id")
 
 
 def _known_spellings(searches: DataFrame) -> DataFrame:
@@ -105,17 +117,32 @@ def _phrases(training: DataFrame, phrase_letters: int) -> DataFrame:
     )
 
 
-def _cheapest_text(lattice: Column, phrase_letters: int) -> Column:
-    """Walk along the options that end at each letter, keeping the best paths to the last few."""
+def _cheapest_text(
+    short: Mapping[str, tuple[float, str]], phrase_letters: int
+) -> Callable[..., Column]:
+    """Walk along the options that end at each letter, keeping the best paths to the last few.
 
-    def advance(recent: Column, options: Column) -> Column:
-        def extended(option: Column) -> Column:
-            path = F.element_at(recent, option["size"])
-            text = F.concat(path["text"], option["text"])
-            return F.struct((path["cost"] + option["cost"]).alias("cost"), text.alias("text"))
+    The column function takes a form, the long phrases found in it, and the cost of a stray letter.
+    """
 
-        best = F.array_min(F.transform(options, extended))
-        return F.slice(F.array_prepend(recent, best), 1, phrase_letters)
+    def cheapest(form: str, found: list[dict] | None, stray_cost: float) -> str:
+        lattice = [{1: (stray_cost, letter)} for letter in form]
+        for size in range(1, _SHORT_LETTERS + 1):
+            for end in range(size, len(form) + 1):
+                if option := short.get(form[end - size : end]):
+                    lattice[end - 1][size] = option[0], f" {option[1]} "
+        for each in found or ():
+            lattice[each["end"] - 1][each["size"]] = each["cost"], f" {each['phrase']} "
+
+        recent = deque([(0.0, "")], phrase_letters)
+        for options in lattice:
+            paths = ((recent[-size], option) for size, option in options.items())
+            recent.append(min((path[0] + cost, path[1] + text) for path, (cost, text) in paths))
+        return " ".join(filter(None, recent[-1][1].split(" ")))
+
+    @F.arrow_udf("string")
+    def restored(forms: pa.Array, found: pa.Array, stray_costs: pa.Array) -> pa.Array:
+        columns = (column.to_pylist() for column in (forms, found, stray_costs))
+        return pa.array(map(cheapest, *columns), pa.string())
 
-    start = F.array(F.struct(F.lit(0.0).alias("cost"), F.lit("").alias("text")))
-    return F.trim(F.regexp_replace(F.aggregate(lattice, start, advance)[0]["text"], " +", " "))
+    return restored
