@@ -8,6 +8,7 @@ from itertools import combinations, product
 import pytest
 
 from tests.comparison import assert_rows, frame, sql_rows
+from tests.shuffles import measured_shuffles
 from watchmill.operators.audiences import similar_audiences
 from watchmill.operators.edits import one_edit_matches
 from watchmill.operators.near_duplicates import similar_forms
@@ -68,6 +69,16 @@ def test_splitting_crowded_buckets_loses_no_pair(spark, as_if_large):
     assert_rows(similar_forms(rows, crowded_bucket=2), whole)
 
 
+def test_dissimilar_candidates_are_not_shuffled(spark, as_if_large):
+    pick = random.Random(5)
+    endings = ("".join(pick.choices("bcefjkqwxyz0123456789", k=7)) for _ in range(800))
+    forms = {"phimhanhdongmoinhat" + ending for ending in endings}
+    with measured_shuffles(spark) as shuffled:
+        found = similar_forms(frame(spark, "form string", zip(forms)), crowded_bucket=800).collect()
+    assert_nearly_all_similar_pairs(list(map(tuple, found)), forms)
+    assert 0 < shuffled.rows < 200 * len(forms)
+
+
 def best_partners(searched, places, min_shared):
     audiences = defaultdict(set)
     for user, keyword in searched:
