@@ -5,6 +5,7 @@ import pytest
 
 from tests import examples
 from tests.comparison import assert_rows, frame, physical_plan
+from tests.shuffles import measured_shuffles
 from watchmill import files
 from watchmill.domain import APRIL, DateRange
 from watchmill.errors import DamagedInputError, DatabaseError
@@ -13,6 +14,7 @@ from watchmill.operators.viewing import describe_totals, totals_with_active_days
 from watchmill.plans.content_summary import SUMMARY_TABLE, run_content_summary, tally_lines
 from watchmill.plans.profile_history import RunningProfiles, backfill_snapshots
 from watchmill.plans.viewing_store import StoredViewingLog, ingest_viewing_lines, load_clean_views
+from watchmill.reports import activity
 from watchmill.sources import schemas
 from watchmill.sources.data_folder import DataFolder
 from watchmill.sources.database import FolderDatabase, JdbcDatabase, trial_database
@@ -234,3 +236,13 @@ def test_the_resends_of_one_id_are_reduced_before_a_second_merge_joins_them(
     stored_log.merge(delivery(spark, *(("20220401.json", "hot", n) for n in range(3000))))
     assert max(joined_sizes) < 100
     assert_rows(stored_log.read().where("record_id = 'hot'").select("TotalDuration"), [(2999,)])
+
+
+def test_an_audit_deals_the_ids_of_one_day_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(activity, "_IDS_PER_TASK", 1000, raising=False)
+    log = [("20220401.json", f"r{n % 19_000}", ("c", "VOD", 1)) for n in range(20_000)]
+    log.append(("20220402.json", None, ("c", "VOD", 1)))
+    with measured_shuffles(spark) as shuffled:
+        audit = activity.day_audit(frame(spark, schemas.VIEWING_LOG, log))
+        assert_rows(audit.select("records", "repeated_ids"), [(20_000, 1000), (1, 0)])
+    assert 0 < shuffled.most_rows_to_a_task < 1200

@@ -20,8 +20,11 @@ from watchmill.operators.viewing import (
     has_known_app,
     stamp_file_date,
 )
+from watchmill.session import shuffle_partitions
 from watchmill.workspace import materialize_measured
 
+_IDS_PER_TASK = 1_000_000
+
 
 def _fill_calendar(daily: DataFrame) -> DataFrame:
     """Repeat each day's row on the days up to the next; ``missing`` marks the repeats."""
@@ -44,18 +47,41 @@ def day_audit(log: DataFrame, rules: ViewingRules = DEFAULT_RULES) -> DataFrame:
         "unknown_app": F.count_if(has_contract(rules) & ~has_known_app(rules)),
         "valid_records": F.count_if(is_valid),
         "odd_duration": F.count_if(is_valid & (duration.isNull() | (duration < 0))),
-        "repeated_ids": F.count("_id") - F.count_distinct("_id"),
+        "ids": F.count("_id"),
     }
-    per_file = (
+    per_file, measures = materialize_measured(
         flatten_envelope(log, keep=["file_name", "_id"])
         .groupBy("file_name")
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        .agg(*(count.alias(name) for name, count in counts.items())),
+        ids=or_zero(F.sum("ids")),
+    )
+    audited = (
+        per_file.join(_distinct_ids(log, measures["ids"]), "file_name", "left")
+        .withColumn("repeated_ids", F.col("ids") - or_zero("distinct_ids"))
+        .drop("ids", "distinct_ids")
     )
-    daily = stamp_file_date(per_file).where(F.col("Date").isNotNull()).select("Date", *counts)
-    zeroed = {name: F.when(F.col("missing"), 0).otherwise(F.col(name)) for name in counts}
+    names = audited.drop("file_name").columns
+    daily = stamp_file_date(audited).where(F.col("Date").isNotNull()).select("Date", *names)
+    zeroed = {name: F.when(F.col("missing"), 0).otherwise(F.col(name)) for name in names}
     return _fill_calendar(daily).withColumns(zeroed)
 
 
+def _distinct_ids(log: DataFrame, ids: int) -> DataFrame:
+    """Count each file's ``distinct_ids``, in so many tasks that each holds a bounded share of them.
+
+    Nearly all ids are distinct, so they are dealt out before any task tries to remember them.
+    """
+    tasks = max(shuffle_partitions(log.sparkSession), ids // _IDS_PER_TASK + 1)
+    return (
+        log.select("file_name", "_id")
+        .dropna()
+        .repartition(tasks, "file_name", "_id")
+        .distinct()
+        .groupBy("file_name")
+        .agg(F.count("*").alias("distinct_ids"))
+    )
+
+
 def rolling_active(views: DataFrame, rules: ViewingRules = DEFAULT_RULES) -> DataFrame:
     """Exact daily, weekly and monthly active contracts, and highly active ones, for every day.
 
