@@ -267,3 +267,12 @@ def test_letters_that_are_no_phrase_are_not_shuffled(spark, as_if_large):
         rows = restore_accents(frame(spark, "keyword string", zip([taught, *plain]))).collect()
     assert {row["form"] for row in rows if row["restored"].endswith("x bóng đá")} == set(plain)
     assert 0 < shuffled.rows < 30 * len(plain)
+
+
+def test_segments_do_not_each_rank_the_whole_vocabulary(spark, as_if_large):
+    searches = [(f"u{n % 100}", f"k{n}") for n in range(2000)]
+    log = frame(spark, "user_id string, keyword string", searches)
+    with measured_shuffles(spark) as shuffled:
+        rows = recommend_keywords(log).collect()
+    assert Counter(row["user_id"] for row in rows) == {user: 10 for user, _ in searches}
+    assert 0 < shuffled.rows < 40 * len(searches)

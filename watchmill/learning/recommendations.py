@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchmill.functions.expressions import or_zero
 from watchmill.learning.segments import segment_users
 from watchmill.operators.lookup import Lookup
 from watchmill.operators.ranking import running_totals, top_per_group
@@ -29,22 +30,32 @@ def recommend_keywords(
     searched = materialize(searcher_keywords(searches))
     segment = F.col("segment")
     members = F.array(*(F.count_if(segment == number) for number in range(segments)))
-    users = Lookup(segment_users(searched, segments), "user_id", sizes=members)
+    needed = (F.when(segment == number, F.col("known") + places) for number in range(segments))
+    depths = F.array(*(or_zero(F.max(each)) for each in needed))
+    users = Lookup(segment_users(searched, segments), "user_id", sizes=members, depths=depths)
     own = materialize(users.attach(searched, names=["segment"], stored=True))
 
     sizes = users.measures["sizes"]
     popularity = F.col("audience") / max(sum(sizes), 1)
     segment_size = F.get(F.lit(sizes), segment)
-    score = (F.col("fans") + prior_users * popularity) / (segment_size + prior_users)
-    scores = (
+    score = (F.col("fans") + F.col("prior")) / (segment_size + prior_users)
+    depth = F.get(F.lit(users.measures["depths"]), segment)
+    keywords = (
         own.groupBy("keyword")
         .agg(F.count("*").alias("audience"), members.alias("by_segment"))
-        .select("keyword", "audience", F.posexplode("by_segment").alias("segment", "fans"))
+        .withColumn("prior", prior_users * popularity)
+    )
+    # A keyword without fans in a segment ranks there no better than in the general order.
+    scores = (
+        running_totals(keywords, [F.desc("prior"), "keyword"], {"general_rank": F.lit(1)})
+        .select("*", F.posexplode("by_segment").alias("segment", "fans"))
+        .where((F.col("fans") > 0) | (F.col("general_rank") <= depth))
         .select("segment", "keyword", score.alias("score"))
     )
     ranked = running_totals(scores, [F.desc("score"), "keyword"], {"rank": F.lit(1)}, ["segment"])
+    leading = ranked.where(F.col("rank") <= depth)
     entry, slot = F.struct("segment", "keyword"), F.col("rank") * segments + segment
-    charts = Lookup(ranked.withColumns({"entry": entry, "slot": slot}), "entry")
+    charts = Lookup(leading.withColumns({"entry": entry, "slot": slot}), "entry")
 
     own_ranks = charts.attach(own, entry, names=["rank"], stored=True)
     new = _first_ranks(users.rows, places).join(own_ranks, ["user_id", "rank"], "left_anti")

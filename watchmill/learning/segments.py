@@ -1,7 +1,8 @@
 """Segments of users with similar searches, as a mixture of keyword distributions.
 
 Expectation maximisation alternates between two sums over who searched what, one by keyword and one
-by user. Both are reduced before their shuffle, and neither users nor keywords are ever paired.
+by user. Neither users nor keywords are ever paired. The sums of the few most popular keywords are
+broadcast; any other keyword is a small part of a task, and is summed where its searches are judged.
 """
 
 from __future__ import annotations
@@ -9,16 +10,18 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchmill.operators.lookup import Lookup
+from watchmill.session import shuffle_partitions
 from watchmill.workspace import materialize
 
 # Each segment is steadied by average searches, this share of an average segment's own.
 _SMOOTHING = 0.3
 # At the start, a user's weight in the segments whose first keyword they have not searched.
 _FAINT_MEMBERSHIP = 0.01
+_POPULAR_PER_TASK = 16
 
 
 def segment_users(searched: DataFrame, segments: int, passes: int = 3) -> DataFrame:
@@ -27,17 +30,19 @@ def segment_users(searched: DataFrame, segments: int, passes: int = 3) -> DataFr
     ``searched`` is a stored table of distinct ``user_id`` and ``keyword``. Each segment starts as
     the audience of one of the most popular keywords, so there are never more than keywords.
     """
-    audiences = searched.groupBy("keyword").count().orderBy(F.desc("count"), "keyword")
-    firsts = [keyword for keyword, _ in audiences.take(segments)] or [""]
+    order = [F.desc("count"), "keyword"]
+    most = max(segments, _POPULAR_PER_TASK * shuffle_partitions(searched.sparkSession))
+    popular = materialize(searched.groupBy("keyword").count().orderBy(*order).limit(most))
+    firsts = [keyword for keyword, _ in popular.orderBy(*order).take(segments)] or [""]
     leanings = [F.count_if(F.col("keyword") == first) + _FAINT_MEMBERSHIP for first in firsts]
     users = _memberships(searched, [F.log(leaning) for leaning in leanings])
     for _ in range(passes if users.row_count else 0):
-        users = _reassign(searched, users)
+        users = _reassign(searched, users, popular.select("keyword"))
     likeliest = F.array_position("membership", F.array_max("membership")) - 1
     return users.rows.select("user_id", "known", likeliest.cast("int").alias("segment"))
 
 
-def _reassign(searched: DataFrame, users: Lookup) -> Lookup:
+def _reassign(searched: DataFrame, users: Lookup, popular: DataFrame) -> Lookup:
     """Weigh each user's segments by how well their other members predict the user's keywords.
 
     The user's own searches are left out. Otherwise rare keywords would hold them where they are.
@@ -45,8 +50,6 @@ def _reassign(searched: DataFrame, users: Lookup) -> Lookup:
     sizes, volumes = users.measures["sizes"], users.measures["volumes"]
     segments, none = len(sizes), F.lit(0.0)
     weighted = materialize(users.attach(searched, stored=True))
-    totals = [F.count("*").alias("audience"), _membership_sums(segments).alias("fans")]
-    keywords = Lookup(weighted.groupBy("keyword").agg(*totals), "keyword")
 
     def evidence(segment: int) -> Column:
         own, steadying = F.col("membership")[segment], _SMOOTHING / segments
@@ -55,7 +58,24 @@ def _reassign(searched: DataFrame, users: Lookup) -> Lookup:
         chance = fans / (volume + steadying * sum(volumes))
         return F.sum(F.log(chance)) + math.log1p(sizes[segment])
 
-    return _memberships(keywords.attach(weighted, stored=True), [*map(evidence, range(segments))])
+    return _memberships(_with_fans(weighted, popular, segments), [*map(evidence, range(segments))])
+
+
+def _with_fans(weighted: DataFrame, popular: DataFrame, segments: int) -> DataFrame:
+    """Give each search its keyword's ``audience``, and as ``fans`` its weight in each segment."""
+    totals = materialize(
+        weighted.join(F.broadcast(popular), "keyword", "left_semi")
+        .groupBy("keyword")
+        .agg(F.count("*").alias("audience"), _membership_sums(segments).alias("fans"))
+    )
+    same = Window.partitionBy("keyword")
+    fans = F.array(*(F.sum(F.col("membership")[number]).over(same) for number in range(segments)))
+    return (
+        weighted.join(F.broadcast(popular), "keyword", "left_anti")
+        .repartition("keyword")
+        .withColumns({"audience": F.count("*").over(same), "fans": fans})
+        .unionByName(weighted.join(F.broadcast(totals), "keyword"))
+    )
 
 
 def _memberships(searched: DataFrame, evidence: Sequence[Column]) -> Lookup:
