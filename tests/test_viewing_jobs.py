@@ -246,3 +246,14 @@ def test_an_audit_deals_the_ids_of_one_day_over_more_tasks(spark, monkeypatch):
         audit = activity.day_audit(frame(spark, schemas.VIEWING_LOG, log))
         assert_rows(audit.select("records", "repeated_ids"), [(20_000, 1000), (1, 0)])
     assert 0 < shuffled.most_rows_to_a_task < 1200
+
+
+def test_a_merge_does_not_shuffle_the_records_that_it_keeps(spark, as_if_large, tmp_path):
+    log = [("20220402.json", f"r{n}", ("c", "VOD", n)) for n in range(5000)]
+    stored = StoredViewingLog(spark, str(tmp_path))
+    stored.load(frame(spark, schemas.VIEWING_LOG, log))
+    with measured_shuffles(spark) as shuffled:
+        stored.merge(delivery(spark, *(("20220403.json", f"r{n}", -1) for n in range(15))))
+    updated = [("20220403.json", f"r{n}", "c", "VOD", -1, "updated") for n in range(15)]
+    assert_rows(stored.read(), updated + [(*row[:2], *row[2], "kept") for row in log[15:]])
+    assert 0 < shuffled.rows < len(log) / 5

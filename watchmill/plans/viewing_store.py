@@ -24,6 +24,7 @@ from watchmill.operators.deliveries import (
     rejected_lines,
 )
 from watchmill.operators.lookup import Lookup
+from watchmill.operators.sieve import KeySieve
 from watchmill.operators.viewing import (
     flatten_envelope,
     has_contract,
@@ -113,13 +114,14 @@ class StoredViewingLog:
         """Store the days of a raw log as they are, in place of any stored under the same date."""
         records = flatten_envelope(log, ["file_name", "_id"]).withColumnRenamed("_id", "record_id")
         by_day = stamp_file_date(records).select(*self._COLUMNS, _storage_day().alias("day"))
-        self._write(by_day.withColumn("action", F.lit("kept")))
+        self._write(by_day.withColumn("action", F.lit("kept")).hint("rebalance", "day"))
 
     def merge(self, lines: DataFrame) -> None:
         """Let the last good line for each record id replace all stored records with that id.
 
         A stored correction remembers when it was received, so deliveries can be merged in any
-        order and more than once.
+        order and more than once. Stored records that surely have no correction are copied to the
+        new version without a shuffle.
         """
         parsed = materialize(parse_corrections(lines))
         self._rejects.write(rejected_lines(parsed), self._versions.next_number())
@@ -130,16 +132,20 @@ class StoredViewingLog:
         winners = latest_per_id(offered.unionByName(rivals.select(*offered.columns)))
         corrections = Lookup(winners, "record_id", days=F.collect_set("day"))
 
-        matches = corrections.attach(log.select("record_id", "day"), how="left_semi", stored=True)
+        suspects, others = KeySieve(corrections).split(log.drop("version"))
+        suspects = materialize(suspects)
+        places = suspects.select("record_id", "day")
+        matches = corrections.attach(places, how="left_semi", stored=True)
         replaced, measures = materialize_measured(matches.distinct(), days=F.collect_set("day"))
         touched = sorted({*corrections.measures["days"], *measures["days"]})
         logger.info("Merging %d records into %d days", corrections.row_count, len(touched))
 
         known = replaced.select("record_id").distinct().withColumn("action", F.lit("updated"))
         changed = corrections.rows.join(known, "record_id", "left").fillna({"action": "inserted"})
-        same_days = log.where(F.col("day").isin(touched)).drop("version")
-        kept = corrections.attach(same_days, how="left_anti", stored=True)
-        self._write(kept.withColumn("action", F.lit("kept")).unionByName(changed), touched)
+        is_touched, kept = F.col("day").isin(touched), {"action": F.lit("kept")}
+        spared = corrections.attach(suspects.where(is_touched), how="left_anti", stored=True)
+        joined = self._by_day(spared.withColumns(kept).unionByName(changed), touched)
+        self._write(others.where(is_touched).withColumns(kept).unionByName(joined))
 
     def read(self) -> DataFrame:
         """All records, with the ``action`` that the latest merge took on each."""
@@ -162,8 +168,10 @@ class StoredViewingLog:
         reader = self.spark.read.schema(self._SCHEMA).option("basePath", self._versions.folder)
         return reader.parquet(*newest.values()).where(F.col("action").isNotNull())
 
-    def _write(self, records: DataFrame, days: Collection[str] = ()) -> None:
+    def _by_day(self, records: DataFrame, days: Collection[str]) -> DataFrame:
         # A row without an action keeps a day in the version even if all its records moved away.
         placeholders = self.spark.createDataFrame(pa.table({"day": pa.array(days, pa.string())}))
-        rows = records.unionByName(placeholders, allowMissingColumns=True).hint("rebalance", "day")
-        self._versions.write(rows, self._versions.next_number(), ["day"])
+        return records.unionByName(placeholders, allowMissingColumns=True).hint("rebalance", "day")
+
+    def _write(self, records: DataFrame) -> None:
+        self._versions.write(records, self._versions.next_number(), ["day"])
