@@ -17,6 +17,7 @@ from watchmill.llm.batches import per_row, per_text
 from watchmill.llm.jobs import stored_result
 from watchmill.llm.page_layout import Page
 from watchmill.operators.lookup import Lookup
+from watchmill.operators.sieve import KeySieve
 from watchmill.workspace import materialize
 
 _MIN_PAGES, _ENOUGH_PAGES = 3, 100
@@ -61,7 +62,10 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
         return page.main_text(frozenset(template.as_py() or ()))
 
     known = Lookup(_page_templates(pages, templates), "page")
-    rows = known.attach(pages.select("page_id", "url", "html", _page_key()))
+    likely, plain = KeySieve(known).split(pages.select("page_id", "url", "html", _page_key()))
+    # A salted join would store the HTML as well. Adaptive execution splits a page's many copies.
+    joined = likely.join(known.rows.hint("merge"), "page", "left")
+    rows = joined.unionByName(plain, allowMissingColumns=True)
     text = per_row(main_text, "string")(F.col("html").cast("binary"), "template")
     return rows.select("page_id", "url", text.alias("text"))
 
